@@ -47,3 +47,36 @@ def mark_processed(spark: SparkSession, tables_dir: str, folder: str = "rawdata/
 def stage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, bytes and lines per site and processing stage."""
     return files.stage_metrics(_listing(spark, tables_dir), read_table(spark, tables_dir, PROXY_LINES))
+
+
+# --- DuckDB statements of the same jobs, used by the tests as oracles --------------------------
+
+FILE_MANIFEST_SQL = r"""
+SELECT path, min(zone) AS zone, regexp_extract(path, '([^/]*)$', 1) AS file_name,
+       max(size_bytes) AS size_bytes, max(modified_at) AS modified_at
+FROM file_listing WHERE zone IN ('local', 'raw') GROUP BY path
+"""
+
+NEW_FILES_SQL = r"""
+SELECT DISTINCT site, file_name FROM file_listing s WHERE zone = 'local'
+AND NOT EXISTS (SELECT 1 FROM file_listing t WHERE t.zone = 'raw' AND t.site = s.site
+                AND t.file_name = s.file_name)
+"""
+
+MARK_PROCESSED_SQL = r"""
+SELECT DISTINCT path, site, regexp_extract(path, '([^/]*)$', 1) AS file_name,
+       regexp_extract(path, '([^/]*)$', 1) || '.processed' AS marked_name
+FROM file_listing WHERE zone = 'raw' AND contains(path, '/rawdata/2024/03/05/')
+  AND NOT ends_with(regexp_extract(path, '([^/]*)$', 1), '.processed')
+"""
+
+STAGE_METRICS_SQL = r"""
+WITH p AS (SELECT site, zone, path, max(size_bytes) AS size_bytes FROM file_listing GROUP BY 1, 2, 3),
+z AS (SELECT site, zone, count(*) AS files, sum(size_bytes) AS bytes FROM p GROUP BY 1, 2),
+l AS (SELECT l.site, count(*) AS n FROM proxy_lines l
+      WHERE EXISTS (SELECT 1 FROM p WHERE p.zone = 'raw' AND p.site = l.site AND p.path = l.file_path)
+      GROUP BY 1)
+SELECT z.site, z.zone, z.files, z.bytes,
+       CASE WHEN z.zone = 'raw' THEN coalesce(l.n, 0) END AS lines
+FROM z LEFT JOIN l ON l.site = z.site
+"""

@@ -219,3 +219,67 @@ def add_reserved_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access-log rows with the 23 spare enriched columns appended."""
     rows = read_table(spark, tables_dir, ACCESS_LINES).select("file_path", "line_no")
     return normalize.add_reserved_columns(rows)
+
+
+# --- DuckDB statements of the same jobs, used by the tests as oracles --------------------------
+
+UNION_SITES_SQL = r"""
+SELECT l.site, l.file_path, l.line_no, l.line FROM proxy_lines l
+WHERE l.line <> '' AND NOT starts_with(l.line, '#')
+  AND l.site IN (SELECT trim(site) FROM site_config WHERE active)
+"""
+
+SCAN_UNPROCESSED_SQL = r"""
+SELECT file_path, line_no, line FROM proxy_lines WHERE NOT ends_with(file_path, '.processed')
+"""
+
+MISSING_SITE_REPORT_SQL = r"""
+WITH a AS (SELECT trim(site) AS site FROM site_config WHERE active),
+l AS (SELECT site, count(DISTINCT file_path) AS files,
+             count(*) FILTER (WHERE line <> '' AND NOT starts_with(line, '#')) AS lines
+      FROM proxy_lines WHERE arrival_date = DATE '2024-03-05' GROUP BY 1)
+SELECT a.site, coalesce(l.files, 0) AS files, coalesce(l.lines, 0) AS lines,
+       CASE WHEN coalesce(l.files, 0) = 0 THEN 'skipped' ELSE 'ok' END AS status
+FROM a LEFT JOIN l ON l.site = a.site
+"""
+
+REDELIVERED_FILES_SQL = r"""
+SELECT site, regexp_extract(file_path, '([^/]*)$', 1) AS file_name,
+       count(DISTINCT arrival_date) AS folders, min(arrival_date) AS first_arrival,
+       max(arrival_date) AS last_arrival, count(*) AS lines
+FROM proxy_lines GROUP BY 1, 2 HAVING count(DISTINCT arrival_date) > 1
+"""
+
+LAND_RAW_SQL = r"""
+SELECT site, arrival_date, file_path, line_no, line FROM proxy_lines
+WHERE site = 'ams1' AND arrival_date = DATE '2024-03-05'
+"""
+
+ADD_LINEAGE_SQL = r"""
+SELECT file_path, line_no, regexp_extract(file_path, '([^/]*)$', 1) AS file_name,
+       TIMESTAMPTZ '2024-04-01 06:00:00+00' AS insert_datetime, 'proxy' AS source, site,
+       sha256(file_path || chr(9) || line || chr(9) ||
+              CAST(row_number() OVER (PARTITION BY file_path, line ORDER BY line_no) AS VARCHAR)) AS uuid
+FROM proxy_lines WHERE line <> '' AND NOT starts_with(line, '#')
+"""
+
+ADD_RESERVED_COLUMNS_SQL = (
+    "SELECT file_path, line_no, "
+    + ", ".join(f"CAST(NULL AS VARCHAR) AS c{i}" for i in range(17)) + ", "
+    + ", ".join(f"CAST(NULL AS BIGINT) AS m{i}" for i in range(1, 7))
+    + " FROM access_lines")
+
+_CLF = (r"""'^(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} """
+        r"""[+-][0-9]{4})\] "(\S+) (\S+) (\S+)" ([0-9]{3}) (\S+) "([^"]*)" "([^"]*)"$'""")
+
+ACCESS_STATUS_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT split_part(file_path, '/', 2) AS server,
+         try_strptime(regexp_extract(line, {_CLF}, 4), '%d/%b/%Y:%H:%M:%S %z') AS ts,
+         CAST(regexp_extract(line, {_CLF}, 8) AS INTEGER) AS status,
+         regexp_extract(line, {_CLF}, 9) AS size
+  FROM access_lines WHERE regexp_matches(line, {_CLF}))
+SELECT server, CAST(ts AS DATE) AS day, status, count(*) AS requests,
+       sum(CASE WHEN size = '-' THEN 0 ELSE CAST(size AS BIGINT) END) AS bytes
+FROM p WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""

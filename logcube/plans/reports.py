@@ -139,3 +139,172 @@ def enrich_org(spark: SparkSession, tables_dir: str, snapshot_date: str | None =
     rows = _enriched(spark, tables_dir).select("uuid", "vzeid")
     out = enrich.enrich_org(rows, read_table(spark, tables_dir, ORG_SNAPSHOTS), snapshot_date)
     return out.select("uuid", "vzeid", "company_name")
+
+
+# --- DuckDB statements of the same reports, used by the tests as oracles -----------------------
+# They assume the session time zone is UTC and the tables are registered as views.
+
+TOP_HOSTS_DAILY_SQL = r"""
+WITH h AS (
+  SELECT CAST(datetime AS DATE) AS day,
+         lower(regexp_replace(cs_host, '^\s+|\s+$', '', 'g')) AS host,
+         count(*) AS requests, sum(coalesce(sc_bytes, 0)) AS sc_bytes
+  FROM enriched_requests WHERE datetime IS NOT NULL AND cs_host IS NOT NULL GROUP BY 1, 2)
+SELECT day, CAST(rank AS INTEGER) AS rank, host, requests, sc_bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, host ASC) AS rank FROM h)
+WHERE rank <= 10
+"""
+
+USER_DAILY_ACTIVITY_SQL = r"""
+SELECT CAST(datetime AS DATE) AS day, u AS "user", count(*) AS requests,
+       sum(coalesce(sc_bytes, 0)) AS sc_bytes, sum(coalesce(cs_bytes, 0)) AS cs_bytes,
+       count(DISTINCT lower(cs_host)) AS hosts
+FROM (SELECT *, lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g')) AS u FROM enriched_requests)
+WHERE datetime IS NOT NULL AND u IS NOT NULL AND u <> ''
+GROUP BY 1, 2
+"""
+
+BLOCKED_REQUESTS_REPORT_SQL = r"""
+SELECT CAST(datetime AS DATE) AS day, site, lower(cs_categories) AS category, count(*) AS requests,
+       count(*) FILTER (WHERE upper(sc_filter_result) = 'DENIED') AS denied,
+       (count(*) FILTER (WHERE upper(sc_filter_result) = 'DENIED'))::DOUBLE / count(*) AS share
+FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+THREAT_RISK_SUMMARY_SQL = r"""
+SELECT site, cs_threat_risk, count(*) AS requests,
+       count(DISTINCT lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g'))) AS users
+FROM enriched_requests GROUP BY 1, 2
+"""
+
+VIRUS_DETECTIONS_SQL = r"""
+SELECT DISTINCT ON (uuid) uuid, datetime, site, cs_username, c_ip, cs_host, cs_uri_path, x_virus_id
+FROM enriched_requests
+WHERE x_virus_id IS NOT NULL AND regexp_replace(x_virus_id, '^\s+|\s+$', '', 'g') <> ''
+"""
+
+HOURLY_TRAFFIC_SERIES_SQL = r"""
+SELECT site, date_trunc('hour', datetime) AS hour, count(*) AS requests,
+       sum(coalesce(sc_bytes, 0)) AS sc_bytes, sum(coalesce(cs_bytes, 0)) AS cs_bytes,
+       count(*) FILTER (WHERE upper(sc_filter_result) = 'DENIED') AS denied
+FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+HOST_FIRST_SEEN_SQL = r"""
+SELECT lower(regexp_replace(cs_host, '^\s+|\s+$', '', 'g')) AS host, min(datetime) AS first_seen,
+       max(datetime) AS last_seen, count(*) AS requests,
+       count(DISTINCT lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g'))) AS users
+FROM enriched_requests WHERE datetime IS NOT NULL AND cs_host IS NOT NULL GROUP BY 1
+"""
+
+COMPANY_DAILY_TRAFFIC_SQL = r"""
+WITH d AS (
+  SELECT k, vzeid FROM (
+    SELECT lower(regexp_replace(username, '^\s+|\s+$', '', 'g')) AS k, vzeid,
+           row_number() OVER (PARTITION BY lower(regexp_replace(username, '^\s+|\s+$', '', 'g'))
+                              ORDER BY updated_at DESC, vid DESC) AS rn
+    FROM user_directory) WHERE rn = 1),
+c AS (
+  SELECT vzeid, min(lower(regexp_replace(company_name, '^\s+|\s+$', '', 'g'))) AS company
+  FROM org_snapshots WHERE snapshot_date = DATE '2024-03-31' GROUP BY 1)
+SELECT CAST(e.datetime AS DATE) AS day, c.company, count(*) AS requests,
+       sum(coalesce(e.sc_bytes, 0)) AS sc_bytes
+FROM enriched_requests e
+LEFT JOIN d ON d.k = lower(regexp_replace(e.cs_username, '^\s+|\s+$', '', 'g'))
+LEFT JOIN c ON c.vzeid = d.vzeid
+WHERE e.datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_USERS_BY_BYTES_SQL = r"""
+WITH u AS (
+  SELECT site, CAST(datetime AS DATE) AS day, lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g')) AS "user",
+         sum(coalesce(sc_bytes, 0)) AS sc_bytes, count(*) AS requests
+  FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1, 2, 3)
+SELECT site, day, CAST(rank AS INTEGER) AS rank, "user", sc_bytes, requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY site, day ORDER BY sc_bytes DESC, "user" ASC) AS rank
+  FROM u WHERE "user" IS NOT NULL AND "user" <> '')
+WHERE rank <= 5
+"""
+
+APPLICATION_USAGE_SQL = r"""
+SELECT x_bluecoat_application_name AS application, x_bluecoat_application_operation AS operation,
+       count(*) AS requests,
+       count(DISTINCT lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g'))) AS users,
+       sum(coalesce(cs_bytes, 0)) AS cs_bytes
+FROM enriched_requests WHERE x_bluecoat_application_name IS NOT NULL GROUP BY 1, 2
+"""
+
+SUPPLIER_COUNTRY_TRAFFIC_SQL = r"""
+SELECT site, s_supplier_country, count(*) AS requests, sum(coalesce(sc_bytes, 0)) AS sc_bytes,
+       sum(CASE WHEN regexp_matches(s_supplier_failures, '^\s*[+-]?[0-9]+\s*$')
+                THEN CAST(trim(s_supplier_failures) AS BIGINT) ELSE 0 END) AS failures
+FROM enriched_requests GROUP BY 1, 2
+"""
+
+PARTITION_DATE_MISMATCH_SQL = r"""
+SELECT uuid, site, arrival_date, date, datetime FROM enriched_requests
+WHERE (CASE WHEN regexp_matches(date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+            THEN try_strptime(date, '%m-%d-%Y')::DATE END) IS DISTINCT FROM CAST(datetime AS DATE)
+"""
+
+DEDUPE_ENRICHED_SQL = r"""
+SELECT DISTINCT ON (uuid) uuid, site, arrival_date, datetime, sc_bytes FROM enriched_requests
+"""
+
+LOOKUP_MISS_REPORT_SQL = r"""
+WITH r AS (
+  SELECT site, CAST(datetime AS DATE) AS day,
+         lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g')) AS u FROM enriched_requests
+  WHERE datetime IS NOT NULL),
+k AS (SELECT DISTINCT lower(regexp_replace(username, '^\s+|\s+$', '', 'g')) AS k FROM user_directory),
+f AS (SELECT r.*, (u IS NOT NULL AND u <> '' AND k.k IS NULL) AS miss FROM r LEFT JOIN k ON k.k = r.u)
+SELECT site, day, count(*) AS requests, count(*) FILTER (WHERE miss) AS missed_requests,
+       count(DISTINCT CASE WHEN miss THEN u END) AS missed_users
+FROM f GROUP BY 1, 2
+"""
+
+LATE_BACKLOG_BY_SITE_SQL = r"""
+SELECT site, arrival_date,
+       count(*) FILTER (WHERE CAST(datetime AS DATE) < arrival_date - INTERVAL 5 DAY) AS late,
+       count(*) FILTER (WHERE CAST(datetime AS DATE) > arrival_date) AS future,
+       count(*) FILTER (WHERE datetime IS NULL) AS unknown, count(*) AS total
+FROM enriched_requests GROUP BY 1, 2
+"""
+
+USER_DIRECTORY_CURRENT_SQL = r"""
+SELECT key, vid, vzeid, display_name, department, updated_at FROM (
+  SELECT lower(regexp_replace(username, '^\s+|\s+$', '', 'g')) AS key, *,
+         row_number() OVER (PARTITION BY lower(regexp_replace(username, '^\s+|\s+$', '', 'g'))
+                            ORDER BY updated_at DESC, vid DESC) AS rn
+  FROM user_directory) WHERE rn = 1
+"""
+
+ORG_SNAPSHOT_CHANGES_SQL = r"""
+WITH p AS (
+  SELECT vzeid, snapshot_date, min(lower(regexp_replace(company_name, '^\s+|\s+$', '', 'g'))) AS company
+  FROM org_snapshots GROUP BY 1, 2),
+d AS (SELECT snapshot_date AS from_date, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS to_date
+      FROM (SELECT DISTINCT snapshot_date FROM org_snapshots))
+SELECT a.vzeid, d.from_date, d.to_date, a.company AS from_company, b.company AS to_company
+FROM p a JOIN d ON a.snapshot_date = d.from_date
+JOIN p b ON b.vzeid = a.vzeid AND b.snapshot_date = d.to_date
+WHERE a.company IS DISTINCT FROM b.company
+"""
+
+ENRICH_USERS_SQL = r"""
+WITH d AS (
+  SELECT k, vid, vzeid FROM (
+    SELECT lower(regexp_replace(username, '^\s+|\s+$', '', 'g')) AS k, vid, vzeid,
+           row_number() OVER (PARTITION BY lower(regexp_replace(username, '^\s+|\s+$', '', 'g'))
+                              ORDER BY updated_at DESC, vid DESC) AS rn
+    FROM user_directory) WHERE rn = 1)
+SELECT e.uuid, e.cs_username, d.vid, d.vzeid FROM enriched_requests e
+LEFT JOIN d ON d.k = lower(regexp_replace(e.cs_username, '^\s+|\s+$', '', 'g'))
+"""
+
+ENRICH_ORG_SQL = r"""
+WITH c AS (
+  SELECT vzeid, min(lower(regexp_replace(company_name, '^\s+|\s+$', '', 'g'))) AS company_name
+  FROM org_snapshots WHERE snapshot_date = DATE '2024-02-29' GROUP BY 1)
+SELECT e.uuid, e.vzeid, c.company_name FROM enriched_requests e LEFT JOIN c ON c.vzeid = e.vzeid
+"""

@@ -159,3 +159,103 @@ def delta_dates(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-2
     """Late event days of a run that already have stored rollup rows, with their intervals."""
     late_rows = late.late_rows(_enriched(spark, tables_dir), run_date, lookback)
     return late.delta_dates(late_rows, _stored(spark, tables_dir))
+
+
+# --- DuckDB statements of the same jobs, used by the tests as oracles --------------------------
+# They assume the session time zone is UTC and the tables are registered as views.
+
+_DIMS = ", ".join(schemas.ROLLUP_DIMENSIONS)
+_ROLLUP_OF = (f"SELECT CAST(datetime AS DATE) AS day, {_DIMS}, count(*) AS count, "
+              "sum(coalesce(sc_bytes, 0)) AS sc_bytes, sum(coalesce(cs_bytes, 0)) AS cs_bytes "
+              "FROM ({rows}) WHERE datetime IS NOT NULL GROUP BY ALL")
+_STORED_GROUPS = (f"SELECT day, {_DIMS}, sum(count) AS count, sum(sc_bytes) AS sc_bytes, "
+                  "sum(cs_bytes) AS cs_bytes FROM ({rows}) GROUP BY ALL")
+
+ROLLUP_DAILY_SQL = _ROLLUP_OF.format(rows="SELECT * FROM enriched_requests")
+
+_LOOKBACK_ROWS = ("SELECT * FROM enriched_requests WHERE arrival_date BETWEEN DATE '2024-03-14' "
+                  "AND DATE '2024-03-20' AND CAST(datetime AS DATE) BETWEEN DATE '2024-03-15' "
+                  "AND DATE '2024-03-20'")
+
+LOOKBACK_ROLLUP_REFRESH_SQL = _ROLLUP_OF.format(rows=_LOOKBACK_ROWS)
+
+LOOKBACK_SLICE_SUMMARY_SQL = (
+    "SELECT CAST(datetime AS DATE) AS event_date, site, cs_host, sc_status, count(*) AS requests, "
+    "sum(coalesce(sc_bytes, 0)) AS sc_bytes, sum(coalesce(cs_bytes, 0)) AS cs_bytes "
+    f"FROM ({_LOOKBACK_ROWS}) GROUP BY ALL")
+
+_LATE_ROWS = ("SELECT * FROM enriched_requests WHERE arrival_date BETWEEN DATE '2024-03-14' "
+              "AND DATE '2024-03-20' AND datetime IS NOT NULL "
+              "AND CAST(datetime AS DATE) < arrival_date - 5")
+
+_LATE_MERGED = _STORED_GROUPS.format(rows=(
+    f"SELECT day, {_DIMS}, count, sc_bytes, cs_bytes FROM daily_rollup "
+    f"WHERE day IN (SELECT CAST(datetime AS DATE) FROM ({_LATE_ROWS})) "
+    f"UNION ALL " + _ROLLUP_OF.format(rows=_LATE_ROWS)))
+
+LATE_ROLLUP_MERGE_SQL = (f"SELECT * FROM ({_LATE_MERGED}) "
+                         "WHERE day IN (SELECT day FROM daily_rollup)")
+
+_NEW_ROWS = "SELECT * FROM enriched_requests WHERE arrival_date = DATE '2024-03-20'"
+MERGE_ROLLUP_SQL = _STORED_GROUPS.format(rows=(
+    f"SELECT day, {_DIMS}, count, sc_bytes, cs_bytes FROM daily_rollup "
+    f"WHERE day IN (SELECT CAST(datetime AS DATE) FROM ({_NEW_ROWS}) WHERE datetime IS NOT NULL) "
+    f"UNION ALL " + _ROLLUP_OF.format(rows=_NEW_ROWS)))
+
+WRITE_ROLLUP_SQL = (
+    f"SELECT day, {_DIMS}, count, sc_bytes, cs_bytes FROM daily_rollup "
+    "WHERE day < DATE '2024-03-15' OR day >= DATE '2024-03-21' UNION ALL "
+    + _ROLLUP_OF.format(rows=(
+        "SELECT * FROM enriched_requests WHERE arrival_date BETWEEN DATE '2024-03-14' AND "
+        "DATE '2024-03-20' AND CAST(datetime AS DATE) BETWEEN DATE '2024-03-15' AND "
+        "DATE '2024-03-20'")))
+
+BACKFILL_ROLLUP_RANGE_SQL = (
+    f"SELECT day, {_DIMS}, count, sc_bytes, cs_bytes FROM daily_rollup "
+    "WHERE day < DATE '2024-02-05' OR day > DATE '2024-03-31' UNION ALL "
+    + _ROLLUP_OF.format(rows=(
+        "SELECT * FROM enriched_requests WHERE CAST(datetime AS DATE) BETWEEN DATE '2024-02-05' "
+        "AND DATE '2024-03-31' AND arrival_date BETWEEN "
+        "least(CAST(datetime AS DATE) + 5, DATE '2024-03-31') - 6 AND "
+        "least(CAST(datetime AS DATE) + 5, DATE '2024-03-31')")))
+
+REPLAY_LATE_MERGE_SQL = f"""
+WITH late AS ({_LATE_ROWS}),
+per_day AS (SELECT CAST(datetime AS DATE) AS day, count(*) AS n FROM late GROUP BY 1),
+stored AS (SELECT day, sum(count) AS stored_requests FROM daily_rollup GROUP BY 1)
+SELECT s.day, s.stored_requests, s.stored_requests + p.n AS after_first,
+       s.stored_requests + p.n AS after_second
+FROM stored s JOIN per_day p ON p.day = s.day
+"""
+
+ROLLUP_CONSISTENCY_CHECK_SQL = r"""
+WITH s AS (SELECT day, sum(count) AS req, sum(sc_bytes) AS b FROM daily_rollup
+           WHERE day BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' GROUP BY 1),
+r AS (SELECT CAST(datetime AS DATE) AS day, count(*) AS req, sum(coalesce(sc_bytes, 0)) AS b
+      FROM enriched_requests WHERE CAST(datetime AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+      GROUP BY 1)
+SELECT coalesce(s.day, r.day) AS day, coalesce(s.req, 0) AS stored_requests,
+       coalesce(r.req, 0) AS recomputed_requests, coalesce(s.b, 0) AS stored_sc_bytes,
+       coalesce(r.b, 0) AS recomputed_sc_bytes,
+       coalesce(s.req, 0) = coalesce(r.req, 0) AND coalesce(s.b, 0) = coalesce(r.b, 0) AS matches
+FROM s FULL OUTER JOIN r ON s.day = r.day
+"""
+
+SEGMENT_CATALOG_SQL = f"""
+SELECT day, count(*) AS rows, sum(count) AS requests,
+       count(DISTINCT ({_DIMS})) AS groups FROM daily_rollup GROUP BY 1
+"""
+
+READ_ROLLUP_DAYS_SQL = r"""
+SELECT day, site, cs_host, sc_status, count, sc_bytes, cs_bytes FROM daily_rollup
+WHERE (day >= DATE '2024-02-05' AND day < DATE '2024-02-08')
+   OR (day >= DATE '2024-03-30' AND day < DATE '2024-04-01')
+"""
+
+DELTA_DATES_SQL = f"""
+SELECT CAST(datetime AS DATE) AS day,
+       strftime(CAST(datetime AS DATE), '%Y-%m-%d') || '_' ||
+       strftime(CAST(datetime AS DATE) + 1, '%Y-%m-%d') AS interval,
+       count(*) AS late_rows
+FROM ({_LATE_ROWS}) WHERE CAST(datetime AS DATE) IN (SELECT day FROM daily_rollup) GROUP BY 1, 2
+"""

@@ -154,3 +154,87 @@ def publish_records(spark: SparkSession, tables_dir: str, sink: str | None = Non
     target = sink or work_dir(spark, "messages")
     sinks.publish_records(_enriched(spark, tables_dir), target, key="uuid")
     return spark.read.parquet(target).select("key", "value")
+
+
+# --- DuckDB statements of the same jobs, used by the tests as oracles --------------------------
+# They assume the session time zone is UTC and the tables are registered as views.
+
+_FOLDER_DATE = (r"(CASE WHEN regexp_matches(date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$') "
+                r"THEN try_strptime(date, '%m-%d-%Y')::DATE END)")
+
+WRITE_ENRICHED_SQL = r"""
+SELECT site, arrival_date, date, count(*) AS rows, sum(coalesce(sc_bytes, 0)) AS sc_bytes
+FROM enriched_requests GROUP BY 1, 2, 3
+"""
+
+SCAN_ENRICHED_SQL = r"""
+SELECT uuid, site, arrival_date, date, datetime FROM enriched_requests
+WHERE arrival_date IN (DATE '2024-02-28', DATE '2024-02-29', DATE '2024-03-01')
+"""
+
+SCAN_LOOKBACK_SQL = f"""
+SELECT uuid, site, arrival_date, {_FOLDER_DATE} AS event_date FROM enriched_requests
+WHERE arrival_date BETWEEN DATE '2024-03-14' AND DATE '2024-03-20'
+  AND {_FOLDER_DATE} BETWEEN DATE '2024-03-15' AND DATE '2024-03-20'
+"""
+
+QUARANTINE_BAD_DATES_SQL = f"""
+SELECT uuid, site, arrival_date, date FROM enriched_requests WHERE {_FOLDER_DATE} IS NULL
+"""
+
+FILTER_INTERVALS_SQL = r"""
+SELECT uuid, datetime FROM enriched_requests
+WHERE (datetime >= TIMESTAMPTZ '2024-02-10 00:00:00+00' AND datetime < TIMESTAMPTZ '2024-02-12 00:00:00+00')
+   OR (datetime >= TIMESTAMPTZ '2024-03-01 06:00:00+00' AND datetime < TIMESTAMPTZ '2024-03-01 18:00:00+00')
+   OR (datetime >= TIMESTAMPTZ '2024-03-31 00:00:00+00' AND datetime < TIMESTAMPTZ '2024-04-02 00:00:00+00')
+"""
+
+PARTITION_PATHS_SQL = r"""
+WITH runs AS (
+  SELECT trim(site) AS site, o AS overridden,
+         CASE WHEN o THEN DATE '2024-03-05' ELSE DATE '2024-03-21' - 1 END AS run_date
+  FROM site_config, (VALUES (true), (false)) v(o)),
+d AS (
+  SELECT *, site || '/rawdata/' || strftime(run_date, '%Y/%m/%d') AS raw_dir FROM runs)
+SELECT site, overridden, run_date, raw_dir,
+       site || '/rawdata/' || strftime(run_date, '%Y/%m') AS month_dir,
+       site || '/enriched/' || strftime(run_date, '%Y/%m/%d') AS enriched_dir,
+       site || '/enriched/phoenix/' || strftime(run_date, '%Y/%m/%d') AS keyed_dir,
+       site || '/enriched/ip/' || strftime(run_date, '%Y/%m/%d') AS ip_dir,
+       try_strptime(right(raw_dir, 10), '%Y/%m/%d')::DATE AS parsed_date
+FROM d
+"""
+
+DAY_INTERVAL_SQL = f"""
+SELECT date, start, start + 1 AS "end",
+       strftime(start, '%Y-%m-%d') || '_' || strftime(start + 1, '%Y-%m-%d') AS interval
+FROM (SELECT DISTINCT date, {_FOLDER_DATE} AS start FROM enriched_requests)
+WHERE start IS NOT NULL
+"""
+
+COVERING_INTERVAL_SQL = f"""
+SELECT site, arrival_date, coalesce(min({_FOLDER_DATE}), DATE '2024-04-01') AS start,
+       coalesce(max({_FOLDER_DATE}), DATE '2024-04-01') + 1 AS "end"
+FROM enriched_requests GROUP BY 1, 2
+"""
+
+ROUTE_LATE_SQL = r"""
+SELECT uuid, arrival_date, CAST(datetime AS DATE) AS event_date,
+       CASE WHEN datetime IS NULL THEN 'unknown'
+            WHEN CAST(datetime AS DATE) < arrival_date - 5 THEN 'late'
+            WHEN CAST(datetime AS DATE) > arrival_date THEN 'future'
+            ELSE 'on_time' END AS label
+FROM enriched_requests
+"""
+
+IP_LOOKUP_DAILY_SQL = r"""
+SELECT site, CAST(datetime AS DATE) AS day, c_ip,
+       lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g')) AS "user",
+       min(datetime) AS first_seen, max(datetime) AS last_seen, count(*) AS hits
+FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+KEYED_BULK_LOAD_SQL = r"""
+SELECT DISTINCT ON (uuid) uuid, arrival_date, site, datetime, cs_username, cs_host, sc_bytes, cs_bytes
+FROM enriched_requests ORDER BY uuid, arrival_date DESC
+"""

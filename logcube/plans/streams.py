@@ -53,3 +53,25 @@ def stream_ip_lookup(spark: SparkSession, tables_dir: str, run: str | None = Non
     jobs.stream_ip_lookup(spark, rows, f"{root}/partials", f"{root}/checkpoint")
     return jobs.read_ip_lookup(spark, f"{root}/partials").select(
         "site", "day", "c_ip", "user", "first_seen", "last_seen", "hits")
+
+
+# --- DuckDB statements of the final stream outputs, used by the tests as oracles ---------------
+# They assume the session time zone is UTC and the tables are registered as views.
+
+STREAM_ROLLUP_SQL = (
+    f"SELECT CAST(datetime AS DATE) AS day, {', '.join(schemas.ROLLUP_DIMENSIONS)}, count(*) AS count, "
+    "sum(coalesce(sc_bytes, 0)) AS sc_bytes, sum(coalesce(cs_bytes, 0)) AS cs_bytes "
+    "FROM enriched_requests WHERE datetime IS NOT NULL "
+    "AND CAST(datetime AS DATE) >= arrival_date - 5 GROUP BY ALL")
+
+STREAM_ROUTE_LATE_SQL = r"""
+SELECT uuid, arrival_date, CAST(datetime AS DATE) AS event_date FROM enriched_requests
+WHERE datetime IS NOT NULL AND CAST(datetime AS DATE) < arrival_date - 5
+"""
+
+STREAM_IP_LOOKUP_SQL = r"""
+SELECT site, CAST(datetime AS DATE) AS day, c_ip,
+       lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g')) AS "user",
+       min(datetime) AS first_seen, max(datetime) AS last_seen, count(*) AS hits
+FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1, 2, 3, 4
+"""

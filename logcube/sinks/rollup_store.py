@@ -61,7 +61,9 @@ def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: in
     spark = rows.sparkSession
     staging = work_dir(spark, "rollup-stage")
     rows.write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    if staged.isEmpty():
+        return staged
     per_day = staged.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
     shards = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows))).cast("int")
     key = F.xxhash64(*[F.coalesce(F.col(d).cast("string"), F.lit("\u0000")) for d in dims])

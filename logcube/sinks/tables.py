@@ -22,7 +22,14 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
 def _overwrite(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the written partitions only.
+
+    The ``rebalance`` hint shuffles rows by their partition values so each
+    output folder gets few, well-sized files; AQE splits partitions that come
+    out skewed (a hot site-day) and merges small ones.
+    """
+    out = df.hint("rebalance", *partition_cols) if partition_cols else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
@@ -45,16 +52,15 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _escape(c: Column) -> Column:
-    """Backslash-escape a value so tabs and newlines cannot break a row; null is ``\\N``."""
+    """Backslash-escape a value so tabs and newlines cannot break a row."""
     s = F.regexp_replace(c, r"\\", r"\\\\")
     s = F.regexp_replace(s, "\t", r"\\t")
     s = F.regexp_replace(s, "\n", r"\\n")
-    s = F.regexp_replace(s, "\r", r"\\r")
-    return F.coalesce(s, F.lit(NULL_TOKEN))
+    return F.regexp_replace(s, "\r", r"\\r")
 
 
 def _unescape(c: Column) -> Column:
-    """Inverse of :func:`_escape`, done in one left-to-right pass over escape pairs."""
+    """Inverse of :func:`_escape`; the null token reads back as null."""
     marked = F.regexp_replace(c, r"\\\\", "\u0000")
     s = F.regexp_replace(marked, r"\\t", "\t")
     s = F.regexp_replace(s, r"\\n", "\n")
@@ -63,26 +69,29 @@ def _unescape(c: Column) -> Column:
     return F.when(c != F.lit(NULL_TOKEN), s)
 
 
-def _render(field: T.StructField) -> Column:
+def _as_text(field: T.StructField) -> Column:
     c = F.col(field.name)
     if isinstance(field.dataType, T.TimestampType):
-        c = F.date_format(c, TIMESTAMP_TEXT)
-    else:
-        c = c.cast("string")
-    return _escape(c)
+        return F.date_format(c, TIMESTAMP_TEXT)
+    return c.cast("string")
 
 
-def to_tsv_lines(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Render rows as one headerless, unquoted, tab-separated ``value`` per row."""
-    return df.select(F.concat_ws("\t", *[_render(f) for f in schema.fields]).alias("value"))
+def to_tsv_line(schema: T.StructType) -> Column:
+    """One headerless, unquoted, tab-separated line per row.
+
+    The escape runs as one lambda over the row's fields, so the generated
+    code stays small however wide the row is.
+    """
+    fields = F.array(*[_as_text(f) for f in schema.fields])
+    return F.array_join(F.transform(fields, _escape), "\t", NULL_TOKEN)
 
 
 def from_tsv_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse tab-separated ``value`` lines back into typed columns."""
-    parts = F.split(F.col("value"), "\t", -1)
+    parts = F.transform(F.split(F.col("value"), "\t", -1), _unescape)
     cols = []
     for i, f in enumerate(schema.fields):
-        raw = _unescape(F.get(parts, F.lit(i)))
+        raw = F.get(F.col("_parts"), F.lit(i))
         if isinstance(f.dataType, T.TimestampType):
             val = F.try_to_timestamp(raw, F.lit(TIMESTAMP_TEXT))
         elif isinstance(f.dataType, T.StringType):
@@ -90,7 +99,7 @@ def from_tsv_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] =
         else:
             val = raw.try_cast(f.dataType)
         cols.append(val.alias(f.name))
-    return lines.select(*cols, *keep)
+    return lines.withColumn("_parts", parts).select(*cols, *keep)
 
 
 def write_enriched_text(df: DataFrame, path: str,
@@ -102,8 +111,7 @@ def write_enriched_text(df: DataFrame, path: str,
     """
     body = [c for c in schemas.ENRICHED_COLUMNS if c not in partition_cols]
     schema = T.StructType([f for f in df.select(*body).schema.fields])
-    rendered = df.select(F.concat_ws("\t", *[_render(f) for f in schema.fields]).alias("value"),
-                         *partition_cols)
+    rendered = df.select(to_tsv_line(schema).alias("value"), *partition_cols)
     _overwrite(rendered, path, partition_cols, fmt="text")
 
 
@@ -153,8 +161,11 @@ def bulk_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "uu
               .select(key, *[F.col(f"_w.{c}").alias(c) for c in columns if c != key])
               .select(*columns))
     staging = work_dir(spark, "keyed-stage")
-    newest.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
-    _overwrite(spark.read.parquet(staging).select(*columns), path, ["key_bucket"])
+    newest.repartition(buckets, "key_bucket").write.mode("overwrite") \
+        .partitionBy("key_bucket").parquet(staging)
+    staged = spark.read.schema(newest.schema).parquet(staging).select(*columns)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("key_bucket").parquet(path))
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -190,7 +201,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
 
 
 def append_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
+    out = df.hint("rebalance", *partition_cols) if partition_cols else df
+    writer = out.write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
