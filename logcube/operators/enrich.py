@@ -39,7 +39,8 @@ def enrich_users(df: DataFrame, users: DataFrame, on: str = "cs_username") -> Da
     The key is the username trimmed and lower-cased on both sides.  Existing
     ``vid`` / ``vzeid`` columns are replaced; a miss or a null user gives nulls.
     """
-    directory = current_directory(users).select(
+    slim = users.select("username", "vid", "vzeid", "updated_at")
+    directory = current_directory(slim).select(
         F.col("key").alias("_ukey"), F.col("vid").alias("_vid"), F.col("vzeid").alias("_vzeid"))
     keyed = df.withColumn("_ukey", norm_key(on))
     joined = keyed.join(directory, on="_ukey", how="left")

@@ -56,7 +56,9 @@ def company_daily_traffic(spark: SparkSession, tables_dir: str,
     """
     snapshots = read_table(spark, tables_dir, ORG_SNAPSHOTS)
     companies = enrich.snapshot_companies(snapshots, snapshot_date)
-    directory = enrich.current_directory(read_table(spark, tables_dir, USER_DIRECTORY))
+    users = read_table(spark, tables_dir, USER_DIRECTORY).select("username", "vid", "vzeid",
+                                                                 "updated_at")
+    directory = enrich.current_directory(users)
     return reports.company_daily_traffic(_enriched(spark, tables_dir), directory, companies)
 
 
