@@ -228,3 +228,15 @@ def company_daily_traffic(df: DataFrame, directory: DataFrame, companies: DataFr
     joined = rows.join(d, "_ukey", "left").join(c, "_vzeid", "left")
     return (joined.groupBy("day", "company")
             .agg(_count().alias("requests"), _zero_sum("sc_bytes").alias("sc_bytes")))
+
+
+def arrival_lag_profile(df: DataFrame) -> DataFrame:
+    """Rows per site, arrival day and lag in days (event day minus arrival day).
+
+    Negative lags are late-arriving rows, positive ones future-dated; rows
+    without a time fall under a null lag.  The profile shows how much data a
+    given lookback would leave out.
+    """
+    lag = F.datediff(timefmt.utc_day("datetime"), F.col("arrival_date"))
+    return (df.groupBy("site", "arrival_date", lag.alias("lag_days"))
+            .agg(_count().alias("requests")))

@@ -119,6 +119,11 @@ def late_backlog_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_backlog_by_site(_enriched(spark, tables_dir), lookback=5)
 
 
+def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per site, arrival day and day lag between event and arrival."""
+    return reports.arrival_lag_profile(_enriched(spark, tables_dir))
+
+
 def user_directory_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current directory entry per normalised username."""
     return enrich.current_directory(read_table(spark, tables_dir, USER_DIRECTORY))
@@ -304,6 +309,12 @@ SELECT e.uuid, e.cs_username, d.vid, d.vzeid FROM enriched_requests e
 LEFT JOIN d ON d.k = lower(regexp_replace(e.cs_username, '^\s+|\s+$', '', 'g'))
 """
 
+ARRIVAL_LAG_PROFILE_SQL = r"""
+SELECT site, arrival_date, CAST(CAST(datetime AS DATE) - arrival_date AS INTEGER) AS lag_days,
+       count(*) AS requests
+FROM enriched_requests GROUP BY 1, 2, 3
+"""
+
 ENRICH_ORG_SQL = r"""
 WITH c AS (
   SELECT vzeid, min(lower(regexp_replace(company_name, '^\s+|\s+$', '', 'g'))) AS company_name

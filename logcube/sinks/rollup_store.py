@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,10 +61,8 @@ def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: in
     """
     spark = rows.sparkSession
     staging = work_dir(spark, "rollup-stage")
-    rows.write.mode("overwrite").partitionBy("day").parquet(staging)
+    rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
-    if staged.isEmpty():
-        return staged
     per_day = staged.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
     shards = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows))).cast("int")
     key = F.xxhash64(*[F.coalesce(F.col(d).cast("string"), F.lit("\u0000")) for d in dims])
@@ -148,13 +147,15 @@ def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id
     With ``only_stored_days`` a day without stored rows is left out (its rows
     wait for a rebuild); otherwise it is created.  Returns the days merged.
     """
-    new_agg = rollup_daily(detail_rows, dims)
-    stored = read_store(spark, path, with_bookkeeping=True)
+    new_agg = rollup_daily(detail_rows, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = new_agg.select("day").distinct()
+    # Only the touched days of the store are read: the semi join on the
+    # partition column lets Spark prune every other day's files.
+    stored = read_store(spark, path, with_bookkeeping=True).join(touched, "day", "left_semi")
     stored_days = (stored.groupBy("day")
                    .agg(F.max(F.array_contains("batches", F.lit(batch_id)).cast("int"))
                         .alias("_seen"),
                         F.first("batches").alias("_batches")))
-    touched = new_agg.select("day").distinct()
     how = "inner" if only_stored_days else "left"
     todo = (touched.join(stored_days, "day", how)
             .where(F.coalesce(F.col("_seen"), F.lit(0)) == 0)
@@ -167,6 +168,7 @@ def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id
            .withColumn("empty", F.lit(False)).drop("_batches"))
     staged = _write_days(out.select("day", *dims, "count", "sc_bytes", "cs_bytes", *_BOOKKEEPING),
                          path, dims, target_rows)
+    new_agg.unpersist()
     return staged.select("day").distinct()
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import collections
+import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from logcube.functions.fields import field_values, split_fields
 from logcube.plans import raw_logs
@@ -19,6 +21,14 @@ def _configs(tables: str) -> dict[str, dict]:
     return {r["site"].strip(): r for r in _rows(tables, "site_config")}
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request) -> str:
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 def test_split_fields_edge_cases(spark):
     # Made-up lines covering quotes, brackets, blank fields and truncation.
     lines = [
@@ -37,10 +47,10 @@ def test_split_fields_edge_cases(spark):
     assert got[3] == ["[01/Feb/2024:10:00:00 +0100]", "x", None, None]
 
 
-def test_scan_versioned_logs_matches_python(spark, sf001):
-    cfgs = _configs(sf001)
+def test_scan_versioned_logs_matches_python(spark, tables):
+    cfgs = _configs(tables)
     expected = collections.Counter()
-    for r in _rows(sf001, "proxy_lines"):
+    for r in _rows(tables, "proxy_lines"):
         cfg = cfgs.get(r["site"])
         line = r["line"]
         if not cfg or not cfg["active"] or line == "" or line.startswith("#"):
@@ -51,14 +61,14 @@ def test_scan_versioned_logs_matches_python(spark, sf001):
         rec = {} if bad else dict(zip(fields, vals))
         expected[(r["file_path"], r["line_no"], r["site"], name, bad, rec.get("cs_username"),
                   rec.get("cs_host"), rec.get("sc_status"), rec.get("sc_bytes"))] += 1
-    got = collections.Counter(tuple(x) for x in raw_logs.scan_versioned_logs(spark, sf001).collect())
+    got = collections.Counter(tuple(x) for x in raw_logs.scan_versioned_logs(spark, tables).collect())
     assert got == expected
 
 
-def test_raw_line_validation_matches_python(spark, sf001):
-    cfgs = _configs(sf001)
+def test_raw_line_validation_matches_python(spark, tables):
+    cfgs = _configs(tables)
     counts = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
-    for r in _rows(sf001, "proxy_lines"):
+    for r in _rows(tables, "proxy_lines"):
         cfg = cfgs.get(r["site"])
         if not cfg or not cfg["active"]:
             continue
@@ -74,14 +84,14 @@ def test_raw_line_validation_matches_python(spark, sf001):
             c[3] += 1
         c[4] += 1
     expected = collections.Counter((k[0], k[1], *v) for k, v in counts.items())
-    got = collections.Counter(tuple(x) for x in raw_logs.raw_line_validation(spark, sf001).collect())
+    got = collections.Counter(tuple(x) for x in raw_logs.raw_line_validation(spark, tables).collect())
     assert got == expected
 
 
-def test_derive_event_time_matches_python(spark, sf001):
-    cfgs = _configs(sf001)
+def test_derive_event_time_matches_python(spark, tables):
+    cfgs = _configs(tables)
     expected = collections.Counter()
-    for r in _rows(sf001, "proxy_lines"):
+    for r in _rows(tables, "proxy_lines"):
         cfg = cfgs.get(r["site"])
         line = r["line"]
         if not cfg or not cfg["active"] or line == "" or line.startswith("#"):
@@ -92,32 +102,32 @@ def test_derive_event_time_matches_python(spark, sf001):
             continue
         t = parse_time(dict(zip(fields, vals)))
         expected[(r["file_path"], r["line_no"], r["site"], t, t.date() if t else None)] += 1
-    got = collections.Counter(tuple(x) for x in raw_logs.derive_event_time(spark, sf001).collect())
+    got = collections.Counter(tuple(x) for x in raw_logs.derive_event_time(spark, tables).collect())
     assert got == expected
 
 
-def test_scan_logs_one_layout(spark, sf001):
+def test_scan_logs_one_layout(spark, tables):
     from logcube import schemas
     fields = schemas.BASIC_B
     expected = collections.Counter()
-    for r in _rows(sf001, "proxy_lines"):
+    for r in _rows(tables, "proxy_lines"):
         line = r["line"]
         if r["site"] != "tor1" or line == "" or line.startswith("#"):
             continue
         vals = split_line(line)
         bad = len(vals) != len(fields)
         expected[(r["file_path"], r["line_no"], *([None] * len(fields) if bad else vals), bad)] += 1
-    df = raw_logs.scan_logs(spark, sf001)
+    df = raw_logs.scan_logs(spark, tables)
     assert df.columns == ["file_path", "line_no", *fields, "malformed"]
     assert collections.Counter(tuple(x) for x in df.collect()) == expected
 
 
-def test_scan_padded_logs_skips_pad(spark, sf001):
+def test_scan_padded_logs_skips_pad(spark, tables):
     from logcube import schemas
     fields = schemas.padded(schemas.BASIC_B_V2)
     names = ["sc_status", "s_action", "cs_method", "cs_host", "sc_bytes", "cs_bytes", "cs_threat_risk"]
     expected = collections.Counter()
-    for r in _rows(sf001, "proxy_lines"):
+    for r in _rows(tables, "proxy_lines"):
         line = r["line"]
         if r["site"] != "sao1" or line == "" or line.startswith("#"):
             continue
@@ -125,7 +135,7 @@ def test_scan_padded_logs_skips_pad(spark, sf001):
         bad = len(vals) != len(fields)
         rec = {} if bad else dict(zip(fields, vals))
         expected[(r["file_path"], r["line_no"], bad, *[rec.get(n) for n in names])] += 1
-    got = collections.Counter(tuple(x) for x in raw_logs.scan_padded_logs(spark, sf001).collect())
+    got = collections.Counter(tuple(x) for x in raw_logs.scan_padded_logs(spark, tables).collect())
     assert got == expected
     assert sum(1 for k in got if not k[2]) > 0
 
