@@ -138,7 +138,7 @@ def read_raw_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     and quarantine records depend on; gzip files are unsplittable anyway.
     Columns: file_path, line_no, line.
     """
-    files = (spark.read.option("wholetext", True).text(paths)
+    files = (spark.read.text(paths, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), "value"))
     body = F.regexp_replace("value", r"\n$", "")
     return files.select(

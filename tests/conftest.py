@@ -25,6 +25,7 @@ def data_dir() -> str:
 def spark():
     session = build_session("local[8]", "logcube-tests", {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
