@@ -63,24 +63,45 @@ def conform_schema(df: DataFrame, schema=None, keep: Iterable[str] = ()) -> Data
     return df.select(*cols, *keep)
 
 
-def add_lineage(lines: DataFrame, source: str | Column, loaded_at: dt.datetime | str) -> DataFrame:
+def occurrence_numbers(lines: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``occurrence``: the position of each line among identical lines of its file.
+
+    Counted in line order from 1.  Copies of one line can be a large share
+    of all rows, so no task sees a whole group of copies: lines are first
+    numbered within fixed line-number buckets of at most ``rows_per_bucket``
+    rows, and each bucket's offset is the running count of the group's
+    earlier buckets (one row per bucket, a small window).
+    """
+    group = ["file_path", "line"]
+    bucketed = lines.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(rows_per_bucket)))
+    local = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy("line_no"))
+    per_bucket = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (bucketed.withColumn("_local", local)
+            .join(offsets.drop("_n"), [*group, "_bucket"])
+            .withColumn("occurrence", (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_bucket", "_local", "_offset"))
+
+
+def add_lineage(lines: DataFrame, source: str | Column, loaded_at: dt.datetime | str,
+                rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add file name, load time, source and a deterministic row id to data lines.
 
     The id is the SHA-256 of file path, line and the line's occurrence number
     among identical lines of its file (in line order), so reruns reproduce the
     ids while repeated lines in one file still get distinct ones.
     """
-    occurrence = F.row_number().over(
-        Window.partitionBy("file_path", "line").orderBy("line_no"))
-    with_occ = lines.withColumn("_occ", occurrence)
+    numbered = occurrence_numbers(lines, rows_per_bucket)
     uid = F.sha2(F.concat_ws("\t", F.col("file_path"), F.col("line"),
-                             F.col("_occ").cast("string")), 256)
-    return (with_occ
+                             F.col("occurrence").cast("string")), 256)
+    return (numbered
             .withColumn("file_name", base_name("file_path"))
             .withColumn("insert_datetime", timefmt.utc_instant(loaded_at))
             .withColumn("source", F.lit(source) if isinstance(source, str) else source)
             .withColumn("uuid", uid)
-            .drop("_occ"))
+            .drop("occurrence"))
 
 
 def derive_event_time(df: DataFrame, offset_minutes_col: str | None = None) -> DataFrame:

@@ -137,14 +137,15 @@ def read_enriched_text(spark: SparkSession, path: str,
 
 
 def bulk_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "uuid",
-                order_col: str = "arrival_date", buckets: int = 64) -> None:
+                order_col: str = "arrival_date", buckets: int = 256) -> None:
     """Upsert rows into a keyed Parquet table, creating it if absent.
 
     One row survives per key: the one with the greatest ``order_col`` (the
     newest batch), existing or incoming.  The table is partitioned by a hash
-    bucket of the key, so only buckets the batch touches are rewritten, and
-    loading the same rows again leaves the table unchanged.  The merged buckets
-    are staged before they replace the old ones.
+    bucket of the key, so only buckets the batch touches are read and
+    rewritten, and loading the same rows again leaves the table unchanged.
+    The merged buckets are staged before they replace the old ones, and the
+    final write lets AQE split large buckets across writer tasks.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     incoming = batch.withColumn("key_bucket", bucket)
@@ -161,11 +162,9 @@ def bulk_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "uu
               .select(key, *[F.col(f"_w.{c}").alias(c) for c in columns if c != key])
               .select(*columns))
     staging = work_dir(spark, "keyed-stage")
-    newest.repartition(buckets, "key_bucket").write.mode("overwrite") \
-        .partitionBy("key_bucket").parquet(staging)
+    newest.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(newest.schema).parquet(staging).select(*columns)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("key_bucket").parquet(path))
+    _overwrite(staged, path, ["key_bucket"])
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

@@ -179,3 +179,17 @@ def test_access_logs_flag_bad_lines(spark, sf001):
     assert bad.where("client is not null or ts is not null").count() == 0
     good = df.where("not bad")
     assert good.where("ts is null or status is null").count() == 0
+
+
+def test_occurrence_numbers_across_buckets(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from logcube.operators.normalize import occurrence_numbers
+    # Made-up file with many copies of one line, numbered with tiny buckets.
+    rows = [("f", i, "same" if i % 3 else "other") for i in range(1, 40)]
+    df = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    small = occurrence_numbers(df, rows_per_bucket=4).orderBy("line_no").collect()
+    plain = df.withColumn("occurrence", F.row_number().over(
+        Window.partitionBy("file_path", "line").orderBy("line_no"))).orderBy("line_no").collect()
+    assert [r.occurrence for r in small] == [r.occurrence for r in plain]
