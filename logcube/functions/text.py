@@ -25,22 +25,12 @@ def norm_user(col: Column | str = "cs_username") -> Column:
     return F.when(k != "", k)
 
 
-def norm_host(col: Column | str = "cs_host") -> Column:
-    """A request's host: lower-cased and trimmed; blank becomes null."""
-    k = norm_key(col)
-    return F.when(k != "", k)
-
-
 def to_long(col: Column | str) -> Column:
     """Whole number in text as a long; null when absent or not an integer."""
     c = _c(col)
     return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(c).try_cast("bigint"))
 
 
-def zero_if_null(col: Column | str) -> Column:
-    return F.coalesce(_c(col), F.lit(0).cast("bigint"))
-
-
 def base_name(col: Column | str) -> Column:
     """The part of a path after its last '/'."""
     return F.regexp_extract(_c(col), r"([^/]*)$", 1)
