@@ -50,6 +50,31 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+# <root>/<site>/rawdata/YYYY/MM/DD/<file>
+_RAW_PATH = r"/([^/]+)/rawdata/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$"
+
+
+def raw_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of raw files as they land below ``root`` (plain or gzip), numbered per file.
+
+    Each new file is read whole, so its lines get their positions; the site
+    and arrival day come from the ``<site>/rawdata/YYYY/MM/DD`` folders of
+    its path.  Columns: file_path, site, arrival_date, line_no, line.
+    """
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(root).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    body = F.regexp_replace("value", r"\n$", "")
+    day = F.concat_ws("-", *[F.regexp_extract("file_path", _RAW_PATH, i) for i in (2, 3, 4)])
+    return (files.select("file_path", F.posexplode(F.split(body, "\r?\n")).alias("pos", "line"))
+            .select("file_path",
+                    F.regexp_extract("file_path", _RAW_PATH, 1).alias("site"),
+                    F.try_to_date(day, "yyyy-MM-dd").alias("arrival_date"),
+                    (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+
+
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -110,3 +110,33 @@ def test_stream_ingest_counts_each_file_once(spark, sf001, scratch):
     assert got.count() == lines.join(config.where("active").select("site"), "site", "left_semi") \
         .select("file_path").distinct().count()
     assert spark.read.parquet(quarantine).count() == v[1]
+
+
+def test_raw_files_stream_once_each_across_restarts(spark, scratch):
+    import gzip
+    import os
+
+    def put(rel: str, text: str, gz: bool = False) -> None:
+        path = f"{scratch}/land/{rel}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with (gzip.open(path, "wt") if gz else open(path, "w")) as fh:
+            fh.write(text)
+
+    # Made-up landed files in the base layout: a comment, good lines and one short line.
+    good = ('2024-03-05 10:00:00 5 10.0.0.1 u1 g - OBSERVED cat - 200 TCP_HIT GET text/html http '
+            'h.example 80 /p - - "agent x" 1.2.3.4 10 20 -')
+    put("tor1/rawdata/2024/03/05/a.log", f"#Fields: x\n{good}\n{good}\nshort line\n")
+    config = spark.createDataFrame(
+        [("tor1", "proxy", "BASIC_B", False, False, True, -300)],
+        "site string, source string, layout string, new_schema boolean, magic_space boolean, "
+        "active boolean, utc_offset_minutes int")
+    out, q, ckpt = f"{scratch}/counts", f"{scratch}/quarantine", f"{scratch}/ckpt"
+    jobs.stream_ingest_raw(spark, jobs.raw_file_stream(spark, f"{scratch}/land"), config, out, q, ckpt)
+    put("tor1/rawdata/2024/03/06/b.log.gz", f"{good}\n", gz=True)
+    jobs.stream_ingest_raw(spark, jobs.raw_file_stream(spark, f"{scratch}/land"), config, out, q, ckpt)
+    jobs.stream_ingest_raw(spark, jobs.raw_file_stream(spark, f"{scratch}/land"), config, out, q, ckpt)
+    got = sorted((os.path.basename(r.file_path), str(r.arrival_date), r.data_lines, r.malformed,
+                  r.comment_lines) for r in jobs.read_ingest_counts(spark, out).collect())
+    assert got == [("a.log", "2024-03-05", 3, 1, 1), ("b.log.gz", "2024-03-06", 1, 0, 0)]
+    bad = spark.read.parquet(q).collect()
+    assert [(r.line_no, r.line) for r in bad] == [(4, "short line")]
