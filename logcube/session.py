@@ -56,9 +56,28 @@ def _parent_of_spark_checkpoint(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[0]
 
 
+_MADE_HERE: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/logcube-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/logcube-work/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created with :func:`work_dir`.
+
+    Any other path is refused, so nothing the caller or the data named can
+    be removed.
+    """
+    if path not in _MADE_HERE:
+        raise ValueError(f"not a work folder made by this run: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE_HERE.discard(path)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -35,7 +35,7 @@ from logcube import schemas
 from logcube.functions import timefmt
 from logcube.operators.late import event_window, lookback_rows
 from logcube.operators.rollup import reaggregate, rollup_daily
-from logcube.session import path_exists, work_dir
+from logcube.session import path_exists, remove_work_dir, work_dir
 
 TARGET_ROWS_PER_FILE = 5_000_000
 _BOOKKEEPING = ["batches", "empty"]
@@ -51,13 +51,14 @@ def _with_bookkeeping(rows: DataFrame, batches: Column | None = None) -> DataFra
 
 
 def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: int,
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "overwrite") -> None:
     """Write rows partitioned by day, each day hash-sharded to about ``target_rows`` per file.
 
     Rows are first staged once below the checkpoint root: that cuts the
     lineage, lets the per-day counts that size the shards come from a cheap
     scan of the staged partitions, and means the final write never re-runs
-    the upstream aggregation.  Returns the staged rows.
+    the upstream aggregation.  The staging folder is removed once the
+    final write has committed.
     """
     spark = rows.sparkSession
     staging = work_dir(spark, "rollup-stage")
@@ -74,7 +75,7 @@ def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: in
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", target_rows)
      .partitionBy("day").parquet(path))
-    return staged
+    remove_work_dir(spark, staging)
 
 
 def init_store(rollup_rows: DataFrame, path: str,
@@ -145,7 +146,8 @@ def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id
 
     Days that already list ``batch_id`` are skipped, so a replay adds nothing.
     With ``only_stored_days`` a day without stored rows is left out (its rows
-    wait for a rebuild); otherwise it is created.  Returns the days merged.
+    wait for a rebuild); otherwise it is created.  Returns the days merged
+    (a small saved list, valid after the store has changed).
     """
     new_agg = rollup_daily(detail_rows, dims).persist(StorageLevel.MEMORY_AND_DISK)
     touched = new_agg.select("day").distinct()
@@ -157,19 +159,24 @@ def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id
                         .alias("_seen"),
                         F.first("batches").alias("_batches")))
     how = "inner" if only_stored_days else "left"
-    todo = (touched.join(stored_days, "day", how)
-            .where(F.coalesce(F.col("_seen"), F.lit(0)) == 0)
-            .select("day", F.coalesce("_batches", F.array().cast("array<string>")).alias("_batches")))
+    pending = (touched.join(stored_days, "day", how)
+               .where(F.coalesce(F.col("_seen"), F.lit(0)) == 0)
+               .select("day", F.coalesce("_batches", F.array().cast("array<string>"))
+                       .alias("_batches")))
+    # Snapshot the days to merge (one row per day) before the store changes.
+    days_path = work_dir(spark, "merge-days")
+    pending.write.parquet(days_path)
+    todo = spark.read.schema(pending.schema).parquet(days_path)
     old = stored.join(todo.select("day"), "day", "left_semi").drop(*_BOOKKEEPING)
     add = new_agg.join(todo.select("day"), "day", "left_semi")
     merged = reaggregate(old.unionByName(add), dims)
     out = (merged.join(todo, "day")
            .withColumn("batches", F.array_union("_batches", F.array(F.lit(batch_id))))
            .withColumn("empty", F.lit(False)).drop("_batches"))
-    staged = _write_days(out.select("day", *dims, "count", "sc_bytes", "cs_bytes", *_BOOKKEEPING),
-                         path, dims, target_rows)
+    _write_days(out.select("day", *dims, "count", "sc_bytes", "cs_bytes", *_BOOKKEEPING),
+                path, dims, target_rows)
     new_agg.unpersist()
-    return staged.select("day").distinct()
+    return todo.select("day")
 
 
 def rebuild_days(spark: SparkSession, path: str, detail_rows: DataFrame,

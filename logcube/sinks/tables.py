@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logcube import schemas
-from logcube.session import path_exists, work_dir
+from logcube.session import path_exists, remove_work_dir, work_dir
 
 # Text rendering of values in the enriched interchange files.
 NULL_TOKEN = r"\N"
@@ -165,6 +165,7 @@ def bulk_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "uu
     newest.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(newest.schema).parquet(staging).select(*columns)
     _overwrite(staged, path, ["key_bucket"])
+    remove_work_dir(spark, staging)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
