@@ -10,7 +10,7 @@ import pytest
 
 from logcube.functions.fields import field_values, split_fields
 from logcube.plans import raw_logs
-from tests.reference_parse import parse_time, resolved_layout, split_line
+from tests.plain_parse import parse_time, resolved_layout, split_line
 
 
 def _rows(tables: str, name: str) -> list[dict]:
