@@ -12,7 +12,7 @@ from logcube.functions import paths, timefmt
 from logcube.operators import late
 from logcube.operators.reports import ip_lookup
 from logcube.operators.rollup import covering_interval as covering
-from logcube.session import work_dir
+from logcube.session import read_parquet, work_dir
 from logcube.sinks import tables as sinks
 from logcube.sources.tables import ENRICHED, SITE_CONFIG, read_table
 
@@ -63,7 +63,7 @@ def quarantine_bad_dates(spark: SparkSession, tables_dir: str,
     target = quarantine or work_dir(spark, "bad-dates")
     bad, _good = split_bad_dates(_enriched(spark, tables_dir))
     sinks.write_partitioned(bad, target, ["arrival_date"])
-    return spark.read.parquet(target).select("uuid", "site", "arrival_date", "date")
+    return read_parquet(spark, target, bad.schema).select("uuid", "site", "arrival_date", "date")
 
 
 def split_bad_dates(df: DataFrame, date_col: str = "date") -> tuple[DataFrame, DataFrame]:
@@ -129,9 +129,10 @@ def route_late(spark: SparkSession, tables_dir: str, lookback: int = 5,
 def ip_lookup_daily(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The per-site, per-day client address side table, written and read back."""
     target = out or work_dir(spark, "ip-lookup")
-    sinks.write_partitioned(ip_lookup(_enriched(spark, tables_dir)), target, ["site", "day"])
-    return spark.read.parquet(target).select("site", "day", "c_ip", "user", "first_seen",
-                                             "last_seen", "hits")
+    side = ip_lookup(_enriched(spark, tables_dir))
+    sinks.write_partitioned(side, target, ["site", "day"])
+    return read_parquet(spark, target, side.schema).select(
+        "site", "day", "c_ip", "user", "first_seen", "last_seen", "hits")
 
 
 def keyed_bulk_load(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -152,8 +153,9 @@ def keyed_bulk_load(spark: SparkSession, tables_dir: str, table: str | None = No
 def publish_records(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
     """Each enriched row as a keyed JSON message, written to a file sink and read back."""
     target = sink or work_dir(spark, "messages")
-    sinks.publish_records(_enriched(spark, tables_dir), target, key="uuid")
-    return spark.read.parquet(target).select("key", "value")
+    rows = _enriched(spark, tables_dir)
+    sinks.publish_records(rows, target, key="uuid")
+    return read_parquet(spark, target, sinks.to_messages(rows).schema).select("key", "value")
 
 
 # --- DuckDB statements of the same jobs, used by the tests as oracles --------------------------

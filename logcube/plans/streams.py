@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcube import schemas
-from logcube.session import table_path, work_dir
+from logcube.session import read_parquet, table_path, work_dir
 from logcube.sinks import rollup_store
 from logcube.sources.tables import ENRICHED, PROXY_LINES, SITE_CONFIG, read_table
 from logcube.streaming import jobs
@@ -43,7 +43,8 @@ def stream_route_late(spark: SparkSession, tables_dir: str, run: str | None = No
     root = run or work_dir(spark, "stream-late")
     rows = jobs.table_stream(spark, table_path(tables_dir, ENRICHED))
     jobs.stream_route_late(rows, f"{root}/delta", f"{root}/checkpoint", lookback)
-    return spark.read.parquet(f"{root}/delta").select("uuid", "arrival_date", "event_date")
+    schema = jobs.late_rows_schema(rows)
+    return read_parquet(spark, f"{root}/delta", schema).select("uuid", "arrival_date", "event_date")
 
 
 def stream_ip_lookup(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logcube import schemas
-from logcube.session import path_exists, remove_work_dir, work_dir
+from logcube.session import path_exists, read_parquet, remove_work_dir, work_dir
 
 # Text rendering of values in the enriched interchange files.
 NULL_TOKEN = r"\N"
@@ -40,12 +40,19 @@ def land_raw(lines: DataFrame, path: str, site: str, arrival_date: str | dt.date
     """Load one site-day of raw lines into the landing zone, replacing only that site-day."""
     day = dt.date.fromisoformat(arrival_date) if isinstance(arrival_date, str) else arrival_date
     batch = (lines.where((F.col("site") == site) & (F.col("arrival_date") == F.lit(day)))
-             .select("file_path", "line_no", "line", "site", "arrival_date"))
+             .select(*[F.col(f.name).cast(f.dataType) for f in LANDING_SCHEMA.fields]))
     _overwrite(batch, path, ["site", "arrival_date"])
 
 
+LANDING_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()), T.StructField("site", T.StringType()),
+    T.StructField("arrival_date", T.DateType())])
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The landing zone's lines (empty when nothing has landed yet)."""
+    return read_parquet(spark, path, LANDING_SCHEMA)
 
 
 # --- enriched text ---------------------------------------------------------------------------
@@ -169,6 +176,7 @@ def bulk_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "uu
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed table without its bucket column."""
     return spark.read.parquet(path).drop("key_bucket")
 
 

@@ -23,13 +23,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logcube import schemas
 from logcube.functions import timefmt
 from logcube.operators import late as late_ops
 from logcube.operators.reports import ip_lookup
-from logcube.session import is_file
+from logcube.session import is_file, read_parquet
 from logcube.sinks import rollup_store
 from logcube.sources.raw import classify_lines, resolve_site_layouts
 
@@ -126,9 +127,22 @@ def stream_ingest_raw(spark: SparkSession, lines: DataFrame, site_config: DataFr
     return _run(lines.writeStream.foreachBatch(body), checkpoint, available_now)
 
 
+INGEST_COUNTS_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("site", T.StringType()),
+    T.StructField("arrival_date", T.DateType()), T.StructField("data_lines", T.LongType()),
+    T.StructField("malformed", T.LongType()), T.StructField("comment_lines", T.LongType()),
+    T.StructField("batch_id", T.LongType())])
+
+IP_PARTIALS_SCHEMA = T.StructType([
+    T.StructField("site", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("c_ip", T.StringType()), T.StructField("user", T.StringType()),
+    T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType()),
+    T.StructField("hits", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
 def read_ingest_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Final per-file counts: the sum over all micro-batches."""
-    parts = spark.read.parquet(out_path)
+    parts = read_parquet(spark, out_path, INGEST_COUNTS_SCHEMA)
     return (parts.groupBy("file_path", "site", "arrival_date")
             .agg(*[F.sum(c).cast("bigint").alias(c)
                    for c in ("data_lines", "malformed", "comment_lines")]))
@@ -137,13 +151,22 @@ def read_ingest_counts(spark: SparkSession, out_path: str) -> DataFrame:
 # --- late routing ----------------------------------------------------------------------------
 
 
+def _late_rows(enriched: DataFrame, lookback: int) -> DataFrame:
+    day = timefmt.utc_day("datetime")
+    return (enriched.where(late_ops.is_late(day, F.col("arrival_date"), lookback))
+            .withColumn("event_date", day))
+
+
+def late_rows_schema(enriched: DataFrame, lookback: int = late_ops.DEFAULT_LOOKBACK):
+    """Schema of the delta table :func:`stream_route_late` writes."""
+    return _late_rows(enriched, lookback).schema
+
+
 def stream_route_late(enriched: DataFrame, delta_path: str, checkpoint: str,
                       lookback: int = late_ops.DEFAULT_LOOKBACK,
                       available_now: bool = True) -> StreamingQuery:
     """Divert rows too late for the lookback into a delta table partitioned by arrival day."""
-    day = timefmt.utc_day("datetime")
-    late = (enriched.where(late_ops.is_late(day, F.col("arrival_date"), lookback))
-            .withColumn("event_date", day))
+    late = _late_rows(enriched, lookback)
     writer = (late.writeStream.format("parquet").partitionBy("arrival_date")
               .option("path", delta_path).outputMode("append"))
     return _run(writer, checkpoint, available_now)
@@ -190,7 +213,7 @@ def stream_ip_lookup(spark: SparkSession, enriched: DataFrame, out_path: str, ch
 
 def read_ip_lookup(spark: SparkSession, out_path: str) -> DataFrame:
     """Final side table: per-batch partials merged (min, max, sum)."""
-    parts = spark.read.parquet(out_path)
+    parts = read_parquet(spark, out_path, IP_PARTIALS_SCHEMA)
     return (parts.groupBy("site", "day", "c_ip", "user")
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
                  F.sum("hits").cast("bigint").alias("hits")))
