@@ -51,19 +51,23 @@ def _with_bookkeeping(rows: DataFrame, batches: Column | None = None) -> DataFra
 
 
 def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: int,
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", stage: bool = True) -> None:
     """Write rows partitioned by day, each day hash-sharded to about ``target_rows`` per file.
 
     Rows are first staged once below the checkpoint root: that cuts the
     lineage, lets the per-day counts that size the shards come from a cheap
     scan of the staged partitions, and means the final write never re-runs
     the upstream aggregation.  The staging folder is removed once the
-    final write has committed.
+    final write has committed.  Rows that are a plain scan of stored data
+    (``stage=False``) are read twice instead of being copied.
     """
     spark = rows.sparkSession
-    staging = work_dir(spark, "rollup-stage")
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
+    staging = work_dir(spark, "rollup-stage") if stage else None
+    if staging:
+        rows.write.mode("overwrite").parquet(staging)
+        staged = spark.read.schema(rows.schema).parquet(staging)
+    else:
+        staged = rows
     per_day = staged.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
     shards = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows))).cast("int")
     key = F.xxhash64(*[F.coalesce(F.col(d).cast("string"), F.lit("\u0000")) for d in dims])
@@ -75,15 +79,20 @@ def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: in
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", target_rows)
      .partitionBy("day").parquet(path))
-    remove_work_dir(spark, staging)
+    if staging:
+        remove_work_dir(spark, staging)
 
 
 def init_store(rollup_rows: DataFrame, path: str,
                dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
                target_rows: int = TARGET_ROWS_PER_FILE) -> None:
-    """Create a store from existing rollup rows (rows are kept as they are)."""
+    """Create a store from a stored rollup table (rows are kept as they are).
+
+    ``rollup_rows`` should be a scan of stored data: it is read twice (per-day
+    counts, then rows) rather than staged.
+    """
     rows = rollup_rows.select("day", *dims, "count", "sc_bytes", "cs_bytes")
-    _write_days(_with_bookkeeping(rows), path, dims, target_rows, mode="overwrite")
+    _write_days(_with_bookkeeping(rows), path, dims, target_rows, mode="overwrite", stage=False)
 
 
 def store_schema(dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> T.StructType:
