@@ -80,7 +80,7 @@ def virus_detections(df: DataFrame) -> DataFrame:
     cols = ["uuid", "datetime", "site", "cs_username", "c_ip", "cs_host", "cs_uri_path",
             "x_virus_id"]
     hits = df.where(F.col("x_virus_id").isNotNull() & (norm_key("x_virus_id") != ""))
-    return hits.select(*cols).dropDuplicates(["uuid"])
+    return newest_per_key(hits.select(*cols), "uuid", [F.asc("datetime")])
 
 
 def hourly_traffic_series(df: DataFrame) -> DataFrame:
@@ -179,9 +179,22 @@ def heavy_hitter_hosts(df: DataFrame, share: float = 0.01) -> DataFrame:
             .select("day", "host", "requests"))
 
 
+def newest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+    """The first row per key in ``order`` (ties broken arbitrarily).
+
+    A ``row_number() <= 1`` filter, which Spark runs as a per-partition
+    limit before the shuffle and a final one after it, so even a key with
+    a huge number of copies reaches the shuffle as one row per input
+    partition; faster than aggregating wide rows into a struct.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rn", rn).where(F.col("_rn") <= 1).drop("_rn")
+
+
 def dedupe_enriched(df: DataFrame, key: str = "uuid") -> DataFrame:
     """One row per request id; redelivered copies are identical, so any survives."""
-    return df.dropDuplicates([key])
+    return newest_per_key(df, key, [F.desc("arrival_date")])
 
 
 def lookup_miss_report(df: DataFrame, users: DataFrame) -> DataFrame:

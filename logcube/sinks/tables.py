@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logcube import schemas
+from logcube.operators.reports import newest_per_key
 from logcube.session import path_exists, read_parquet, remove_work_dir, work_dir
 
 # Text rendering of values in the enriched interchange files.
@@ -144,7 +145,7 @@ def read_enriched_text(spark: SparkSession, path: str,
 
 
 def bulk_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "uuid",
-                order_col: str = "arrival_date", buckets: int = 256) -> None:
+                order_col: str = "arrival_date", buckets: int = 64) -> None:
     """Upsert rows into a keyed Parquet table, creating it if absent.
 
     One row survives per key: the one with the greatest ``order_col`` (the
@@ -164,10 +165,7 @@ def bulk_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "uu
         rows = existing.unionByName(incoming)
     else:
         rows = incoming
-    winner = F.max_by(F.struct(*[F.col(c) for c in columns if c != key]), F.col(order_col))
-    newest = (rows.groupBy(key).agg(winner.alias("_w"))
-              .select(key, *[F.col(f"_w.{c}").alias(c) for c in columns if c != key])
-              .select(*columns))
+    newest = newest_per_key(rows, key, [F.desc(order_col)]).select(*columns)
     staging = work_dir(spark, "keyed-stage")
     newest.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(newest.schema).parquet(staging).select(*columns)
