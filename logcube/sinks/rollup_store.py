@@ -56,8 +56,8 @@ def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: in
 
     Rows are first staged once below the checkpoint root: that cuts the
     lineage, lets the per-day counts that size the shards come from a cheap
-    scan of the staged partitions, and means the final write never re-runs
-    the upstream aggregation.  The staging folder is removed once the
+    scan of the staged ``day`` column, and means the final write never
+    re-runs the upstream aggregation.  The staging folder is removed once the
     final write has committed.  Rows that are a plain scan of stored data
     (``stage=False``) are read twice instead of being copied.
     """
