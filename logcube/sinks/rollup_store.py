@@ -5,16 +5,14 @@ partition overwrite, so writing an interval never touches other days.  Inside
 a day, rows are hash-sharded on their dimensions into files of about
 ``target_rows`` rows.
 
-Two bookkeeping columns travel with every row:
-
-``batches``
-    The late batches already merged into that day.  A merge skips days that
-    already list its batch id, so replaying a batch adds nothing; a full
-    rebuild of a day starts the list afresh.
-``empty``
-    True only on a single marker row written for a day that a rewrite left
-    without rows; dynamic overwrite cannot remove a partition, so the marker
-    replaces its old content and readers drop it.
+Every written day also holds one *marker* row (``empty`` true, dimensions
+null, metrics zero) that readers drop.  It carries ``batches``, the batches
+already merged into the day: a merge skips days that list its batch id, so
+replaying a batch adds nothing, and a full rebuild of a day starts the list
+afresh.  Because the marker is written in the same partition overwrite as
+the day's rows, rows and ledger always change together.  A day a rewrite
+leaves without rows keeps only its marker: dynamic overwrite cannot remove a
+partition, so the marker replaces its old content.
 
 Rows are staged to a fresh folder before they overwrite their partitions,
 so a write never reads the files it replaces and a lost executor only
@@ -27,7 +25,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,9 +43,10 @@ def _as_date(v: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(v) if isinstance(v, str) else v
 
 
-def _with_bookkeeping(rows: DataFrame, batches: Column | None = None) -> DataFrame:
-    batches = batches if batches is not None else F.array().cast("array<string>")
-    return rows.withColumn("batches", batches).withColumn("empty", F.lit(False))
+def _with_bookkeeping(rows: DataFrame) -> DataFrame:
+    """Data rows: no ledger of their own, not markers."""
+    return (rows.withColumn("batches", F.lit(None).cast("array<string>"))
+            .withColumn("empty", F.lit(False)))
 
 
 def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: int,
@@ -92,7 +91,9 @@ def init_store(rollup_rows: DataFrame, path: str,
     counts, then rows) rather than staged.
     """
     rows = rollup_rows.select("day", *dims, "count", "sc_bytes", "cs_bytes")
-    _write_days(_with_bookkeeping(rows), path, dims, target_rows, mode="overwrite", stage=False)
+    days = rows.select("day").distinct().withColumn("batches", F.array().cast("array<string>"))
+    out = _with_bookkeeping(rows).unionByName(_markers(days, dims))
+    _write_days(out, path, dims, target_rows, mode="overwrite", stage=False)
 
 
 def store_schema(dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> T.StructType:
@@ -118,13 +119,23 @@ def read_store(spark: SparkSession, path: str, with_bookkeeping: bool = False,
     return live.drop(*_BOOKKEEPING)
 
 
-def _empty_markers(spark: SparkSession, days: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """One marker row per day, all dimensions null and metrics zero."""
+def _markers(days: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """One marker row per day of ``days`` (columns day, batches)."""
     zero = F.lit(0).cast("bigint")
     return days.select(
         "day", *[F.lit(None).cast("string").alias(d) for d in dims],
         zero.alias("count"), zero.alias("sc_bytes"), zero.alias("cs_bytes"),
-        F.array().cast("array<string>").alias("batches"), F.lit(True).alias("empty"))
+        F.col("batches").cast("array<string>").alias("batches"), F.lit(True).alias("empty"))
+
+
+def read_ledger(spark: SparkSession, path: str,
+                dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> DataFrame:
+    """Per stored day, the batches merged into it (the marker rows)."""
+    if path_exists(spark, path):
+        df = spark.read.schema(store_schema(dims)).parquet(path)
+    else:
+        df = spark.createDataFrame([], store_schema(dims))
+    return df.where(F.col("empty")).select("day", "batches")
 
 
 def write_interval(spark: SparkSession, new_rollup: DataFrame, path: str,
@@ -140,10 +151,9 @@ def write_interval(spark: SparkSession, new_rollup: DataFrame, path: str,
     rows = (new_rollup.where((F.col("day") >= F.lit(lo)) & (F.col("day") < F.lit(hi)))
             .select("day", *dims, "count", "sc_bytes", "cs_bytes"))
     days = spark.range((hi - lo).days).select(
-        F.date_add(F.lit(lo), F.col("id").cast("int")).alias("day"))
-    present = rows.select("day").distinct()
-    missing = days.join(present, "day", "left_anti")
-    out = _with_bookkeeping(rows).unionByName(_empty_markers(spark, missing, dims))
+        F.date_add(F.lit(lo), F.col("id").cast("int")).alias("day"),
+        F.array().cast("array<string>").alias("batches"))
+    out = _with_bookkeeping(rows).unionByName(_markers(days, dims))
     _write_days(out, path, dims, target_rows)
 
 
@@ -162,28 +172,25 @@ def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id
     touched = new_agg.select("day").distinct()
     # Only the touched days of the store are read: the semi join on the
     # partition column lets Spark prune every other day's files.
-    stored = read_store(spark, path, with_bookkeeping=True).join(touched, "day", "left_semi")
-    stored_days = (stored.groupBy("day")
-                   .agg(F.max(F.array_contains("batches", F.lit(batch_id)).cast("int"))
-                        .alias("_seen"),
-                        F.first("batches").alias("_batches")))
-    how = "inner" if only_stored_days else "left"
-    pending = (touched.join(stored_days, "day", how)
-               .where(F.coalesce(F.col("_seen"), F.lit(0)) == 0)
-               .select("day", F.coalesce("_batches", F.array().cast("array<string>"))
-                       .alias("_batches")))
+    stored = read_store(spark, path).join(touched, "day", "left_semi")
+    has_rows = stored.select("day").distinct().withColumn("_has_rows", F.lit(True))
+    ledger = read_ledger(spark, path, dims).join(touched, "day", "left_semi")
+    candidates = touched.join(has_rows, "day", "left").join(ledger, "day", "left")
+    if only_stored_days:
+        candidates = candidates.where(F.col("_has_rows"))
+    seen = F.coalesce(F.array_contains("batches", F.lit(batch_id)), F.lit(False))
+    pending = candidates.where(~seen).select(
+        "day", F.coalesce("batches", F.array().cast("array<string>")).alias("_batches"))
     # Snapshot the days to merge (one row per day) before the store changes.
     days_path = work_dir(spark, "merge-days")
     pending.write.parquet(days_path)
     todo = spark.read.schema(pending.schema).parquet(days_path)
-    old = stored.join(todo.select("day"), "day", "left_semi").drop(*_BOOKKEEPING)
+    old = stored.join(todo.select("day"), "day", "left_semi")
     add = new_agg.join(todo.select("day"), "day", "left_semi")
-    merged = reaggregate(old.unionByName(add), dims)
-    out = (merged.join(todo, "day")
-           .withColumn("batches", F.array_union("_batches", F.array(F.lit(batch_id))))
-           .withColumn("empty", F.lit(False)).drop("_batches"))
-    _write_days(out.select("day", *dims, "count", "sc_bytes", "cs_bytes", *_BOOKKEEPING),
-                path, dims, target_rows)
+    merged = _with_bookkeeping(reaggregate(old.unionByName(add), dims))
+    ledger_rows = _markers(todo.select(
+        "day", F.array_union("_batches", F.array(F.lit(batch_id))).alias("batches")), dims)
+    _write_days(merged.unionByName(ledger_rows), path, dims, target_rows)
     new_agg.unpersist()
     return todo.select("day")
 

@@ -19,6 +19,7 @@ in which files arrive.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,7 +189,9 @@ def stream_rollup(spark: SparkSession, enriched: DataFrame, store_path: str, che
     day = timefmt.utc_day("datetime")
     keep = F.col("datetime").isNotNull() & ~late_ops.is_late(day, F.col("arrival_date"), lookback)
     rows = enriched.where(keep).select(*schemas.ROLLUP_DIMENSIONS, "datetime", "sc_bytes", "cs_bytes")
-    run_id = checkpoint.rstrip("/").rsplit("/", 1)[-1]
+    # Batch ids are named by the checkpoint, so restarts reuse them and two
+    # streams feeding one store never share one.
+    run_id = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
     def body(batch: DataFrame, batch_id: int) -> None:
         rollup_store.merge_batch(spark, store_path, batch, f"stream-{run_id}-{batch_id}",

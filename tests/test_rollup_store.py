@@ -89,3 +89,19 @@ def test_shards_follow_target_rows(spark, sf001, scratch):
     per_file = (spark.read.parquet(path).groupBy(F.input_file_name()).count()
                 .agg(F.max("count")).first()[0])
     assert per_file <= 3
+
+
+def test_one_ledger_marker_per_day(spark, sf001, scratch):
+    path = f"{scratch}/store"
+    rollup_store.init_store(read_table(spark, sf001, DAILY_ROLLUP), path)
+    late_rows = late.late_rows(read_table(spark, sf001, ENRICHED), "2024-03-20")
+    rollup_store.merge_batch(spark, path, late_rows, "b1")
+    rollup_store.merge_batch(spark, path, late_rows, "b2")
+    raw = spark.read.schema(rollup_store.store_schema()).parquet(path)
+    markers = raw.where("empty").groupBy("day").count()
+    assert markers.where("count != 1").count() == 0
+    assert markers.count() == raw.select("day").distinct().count()
+    assert raw.where("not empty and batches is not null").count() == 0
+    merged = {r.day for r in rollup_store.read_ledger(spark, path).collect()
+              if r.batches == ["b1", "b2"]}
+    assert merged and all(isinstance(d, dt.date) for d in merged)
