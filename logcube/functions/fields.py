@@ -25,16 +25,28 @@ def split_fields(line: Column | str) -> Column:
     return F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 0)
 
 
+def clean_field(token: Column) -> Column:
+    """A field's value: quotes removed, and ``-`` or empty turned into null."""
+    unquoted = F.when(
+        (F.length(token) >= 2) & token.startswith('"') & token.endswith('"'),
+        token.substr(F.lit(2), F.length(token) - 2),
+    ).otherwise(token)
+    return F.when((unquoted == "-") | (unquoted == ""), F.lit(None)).otherwise(unquoted)
+
+
 def field_values(tokens: Column) -> Column:
-    """Field values: quotes removed, and ``-`` or empty turned into null."""
-    def clean(t: Column) -> Column:
-        unquoted = F.when(
-            (F.length(t) >= 2) & t.startswith('"') & t.endswith('"'),
-            t.substr(F.lit(2), F.length(t) - 2),
-        ).otherwise(t)
-        return F.when((unquoted == "-") | (unquoted == ""), F.lit(None)).otherwise(unquoted)
-
-    return F.transform(tokens, clean)
+    """Every field's value (see :func:`clean_field`) as an array."""
+    return F.transform(tokens, clean_field)
+
+
+def field_at(tokens: Column, pos: Column | int) -> Column:
+    """The cleaned value of the field at a 0-based position; null when out of range.
+
+    Jobs take only the fields they need this way, so the cleanup stays an
+    ordinary generated expression instead of a lambda over every field.
+    """
+    p = F.lit(pos) if isinstance(pos, int) else pos
+    return clean_field(F.get(tokens, p))
 
 
 def is_comment(line: Column | str) -> Column:

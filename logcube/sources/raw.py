@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcube import schemas
-from logcube.functions.fields import field_values, is_comment, is_data_line, is_empty, split_fields
+from logcube.functions.fields import field_at, is_comment, is_data_line, is_empty, split_fields
 
 
 def layout_fields(layout: str, pad: bool = False) -> list[str]:
@@ -71,8 +71,8 @@ def _position(name: str, layout_col: Column, padded_col: Column) -> Column:
 def classify_lines(lines: DataFrame, site_layouts: DataFrame) -> DataFrame:
     """Join lines to their site's layout and classify them.
 
-    Adds: site_source, layout, padded, n_fields, utc_offset_minutes, kind ('comment', 'empty' or 'data'),
-    values (the cleaned field array, data lines only) and malformed.
+    Adds: site_source, layout, padded, n_fields, utc_offset_minutes, kind ('comment', 'empty' or
+    'data'), tokens (the raw fields, data lines only) and malformed.
     Lines of sites missing from ``site_layouts`` are dropped (inner join).
     """
     layouts = site_layouts.select("site", F.col("source").alias("site_source"), "layout",
@@ -84,9 +84,9 @@ def classify_lines(lines: DataFrame, site_layouts: DataFrame) -> DataFrame:
     tokens = F.when(is_data_line("line"), split_fields("line"))
     return (joined
             .withColumn("kind", kind)
-            .withColumn("values", field_values(tokens))
+            .withColumn("tokens", tokens)
             .withColumn("malformed", F.when(F.col("kind") == "data",
-                                            F.size("values") != F.col("n_fields"))))
+                                            F.size("tokens") != F.col("n_fields"))))
 
 
 def extract_fields(classified: DataFrame, names: Iterable[str]) -> list[Column]:
@@ -97,7 +97,7 @@ def extract_fields(classified: DataFrame, names: Iterable[str]) -> list[Column]:
     cols = []
     for name in names:
         pos = _position(name, F.col("layout"), F.col("padded"))
-        cols.append(F.when(~F.col("malformed"), F.get(F.col("values"), pos)).alias(name))
+        cols.append(F.when(~F.col("malformed"), field_at(F.col("tokens"), pos)).alias(name))
     return cols
 
 
@@ -110,12 +110,11 @@ def scan_logs(lines: DataFrame, layout: str, pad: bool = False) -> DataFrame:
     """
     fields = layout_fields(layout, pad)
     data = lines.where(is_data_line("line"))
-    values = data.withColumn("values", field_values(split_fields("line")))
-    malformed = F.size("values") != F.lit(len(fields))
-    values = values.withColumn("malformed", malformed)
-    named = [F.when(~F.col("malformed"), F.get(F.col("values"), F.lit(i))).alias(n)
+    tokens = data.withColumn("tokens", split_fields("line"))
+    tokens = tokens.withColumn("malformed", F.size("tokens") != F.lit(len(fields)))
+    named = [F.when(~F.col("malformed"), field_at(F.col("tokens"), i)).alias(n)
              for i, n in enumerate(fields) if n != schemas.PAD_FIELD]
-    return values.select("file_path", "line_no", *named, "malformed")
+    return tokens.select("file_path", "line_no", *named, "malformed")
 
 
 def scan_versioned_logs(lines: DataFrame, site_config: DataFrame,
