@@ -140,3 +140,16 @@ def test_raw_files_stream_once_each_across_restarts(spark, scratch):
     assert got == [("a.log", "2024-03-05", 3, 1, 1), ("b.log.gz", "2024-03-06", 1, 0, 0)]
     bad = spark.read.parquet(q).collect()
     assert [(r.line_no, r.line) for r in bad] == [(4, "short line")]
+
+
+def test_two_streams_into_one_store_do_not_share_batch_ids(spark, sf001, scratch):
+    enriched = read_table(spark, sf001, ENRICHED)
+    _split_into_files(enriched, scratch, "arrival_date", [dt.date(2024, 3, 1)])
+    store = f"{scratch}/store"
+    jobs.stream_rollup(spark, _stream(spark, scratch), store, f"{scratch}/ckpt-a")
+    jobs.stream_rollup(spark, _stream(spark, scratch), store, f"{scratch}/ckpt-b")
+    day = rollup.timefmt.utc_day("datetime")
+    kept = enriched.where(F.col("datetime").isNotNull()
+                          & ~late.is_late(day, F.col("arrival_date"), 5))
+    total = rollup_store.read_store(spark, store).agg(F.sum("count")).first()[0]
+    assert total == 2 * kept.count()
