@@ -54,6 +54,32 @@ def resolve_site_layouts(site_config: DataFrame, active_only: bool = True) -> Da
     return resolved.withColumn("n_fields", n_fields)
 
 
+def route_by_file_name(classified: DataFrame,
+                       rules: Iterable[tuple[str, str, str, bool]]) -> DataFrame:
+    """Override the site layout for files whose base name matches a pattern.
+
+    ``rules`` are (site, file-name regular expression, layout, padded); the
+    first matching rule wins and other files keep their site's layout.  The
+    rules become one conditional expression, so no join is needed, and the
+    malformed flag is recomputed against the routed layout.
+    """
+    name = F.regexp_extract("file_path", r"([^/]*)$", 1)
+    layout, padded = F.col("layout"), F.col("padded")
+    for site, pattern, rule_layout, rule_pad in reversed(list(rules)):
+        layout_fields(rule_layout, rule_pad)
+        hit = (F.col("site") == site) & name.rlike(pattern)
+        layout = F.when(hit, F.lit(rule_layout)).otherwise(layout)
+        padded = F.when(hit, F.lit(rule_pad)).otherwise(padded)
+    routed = classified.withColumn("layout", layout).withColumn("padded", padded)
+    n_fields = F.lit(None).cast("int")
+    for lname, fields in schemas.LAYOUTS.items():
+        n_fields = F.when(F.col("layout") == lname,
+                          F.lit(len(fields)) + F.col("padded").cast("int")).otherwise(n_fields)
+    return (routed.withColumn("n_fields", n_fields)
+            .withColumn("malformed", F.when(F.col("kind") == "data",
+                                            F.size("tokens") != F.col("n_fields"))))
+
+
 def _position(name: str, layout_col: Column, padded_col: Column) -> Column:
     """0-based position of field ``name`` in the row's layout; null if absent."""
     pos = F.lit(None).cast("int")

@@ -193,3 +193,27 @@ def test_occurrence_numbers_across_buckets(spark):
     plain = df.withColumn("occurrence", F.row_number().over(
         Window.partitionBy("file_path", "line").orderBy("line_no"))).orderBy("line_no").collect()
     assert [r.occurrence for r in small] == [r.occurrence for r in plain]
+
+
+def test_route_by_file_name_overrides_layout(spark):
+    from logcube.sources.raw import classify_lines, extract_fields, resolve_site_layouts, route_by_file_name
+    # Made-up site whose "*_v3.log" files use the newer layout.
+    config = spark.createDataFrame(
+        [("s1", "proxy", "BASIC_B", False, False, True, 0)],
+        "site string, source string, layout string, new_schema boolean, magic_space boolean, "
+        "active boolean, utc_offset_minutes int")
+    base = " ".join(["2024-01-01", "00:00:00"] + ["x"] * 23)
+    v3 = " ".join(["[01/Jan/2024:00:00:00 +0000]"] + ["y"] * 36)
+    lines = spark.createDataFrame(
+        [("a/s1/rawdata/2024/01/01/old.log", 1, base, "s1"),
+         ("a/s1/rawdata/2024/01/01/new_v3.log", 1, v3, "s1")],
+        "file_path string, line_no int, line string, site string")
+    classified = classify_lines(lines, resolve_site_layouts(config))
+    routed = route_by_file_name(classified, [("s1", r"_v3\.log$", "BASIC_B_V3", False)])
+    rows = {r.file_path.rsplit("/", 1)[1]: r for r in
+            routed.select("file_path", "layout", "malformed",
+                          *extract_fields(routed, ["localtime", "date"])).collect()}
+    assert (rows["old.log"].layout, rows["old.log"].malformed, rows["old.log"].date) == \
+        ("BASIC_B", False, "2024-01-01")
+    assert (rows["new_v3.log"].layout, rows["new_v3.log"].malformed) == ("BASIC_B_V3", False)
+    assert rows["new_v3.log"].localtime == "[01/Jan/2024:00:00:00 +0000]"
