@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcube import schemas
-from logcube.functions.fields import field_at, is_comment, is_data_line, is_empty, split_fields
+from logcube.functions.fields import (field_at, field_values, is_comment, is_data_line, is_empty,
+                                      split_fields)
 
 
 def layout_fields(layout: str, pad: bool = False) -> list[str]:
@@ -98,7 +99,8 @@ def classify_lines(lines: DataFrame, site_layouts: DataFrame) -> DataFrame:
     """Join lines to their site's layout and classify them.
 
     Adds: site_source, layout, padded, n_fields, utc_offset_minutes, kind ('comment', 'empty' or
-    'data'), tokens (the raw fields, data lines only) and malformed.
+    'data'), tokens (the raw fields, data lines only), values (all fields cleaned; Spark
+    computes it only for jobs that read it) and malformed.
     Lines of sites missing from ``site_layouts`` are dropped (inner join).
     """
     layouts = site_layouts.select("site", F.col("source").alias("site_source"), "layout",
@@ -111,19 +113,28 @@ def classify_lines(lines: DataFrame, site_layouts: DataFrame) -> DataFrame:
     return (joined
             .withColumn("kind", kind)
             .withColumn("tokens", tokens)
+            .withColumn("values", field_values(F.col("tokens")))
             .withColumn("malformed", F.when(F.col("kind") == "data",
                                             F.size("tokens") != F.col("n_fields"))))
 
 
+# Above this many fields, one cleaned array per line is cheaper than a cleanup
+# expression per field, and keeps the generated code within the JVM method limit.
+WIDE_EXTRACT = 8
+
+
 def extract_fields(classified: DataFrame, names: Iterable[str]) -> list[Column]:
     """Columns for ``names`` found by position in each row's layout.
 
     Null for malformed lines and for fields the row's layout lacks.
     """
+    names = list(names)
     cols = []
     for name in names:
         pos = _position(name, F.col("layout"), F.col("padded"))
-        cols.append(F.when(~F.col("malformed"), field_at(F.col("tokens"), pos)).alias(name))
+        value = (F.get(F.col("values"), pos) if len(names) > WIDE_EXTRACT
+                 else field_at(F.col("tokens"), pos))
+        cols.append(F.when(~F.col("malformed"), value).alias(name))
     return cols
 
 
