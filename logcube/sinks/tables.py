@@ -126,7 +126,7 @@ def write_enriched_text(df: DataFrame, path: str,
 def read_enriched_text(spark: SparkSession, path: str,
                        partition_cols: Sequence[str] = ("site", "arrival_date", "date"),
                        arrival_days: Sequence[str | dt.date] | None = None) -> DataFrame:
-    """Read enriched text back with the enriched types, ``datetime`` as the time column.
+    """Read enriched text back with the enriched types and column order, ``datetime`` as the time column.
 
     ``arrival_days`` restricts the read to those arrival partitions (pruned at listing).
     """
@@ -138,7 +138,10 @@ def read_enriched_text(spark: SparkSession, path: str,
     if arrival_days is not None:
         days = [dt.date.fromisoformat(d) if isinstance(d, str) else d for d in arrival_days]
         lines = lines.where(F.col("arrival_date").isin(days))
-    return from_tsv_lines(lines, body, keep=list(partition_cols))
+    parsed = from_tsv_lines(lines, body, keep=list(partition_cols))
+    order = [c for c in schemas.ENRICHED_COLUMNS + schemas.ENRICHED_PARTITION_COLUMNS
+             if c in parsed.columns]
+    return parsed.select(*order, *[c for c in parsed.columns if c not in order])
 
 
 # --- keyed table ----------------------------------------------------------------------------
