@@ -17,6 +17,29 @@ from pyspark.sql import functions as F
 from logcube.functions.text import norm_key
 
 
+NULL_KEY_SPREAD = 512
+
+
+def left_lookup(df: DataFrame, dim: DataFrame, key: str, spread: int = NULL_KEY_SPREAD) -> DataFrame:
+    """Left equi-join on ``key`` that keeps rows with a null key off a single partition.
+
+    Rows whose key is null can never match, but a shuffled join would still
+    send all of them to the one partition null hashes to.  Each side gets a
+    salt column: 0 on every dimension row and every keyed row, and for
+    null-keyed rows a value from 1 to ``spread`` taken from a hash of the row,
+    so they spread over many partitions and still find no match.  When Spark
+    broadcasts the dimension the salt costs one integer column.
+    """
+    salt = F.when(F.col(key).isNull(),
+                  F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)) + 1
+                  ).otherwise(F.lit(0))
+    left = df.withColumn("_salt", salt.cast("int"))
+    # Not a literal: a constant salt would be folded into a join filter and
+    # dropped from the partitioning keys.
+    right = dim.withColumn("_salt", F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    return left.join(right, [key, "_salt"], "left").drop("_salt")
+
+
 def current_directory(users: DataFrame) -> DataFrame:
     """One directory row per normalised username: the latest ``updated_at``, ties to the greatest vid.
 
@@ -43,7 +66,7 @@ def enrich_users(df: DataFrame, users: DataFrame, on: str = "cs_username") -> Da
     directory = current_directory(slim).select(
         F.col("key").alias("_ukey"), F.col("vid").alias("_vid"), F.col("vzeid").alias("_vzeid"))
     keyed = df.withColumn("_ukey", norm_key(on))
-    joined = keyed.join(directory, on="_ukey", how="left")
+    joined = left_lookup(keyed, directory, "_ukey")
     out = joined.drop("_ukey")
     for name in ("vid", "vzeid"):
         if name in df.columns:
@@ -78,7 +101,7 @@ def enrich_org(df: DataFrame, snapshots: DataFrame, snapshot_date: str | dt.date
     if snapshot_date is None:
         return df.withColumn("company_name", F.lit(None).cast("string"))
     companies = snapshot_companies(snapshots, snapshot_date).withColumnRenamed("vzeid", "_okey")
-    joined = df.join(companies, df[on] == companies["_okey"], "left")
+    joined = left_lookup(df.withColumn("_okey", F.col(on)), companies, "_okey")
     return joined.drop("_okey")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logcube.functions import timefmt
 from logcube.functions.text import norm_key, norm_user, to_long
+from logcube.operators.enrich import left_lookup
 
 
 def _zero_sum(c: str) -> Column:
@@ -199,9 +200,10 @@ def dedupe_enriched(df: DataFrame, key: str = "uuid") -> DataFrame:
 
 def lookup_miss_report(df: DataFrame, users: DataFrame) -> DataFrame:
     """Requests whose user is missing from the directory, per site and event day."""
-    known = users.select(norm_key("username").alias("_known")).distinct()
+    known = (users.select(norm_key("username").alias("user")).distinct()
+             .withColumn("_known", F.lit(True)))
     rows = with_day(df).withColumn("user", norm_user())
-    flagged = (rows.join(known, rows["user"] == known["_known"], "left")
+    flagged = (left_lookup(rows, known, "user")
                .withColumn("_miss", F.col("user").isNotNull() & F.col("_known").isNull()))
     return (flagged.groupBy("site", "day")
             .agg(_count().alias("requests"),
@@ -238,7 +240,7 @@ def company_daily_traffic(df: DataFrame, directory: DataFrame, companies: DataFr
     rows = with_day(df).withColumn("_ukey", norm_key("cs_username"))
     d = directory.select(F.col("key").alias("_ukey"), F.col("vzeid").alias("_vzeid"))
     c = companies.select(F.col("vzeid").alias("_vzeid"), F.col("company_name").alias("company"))
-    joined = rows.join(d, "_ukey", "left").join(c, "_vzeid", "left")
+    joined = left_lookup(left_lookup(rows, d, "_ukey"), c, "_vzeid")
     return (joined.groupBy("day", "company")
             .agg(_count().alias("requests"), _zero_sum("sc_bytes").alias("sc_bytes")))
 

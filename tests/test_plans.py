@@ -40,3 +40,27 @@ def test_site_configuration_join_is_broadcast(spark, sf001):
 def test_no_python_udf(spark, sf001, job):
     text = _formatted(job(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_null_keys_spread_when_the_lookup_is_shuffled(spark):
+    from pyspark.sql import functions as F
+
+    from logcube.operators.enrich import left_lookup
+    # Made-up requests: most have no user, a few match a small dimension.
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("u"), (F.col("id") % 7).cast("string")))
+        .alias("user"), F.col("id"))
+    dim = spark.createDataFrame([(f"u{i}", i) for i in range(7)], "user string, v long")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = left_lookup(rows, dim, "user")
+        assert "SortMergeJoin" in _formatted(joined)
+        assert joined.count() == 4000
+        assert joined.where("v is not null").count() == 400
+        per_part = joined.where("user is null").groupBy(F.spark_partition_id()).count()
+        assert per_part.count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
