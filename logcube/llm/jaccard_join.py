@@ -24,6 +24,8 @@ from logcube.session import read_parquet, table_path, work_dir
 
 BUNDLE = 32
 SETS_PER_CELL = 512
+SHINGLES_PER_RANGE = 4_000_000
+KEY_BYTES = 6
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,6 +113,56 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Keys by their lower six bytes; the rare false match costs a comparison and no link."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
+    whole[:, :KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
+    return whole.view(np.uint64).ravel()
+
+
+def shared_keys(keys: DataFrame, parts: int) -> DataFrame:
+    """Links ``a, b`` from every id to the smallest one with a key in common, for rows of ``id, keys``.
+
+    Keys travel in bulk: a task sends each of ``parts`` ranges one row for a batch of ids.
+    """
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, own = batch.column(0).to_numpy(), [_unpacked(k) for k in batch.column(1).to_pylist()]
+            every, row = np.concatenate([np.array([], np.uint64), *own]), np.repeat(np.arange(len(own)), [len(k) for k in own])
+            part = ((every >> np.uint64(16)) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            every, row, part = every[order], row[order], part[order]
+            edges = np.searchsorted(part, np.arange(parts + 1))
+            out = {"part": [], "keys": [], "ids": [], "counts": []}
+            for i in np.flatnonzero(np.diff(edges)):
+                some = slice(edges[i], edges[i + 1])
+                present, counts = np.unique(row[some], return_counts=True)
+                for name, value in (("part", int(i)), ("keys", _packed(every[some])), ("ids", ids[present].astype("<i8").tobytes()),
+                                    ("counts", counts.astype("<i4").tobytes())):
+                    out[name].append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(out["part"], pa.int32()), *[pa.array(out[n], pa.binary()) for n in ("keys", "ids", "counts")]],
+                                             ["part", "keys", "ids", "counts"])
+
+    def meet(rows: pa.Table) -> pa.Table:
+        every = _unpacked(b"".join(rows.column("keys").to_pylist()))
+        ids = np.repeat(np.frombuffer(b"".join(rows.column("ids").to_pylist()), "<i8"),
+                        np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<i4"))
+        order = np.argsort(every, kind="stable")
+        every, ids = every[order], ids[order]
+        starts = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        least = np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.append(starts, len(every))))
+        found = np.unique(np.stack([ids, least], 1)[ids != least], axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    bulk = keys.mapInArrow(scatter, "part int, keys binary, ids binary, counts binary")
+    return bulk.groupBy("part").applyInArrow(meet, "a long, b long")
+
+
 def linked_members(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of one cell.
 
@@ -170,17 +222,15 @@ def similar_texts(docs: DataFrame, percent: int, width: int, row_id: str = "doc_
             texts = batch.column(1).to_pylist()
             for start in range(0, len(texts), 200):
                 sets, sequences = shingle_sets(texts[start:start + 200], width)
-                keys = [block_keys(s, percent).view(np.int64) if len(s) else np.array([], np.int64) for s in sets]
-                edges = np.append(0, np.cumsum([len(k) for k in keys]))
+                keys = [_packed(block_keys(s, percent)) if len(s) else b"" for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, 200), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(sequences.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(keys)))],
+                     pa.array(sequences.view(np.int64)), pa.array(keys, pa.binary())],
                     ["id", "n", "words", "keys"])
 
     whole = docs.select(F.col(row_id).cast("long").alias("id"), F.col(text).alias("text"))
     path = work_dir(spark, "shingle-summaries")
-    summaries = whole.mapInArrow(summarise, "id long, n long, words long, keys array<long>")
+    summaries = whole.mapInArrow(summarise, "id long, n long, words long, keys binary")
     summaries.write.parquet(path)
     summaries = read_parquet(spark, path, summaries.schema)
     # One text stands for all with the same words; block keys are compared among these only.
@@ -188,12 +238,8 @@ def similar_texts(docs: DataFrame, percent: int, width: int, row_id: str = "doc_
     copies = summaries.where("n > 0").select("id", "words").join(first, "words").where("id != first").select(
         F.col("id").alias("a"), F.col("first").alias("b"))
     alone = summaries.where("n > 0").join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
-    keys = alone.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    path = work_dir(spark, "shared-blocks")
-    shared.write.parquet(path)
-    shared = read_parquet(spark, path, shared.schema)
-    near = keys.join(shared, "key").where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
+    shingles = summaries.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    near = shared_keys(alone.select("id", "keys"), 1 + shingles // SHINGLES_PER_RANGE)
     groups = components(near)
     # A large group is dealt out in parts; every two parts meet in one cell.
     parts = groups.groupBy("component").agg(F.ceil(F.count("*") / SETS_PER_CELL).cast("int").alias("parts"))
