@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcube.llm.components import components
+from logcube.llm.membership import split_by_membership
 from logcube.llm.texts import prepare_workers, slabs
 from logcube.session import read_parquet, table_path, work_dir
 
@@ -247,7 +248,8 @@ def similar_texts(docs: DataFrame, percent: int, width: int, row_id: str = "doc_
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     cells = groups.join(parts, "component").select("node", "component", part.alias("part"), other.alias("other")).select(
         "node", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    members = whole.join(cells, F.col("id") == F.col("node")).select("id", "text", "component", "part", "low", "high")
+    candidates, _ = split_by_membership(whole, F.col("id"), groups.select("node"))
+    members = candidates.join(cells, F.col("id") == F.col("node")).select("id", "text", "component", "part", "low", "high")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.drop_duplicates("id").sort_values("id")
@@ -270,4 +272,5 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     """One document of every group with a similarity of 0.8 in five-word shingles: that of the smallest id."""
     found = similar_texts(docs, percent=80, width=5)
     others = found.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    maybe, sure = split_by_membership(docs, F.col("doc_id").cast("long"), others.select(F.col("doc_id").cast("long")))
+    return sure.union(maybe.join(others, "doc_id", "left_anti").select(docs.columns))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logcube.llm.membership import split_by_membership
 from logcube.session import read_parquet, table_path, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,11 +66,19 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = 50, row_id: str = "d
     """
     repeated = repeated_lines(docs, run_words, row_id, text).select(
         F.col("doc").alias("_doc"), F.col("body").alias("_body"), F.array_sort("lines").alias("_lines"))
-    found = docs.join(repeated, (F.col(row_id) == F.col("_doc")) & (F.xxhash64(text) == F.col("_body")), "left")
+    path = work_dir(docs.sparkSession, "repeated-lines")
+    repeated.write.parquet(path)
+    repeated = read_parquet(docs.sparkSession, path, repeated.schema)
+    # Only texts that may have repeats are shuffled.
+    maybe, clean = split_by_membership(docs, F.xxhash64(text), repeated.select("_body"))
+    none = F.array().cast("array<int>")
+    found = maybe.join(repeated, (F.col(row_id) == F.col("_doc")) & (F.xxhash64(text) == F.col("_body")), "left")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     columns = [F.when(F.col("_lines").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(c)
                for c in docs.columns if c != "removed_lines"]
-    return found.select(*columns, F.coalesce("_lines", F.array().cast("array<int>")).alias("removed_lines"))
+    kept_columns = [c for c in docs.columns if c != "removed_lines"]
+    return found.select(*columns, F.coalesce("_lines", none).alias("removed_lines")).union(
+        clean.select(*kept_columns, none.alias("removed_lines")))
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
