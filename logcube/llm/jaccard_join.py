@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logcube.llm.components import components
@@ -24,7 +24,7 @@ from logcube.llm.texts import prepare_workers, slabs
 from logcube.session import read_parquet, table_path, work_dir
 
 BUNDLE = 32
-SETS_PER_CELL = 512
+SETS_PER_CELL = 1024
 SHINGLES_PER_RANGE = 4_000_000
 KEY_BYTES = 6
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -85,33 +85,31 @@ def shingle_sets(texts: list[str | None], width: int) -> tuple[list[np.ndarray],
     return sets, sequences
 
 
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets with ``percent`` Jaccard similarity or more share at least one.
+def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Block keys of a set, and a number s: similar sets share more than s of the keys of one class.
 
     Similar sets differ in few shingles.  With more blocks than differences, some blocks are equal.
     The number of blocks follows the largest size of a class; a set takes part in its own class and
-    the next smaller one, as its partner may be in either.  Empty blocks tell little: they count only
-    where a set has so many that its full blocks might all differ.
+    the next smaller one, as its partner may be in either; a key's lowest bit tells them apart.
     """
     size, ratio = len(shingles), 100 / percent
     own = int(np.floor(np.log(size) / np.log(ratio) + 1e-9))
-    keys = []
+    keys, spares = [], []
     for level in (own - 1, own):
         largest = int(np.floor(ratio ** (level + 1) + 1e-6))
         if level < 0 or largest < 1:
             continue
         differences = int(np.floor(largest * (ratio - 1) + 1e-6)) + 1
-        blocks = differences + 1 + differences // 8
+        spare = differences // 4
+        blocks = differences + 1 + spare
         at = ((shingles >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
         sums = np.zeros(blocks, np.uint64)
         sums[at[first]] = np.add.reduceat(mix(shingles), first)
-        full = np.zeros(blocks, bool)
-        full[at[first]] = True
         place = np.arange(blocks, dtype=np.uint64) + np.uint64(level + 1) * np.uint64(1 << 32)
-        every = mix(sums + mix(place))
-        keys.append(every if blocks - full.sum() >= blocks - differences else every[full])
-    return np.concatenate(keys)
+        keys.append(mix(sums + mix(place)) & ~np.uint64(1) | np.uint64(level % 2))
+        spares.append(spare)
+    return np.concatenate(keys), min(spares)
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -126,7 +124,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def shared_keys(keys: DataFrame, parts: int) -> DataFrame:
-    """Links ``a, b`` from every id to the smallest one with a key in common, for rows of ``id, keys``.
+    """Keys that several ids of ``id, keys`` have: rows ``id, key, common``, the last the number of ids.
 
     Keys travel in bulk: a task sends each of ``parts`` ranges one row for a batch of ids.
     """
@@ -156,12 +154,31 @@ def shared_keys(keys: DataFrame, parts: int) -> DataFrame:
         order = np.argsort(every, kind="stable")
         every, ids = every[order], ids[order]
         starts = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
-        least = np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.append(starts, len(every))))
-        found = np.unique(np.stack([ids, least], 1)[ids != least], axis=0)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+        sizes = np.diff(np.append(starts, len(every))) if len(every) else starts
+        common = np.repeat(sizes, sizes)
+        several = common > 1
+        return pa.table({"id": ids[several], "key": every[several].view(np.int64), "common": common[several]})
 
     bulk = keys.mapInArrow(scatter, "part int, keys binary, ids binary, counts binary")
-    return bulk.groupBy("part").applyInArrow(meet, "a long, b long")
+    return bulk.groupBy("part").applyInArrow(meet, "id long, key long, common long")
+
+
+def possible_links(keys: DataFrame, parts: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets, for rows of ``id, keys, spare``.
+
+    Unlike texts that share a phrase may agree on a key or a few, which many texts then have.  Similar
+    sets share more than ``spare`` keys, so each set can leave out its ``spare`` most common ones: the
+    rarest key that two similar sets share stays with both.
+    """
+    spark = keys.sparkSession
+    path = work_dir(spark, "shared-keys")
+    shared = shared_keys(keys.select("id", "keys"), parts)
+    shared.write.parquet(path)
+    shared = read_parquet(spark, path, shared.schema)
+    rank = F.row_number().over(Window.partitionBy("id", F.col("key") % 2 == 0).orderBy(F.desc("common"), "key"))
+    left = shared.join(keys.select("id", "spare"), "id").withColumn("rank", rank).where("rank > spare").select("id", "key")
+    least = left.groupBy("key").agg(F.min("id").alias("low"))
+    return left.join(least, "key").where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def linked_members(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -223,15 +240,15 @@ def similar_texts(docs: DataFrame, percent: int, width: int, row_id: str = "doc_
             texts = batch.column(1).to_pylist()
             for start in range(0, len(texts), 200):
                 sets, sequences = shingle_sets(texts[start:start + 200], width)
-                keys = [_packed(block_keys(s, percent)) if len(s) else b"" for s in sets]
+                blocks = [block_keys(s, percent) if len(s) else (s, 0) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, 200), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(sequences.view(np.int64)), pa.array(keys, pa.binary())],
-                    ["id", "n", "words", "keys"])
+                     pa.array(sequences.view(np.int64)), pa.array([_packed(k) for k, _ in blocks], pa.binary()),
+                     pa.array([s for _, s in blocks], pa.int32())], ["id", "n", "words", "keys", "spare"])
 
     whole = docs.select(F.col(row_id).cast("long").alias("id"), F.col(text).alias("text"))
     path = work_dir(spark, "shingle-summaries")
-    summaries = whole.mapInArrow(summarise, "id long, n long, words long, keys binary")
+    summaries = whole.mapInArrow(summarise, "id long, n long, words long, keys binary, spare int")
     summaries.write.parquet(path)
     summaries = read_parquet(spark, path, summaries.schema)
     # One text stands for all with the same words; block keys are compared among these only.
@@ -240,7 +257,7 @@ def similar_texts(docs: DataFrame, percent: int, width: int, row_id: str = "doc_
         F.col("id").alias("a"), F.col("first").alias("b"))
     alone = summaries.where("n > 0").join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
     shingles = summaries.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    near = shared_keys(alone.select("id", "keys"), 1 + shingles // SHINGLES_PER_RANGE)
+    near = possible_links(alone.select("id", "keys", "spare"), 1 + shingles // SHINGLES_PER_RANGE)
     groups = components(near)
     # A large group is dealt out in parts; every two parts meet in one cell.
     parts = groups.groupBy("component").agg(F.ceil(F.count("*") / SETS_PER_CELL).cast("int").alias("parts"))

@@ -166,9 +166,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     words = sample.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word")).where(
         F.length("word").between(3, 40)).groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    words = words.where((F.col("toxic") + F.col("clean") > 1) | (F.xxhash64("word") % 8 == 0)).toPandas().sort_values("word")
+    seen = words.where((F.col("toxic") + F.col("clean") > 1) | (F.xxhash64("word") % 8 == 0)).toPandas().sort_values("word")
     share = rate[1] * sizes[1] / (rate[1] * sizes[1] + rate[0] * sizes[0])
-    found, clean = words.toxic.to_numpy(float), words.clean.to_numpy(float)
+    found, clean = seen.toxic.to_numpy(float), seen.clean.to_numpy(float)
     # Likelihood ratio of a word's split between toxic and clean texts against an even one.
     total = found + clean
     ratio = 2 * (found * np.log(np.maximum(found, 1e-9) / (total * share)) + clean * np.log(
@@ -178,14 +178,16 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     ordinary = clean > 0
     if not telling.any() or not ordinary.any():
         return None
-    names = words.word.to_numpy()
+    names = seen.word.to_numpy()
     random = np.random.default_rng(3)
     positive = np.flatnonzero(telling)[np.argsort(-ratio[telling], kind="stable")][:2000]
     negative = random.permutation(np.flatnonzero(ordinary & ~telling))[:3000]
     for _ in range(3):
-        used = np.concatenate([positive, negative])
-        toxic_first = np.arange(len(used)) < len(positive)
-        triples, bias = fit_machine(list(names[used]), toxic_first, np.where(toxic_first, ratio[used], 1.0))
+        # Insults also come with a character put in.
+        broken = [(f"{w[:k]}-{w[k:]}", ratio[i] / 2) for i in positive[:300] for w in [names[i]] for k in {len(w) // 2, len(w) // 3 + 1}]
+        words = [*names[positive], *[w for w, _ in broken], *names[negative]]
+        weight = np.concatenate([ratio[positive], [r for _, r in broken], np.ones(len(negative))])
+        triples, bias = fit_machine(words, np.arange(len(words)) < len(words) - len(negative), weight)
         value = word_values("\n".join(names), triples)[1][:len(names)] + bias
         hard = np.flatnonzero(ordinary & ~telling & (value > -0.7))
         negative = np.unique(np.concatenate([hard[np.argsort(-value[hard], kind="stable")][:1500], negative]))
