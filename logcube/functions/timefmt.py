@@ -78,11 +78,14 @@ def parse_bracketed_time(col: Column | str) -> Column:
 
 
 def parse_epoch_seconds(col: Column | str) -> Column:
-    """Epoch seconds with an optional fraction, as a UTC timestamp."""
+    """Epoch seconds with optional sign and fraction, as a UTC timestamp.
+
+    Null for other text and for times outside the years 1 to 9999.
+    """
     c = _c(col)
-    ok = c.rlike(r"^[0-9]+(\.[0-9]+)?$")
-    micros = (c.try_cast("decimal(38,6)") * F.lit(1_000_000)).cast("bigint")
-    return F.when(ok, F.timestamp_micros(micros))
+    seconds = F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), c.try_cast("decimal(18,6)"))
+    known = seconds.between(F.lit(-62_135_596_800), F.lit(253_402_300_799))
+    return F.when(known, F.timestamp_micros((seconds * F.lit(1_000_000)).cast("bigint")))
 
 
 def day_interval_text(day: Column | str, sep: str = "_") -> Column:

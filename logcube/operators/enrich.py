@@ -26,12 +26,14 @@ def left_lookup(df: DataFrame, dim: DataFrame, key: str, spread: int = NULL_KEY_
     Rows whose key is null can never match, but a shuffled join would still
     send all of them to the one partition null hashes to.  Each side gets a
     salt column: 0 on every dimension row and every keyed row, and for
-    null-keyed rows a value from 1 to ``spread`` taken from a hash of the row,
+    null-keyed rows a value from 1 to ``spread`` taken from a hash of the row's
+    ``uuid`` (of the whole row where it has none, which reads every column),
     so they spread over many partitions and still find no match.  When Spark
     broadcasts the dimension the salt costs one integer column.
     """
+    hashed = ["uuid"] if "uuid" in df.columns else df.columns
     salt = F.when(F.col(key).isNull(),
-                  F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)) + 1
+                  F.pmod(F.xxhash64(*[F.col(c) for c in hashed]), F.lit(spread)) + 1
                   ).otherwise(F.lit(0))
     left = df.withColumn("_salt", salt.cast("int"))
     # Not a literal: a constant salt would be folded into a join filter and

@@ -139,17 +139,22 @@ def partition_date_mismatch(df: DataFrame) -> DataFrame:
             .select("uuid", "site", "arrival_date", "date", "datetime"))
 
 
-def approx_distinct_users_daily(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per site and event day (HyperLogLog++ sketch)."""
+def _distinct(value: Column, size: int = 14) -> Column:
+    """Estimated distinct values from a sketch that stays small, and all but exact, for few values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, size))
+
+
+def approx_distinct_users_daily(df: DataFrame) -> DataFrame:
+    """Estimated distinct users per site and event day."""
     return (with_day(df).groupBy("site", "day")
-            .agg(F.approx_count_distinct(norm_user(), rsd).cast("bigint").alias("users")))
+            .agg(F.coalesce(_distinct(norm_user()), F.lit(0)).cast("bigint").alias("users")))
 
 
-def approx_distinct_hosts_by_user(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_hosts_by_user(df: DataFrame) -> DataFrame:
     """Estimated distinct hosts each user visited over the whole period."""
     rows = df.withColumn("user", norm_user()).where(F.col("user").isNotNull())
     return (rows.groupBy("user")
-            .agg(F.approx_count_distinct(F.lower("cs_host"), rsd).cast("bigint").alias("hosts")))
+            .agg(F.coalesce(_distinct(F.lower("cs_host")), F.lit(0)).cast("bigint").alias("hosts")))
 
 
 def approx_time_taken_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -19,7 +19,7 @@ from logcube import schemas
 from logcube.functions import timefmt
 from logcube.operators import enrich, normalize
 from logcube.plans.raw_logs import missing_site_report
-from logcube.session import work_dir
+from logcube.session import path_exists, work_dir
 from logcube.sinks import rollup_store
 from logcube.sinks import tables as sinks
 from logcube.sources import raw
@@ -63,7 +63,8 @@ def run_daily(spark: SparkSession, tables_dir: str, arrival_date: str, loaded_at
     history = read_table(spark, tables_dir, ENRICHED).where(F.col("arrival_date") != F.lit(day))
     written = sinks.read_enriched_text(spark, enriched_out, arrival_days=[day])
     detail = history.select(*written.columns).unionByName(written)
-    rollup_store.init_store(read_table(spark, tables_dir, DAILY_ROLLUP), rollup_path)
+    if not path_exists(spark, rollup_path):
+        rollup_store.init_store(read_table(spark, tables_dir, DAILY_ROLLUP), rollup_path)
     rollup_store.refresh_lookback(spark, rollup_path, detail, day, lookback)
     return missing_site_report(spark, tables_dir, arrival_date)
 

@@ -48,10 +48,10 @@ def host_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_daily_traffic(spark: SparkSession, tables_dir: str,
-                          snapshot_date: str | None = None) -> DataFrame:
+                          snapshot_date: str | None = "2024-03-31") -> DataFrame:
     """Requests and bytes per company and event day, via the directory and an org snapshot.
 
-    Without ``snapshot_date`` the latest snapshot is used (a scalar subquery
+    With ``snapshot_date=None`` the latest snapshot is used (a scalar subquery
     Spark evaluates once and applies as a filter literal).
     """
     snapshots = read_table(spark, tables_dir, ORG_SNAPSHOTS)

@@ -35,8 +35,8 @@ def build_session(master: str | None = None, app_name: str = "logcube",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), a fresh private folder is
-    created and registered, so checkpoints and written tables have a home.
+    A local session without the setting gets a fresh private folder.  On a
+    cluster that would lie on one machine's disk, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="logcube-")
     sc.setCheckpointDir(local)
     return local

@@ -42,7 +42,9 @@ def land_raw(lines: DataFrame, path: str, site: str, arrival_date: str | dt.date
     day = dt.date.fromisoformat(arrival_date) if isinstance(arrival_date, str) else arrival_date
     batch = (lines.where((F.col("site") == site) & (F.col("arrival_date") == F.lit(day)))
              .select(*[F.col(f.name).cast(f.dataType) for f in LANDING_SCHEMA.fields]))
-    _overwrite(batch, path, ["site", "arrival_date"])
+    # A static overwrite of the site-day's own folder, so a rerun without lines empties it.
+    (batch.drop("site", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path}/site={site}/arrival_date={day}"))
 
 
 LANDING_SCHEMA = T.StructType([
@@ -64,17 +66,20 @@ def _escape(c: Column) -> Column:
     s = F.regexp_replace(c, r"\\", r"\\\\")
     s = F.regexp_replace(s, "\t", r"\\t")
     s = F.regexp_replace(s, "\n", r"\\n")
+    s = F.regexp_replace(s, "\u0000", r"\\0")
     return F.regexp_replace(s, "\r", r"\\r")
 
 
 def _unescape(c: Column) -> Column:
     """Inverse of :func:`_escape`; the null token reads back as null."""
-    marked = F.regexp_replace(c, r"\\\\", "\u0000")
-    s = F.regexp_replace(marked, r"\\t", "\t")
-    s = F.regexp_replace(s, r"\\n", "\n")
-    s = F.regexp_replace(s, r"\\r", "\r")
-    s = F.regexp_replace(s, "\u0000", r"\\")
-    return F.when(c != F.lit(NULL_TOKEN), s)
+    def plain(part: Column) -> Column:
+        for mark, char in ((r"\\t", "\t"), (r"\\n", "\n"), (r"\\r", "\r"), (r"\\0", "\u0000")):
+            part = F.regexp_replace(part, mark, char)
+        return part
+
+    # Between escaped backslashes every backslash starts another escape.
+    parts = F.transform(F.split(c, r"\\\\", -1), plain)
+    return F.when(c != F.lit(NULL_TOKEN), F.array_join(parts, "\\"))
 
 
 def _as_text(field: T.StructField) -> Column:

@@ -118,23 +118,16 @@ def classify_lines(lines: DataFrame, site_layouts: DataFrame) -> DataFrame:
                                             F.size("tokens") != F.col("n_fields"))))
 
 
-# Above this many fields, one cleaned array per line is cheaper than a cleanup
-# expression per field, and keeps the generated code within the JVM method limit.
-WIDE_EXTRACT = 8
-
-
 def extract_fields(classified: DataFrame, names: Iterable[str]) -> list[Column]:
     """Columns for ``names`` found by position in each row's layout.
 
-    Null for malformed lines and for fields the row's layout lacks.
+    Null for malformed lines and for fields the row's layout lacks.  Fields index
+    one cleaned array per line, which keeps the generated code small.
     """
-    names = list(names)
     cols = []
     for name in names:
         pos = _position(name, F.col("layout"), F.col("padded"))
-        value = (F.get(F.col("values"), pos) if len(names) > WIDE_EXTRACT
-                 else field_at(F.col("tokens"), pos))
-        cols.append(F.when(~F.col("malformed"), value).alias(name))
+        cols.append(F.when(~F.col("malformed"), F.get(F.col("values"), pos)).alias(name))
     return cols
 
 
