@@ -99,17 +99,22 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [*FIELDS, "payload_bytes", "head", "payload", "complete"]
         kinds = [*[pa.string()] * len(FIELDS), pa.int64(), pa.string(), pa.binary(), pa.bool_()]
-        out: list[dict] = []
+        between, out = BETWEEN.encode(), []
         held: tuple[dict, bytearray, int] | None = None
         for batch in batches:
             for piece in batch.column(0).to_pylist():
                 if held and len(held[1]) < held[2] and not piece.startswith(b"WARC/"):
-                    held[1].extend(BETWEEN.encode() + piece)
-                    continue
-                if held:
+                    held[1].extend(between + piece)
+                else:
+                    if held:
+                        out.append(row(held[0], bytes(held[1]), held[2]))
+                    fields, block, length = _parsed(piece)
+                    held = (fields, bytearray(block), length)
+                # The text reader can miss a separator at the edge of its buffer.
+                while held[1].startswith(between, held[2]):
                     out.append(row(held[0], bytes(held[1]), held[2]))
-                fields, block, length = _parsed(piece)
-                held = (fields, bytearray(block), length)
+                    fields, block, length = _parsed(bytes(held[1][held[2] + len(between):]))
+                    held = (fields, bytearray(block), length)
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in out], k) for n, k in zip(names, kinds, strict=True)], names)
             out = []
         if held:
