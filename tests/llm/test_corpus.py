@@ -172,3 +172,17 @@ def test_archives_come_back(spark, scratch):
     assert {p: r.type for p, r in by_page.items()} == {1: "revisit", 2: "response", 3: "response", 4: "response", 5: "response"}
     assert by_page[1].refers_to == by_page[2].id and by_page[2].payload.decode() == long
     assert by_page[1].payload_bytes == len(long.encode()) and by_page[1].digest == "sha1:" + hashlib.sha1(long.encode()).hexdigest()
+
+
+def test_archives_come_back_when_separators_cross_read_buffers(spark, scratch):
+    rows = [(i, f"http://site/{i}", prose(i, 5)) for i in range(200)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/archive")
+    spark.conf.set("io.file.buffer.size", "64")
+    try:
+        pieces = spark.read.option("lineSep", warc.BETWEEN).text(f"{scratch}/archive").count()
+        found = warc.captures(warc.read_records(spark, f"{scratch}/archive")).collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert pieces < 600
+    assert sorted(r.payload.decode() for r in found) == sorted(html for _, _, html in rows)
+    assert all(r.complete and len(r.requests) == len(r.metadata) == 1 for r in found)
