@@ -149,5 +149,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     found = captures(read_records(spark, path)).select("id", "type", "refers_to", "payload_bytes", F.substring_index("digest", ":", -1).alias(
         "payload_digest"), page.alias("page_id"))
     targets = found.where("type = 'response'").select(F.col("id").alias("target"), F.col("page_id").alias("target_page"))
-    return found.join(targets, F.col("refers_to") == F.col("target"), "left").select(
-        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("target_page").alias("refers_to"))
+    # A response looks up itself, which spreads the rows that refer to nothing.
+    return found.join(targets, F.coalesce("refers_to", "id") == F.col("target"), "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.when(F.col("type") == "revisit", F.col("target_page")).alias("refers_to"))
