@@ -69,6 +69,44 @@ def blocked_requests_report(df: DataFrame) -> DataFrame:
             .withColumn("share", F.col("denied") / F.col("requests")))
 
 
+def denied_category_trend(df: DataFrame) -> DataFrame:
+    """Denied share per category and week (from Monday), and its change from the week before.
+
+    The change is null where the category has no requests in that week.
+    """
+    denied = F.upper("sc_filter_result") == "DENIED"
+    weeks = (with_day(df).groupBy(F.lower("cs_categories").alias("category"),
+                                  F.date_sub("day", F.weekday("day")).alias("week"))
+             .agg(_count().alias("requests"), F.count(F.when(denied, 1)).cast("bigint").alias("denied"))
+             .withColumn("share", F.col("denied") / F.col("requests")))
+    in_order = Window.partitionBy("category").orderBy("week")
+    follows = F.lag("week").over(in_order) == F.date_sub("week", 7)
+    return weeks.withColumn("change", F.when(follows, F.col("share") - F.lag("share").over(in_order)))
+
+
+def user_session_activity(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per user and the UTC day they start on, with their requests and bytes.
+
+    A request that comes ``gap_minutes`` or more after the user's one before
+    starts a session.  Requests are first summed per slot of that length: no
+    session splits inside a slot, so a busy account is ordered by slots, of
+    which there are few, and not by requests.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("datetime")
+    slots = (df.where(F.col("datetime").isNotNull()).withColumn("user", norm_user()).where(F.col("user").isNotNull())
+             .groupBy("user", F.floor(at / F.lit(gap)).alias("slot"))
+             .agg(F.min(at).alias("first"), F.max(at).alias("last"), _count().alias("requests"),
+                  _zero_sum("sc_bytes").alias("sc_bytes"), _zero_sum("cs_bytes").alias("cs_bytes")))
+    in_order = Window.partitionBy("user").orderBy("slot")
+    before = F.lag("last").over(in_order)
+    starts = slots.withColumn("start", F.when(before.isNull() | (F.col("first") - before >= gap), F.col("first")))
+    placed = starts.withColumn("session", F.last("start", ignorenulls=True).over(in_order))
+    return (placed.groupBy("user", timefmt.utc_day(F.timestamp_micros("session")).alias("day"))
+            .agg(F.count("start").cast("bigint").alias("sessions"),
+                 *[F.sum(c).alias(c) for c in ("requests", "sc_bytes", "cs_bytes")]))
+
+
 def threat_risk_summary(df: DataFrame) -> DataFrame:
     """Requests and distinct users per site and threat-risk level."""
     return (df.groupBy("site", "cs_threat_risk")

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from logcube import schemas
 from logcube.functions import timefmt
-from logcube.operators import enrich, normalize
+from logcube.operators import enrich, late, normalize
 from logcube.plans.raw_logs import missing_site_report
 from logcube.session import path_exists, work_dir
-from logcube.sinks import rollup_store
-from logcube.sinks import tables as sinks
+from logcube.sinks import day_loads, rollup_store
 from logcube.sources import raw
 from logcube.sources.tables import (DAILY_ROLLUP, ENRICHED, ORG_SNAPSHOTS, PROXY_LINES,
                                     SITE_CONFIG, USER_DIRECTORY, read_table)
@@ -53,15 +52,22 @@ def enrich_lines(lines: DataFrame, site_config: DataFrame, users: DataFrame,
 
 def run_daily(spark: SparkSession, tables_dir: str, arrival_date: str, loaded_at: dt.datetime,
               enriched_out: str, rollup_path: str, lookback: int = 5) -> DataFrame:
-    """Run one arrival day end to end and return the site report."""
+    """Run one arrival day end to end and return the site report.
+
+    A rerun replaces the whole arrival day, its malformed lines included (see
+    :mod:`logcube.sinks.day_loads`).  It rebuilds the rollup as of that day, so
+    run the later days of its lookback again after it, in order.
+    """
     day = dt.date.fromisoformat(arrival_date)
     config = read_table(spark, tables_dir, SITE_CONFIG)
     lines = read_table(spark, tables_dir, PROXY_LINES).where(F.col("arrival_date") == F.lit(day))
     rows = enrich_lines(lines, config, read_table(spark, tables_dir, USER_DIRECTORY), loaded_at)
-    sinks.write_enriched_text(rows, enriched_out)
+    malformed = raw.classify_lines(lines, raw.resolve_site_layouts(config)).where("malformed")
+    day_loads.add_load(rows, malformed, enriched_out, day)
 
-    history = read_table(spark, tables_dir, ENRICHED).where(F.col("arrival_date") != F.lit(day))
-    written = sinks.read_enriched_text(spark, enriched_out, arrival_days=[day])
+    written = day_loads.read_rows(spark, enriched_out, *late.arrival_window(day, lookback))
+    loaded = list(day_loads.current_loads(spark, enriched_out))
+    history = read_table(spark, tables_dir, ENRICHED).where(~F.col("arrival_date").isin(loaded))
     detail = history.select(*written.columns).unionByName(written)
     if not path_exists(spark, rollup_path):
         rollup_store.init_store(read_table(spark, tables_dir, DAILY_ROLLUP), rollup_path)
@@ -79,5 +85,5 @@ def daily_proxy_ingest(spark: SparkSession, tables_dir: str, arrival_date: str =
     root = work_dir(spark, "daily")
     loaded_at = dt.datetime.fromisoformat(arrival_date) + dt.timedelta(days=1, hours=8)
     run_daily(spark, tables_dir, arrival_date, loaded_at, f"{root}/enriched", f"{root}/rollup")
-    written = sinks.read_enriched_text(spark, f"{root}/enriched")
+    written = day_loads.read_rows(spark, f"{root}/enriched")
     return enrich.enrich_org(written, read_table(spark, tables_dir, ORG_SNAPSHOTS), snapshot_date)

@@ -27,6 +27,16 @@ def blocked_requests_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.blocked_requests_report(_enriched(spark, tables_dir))
 
 
+def denied_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the week-over-week change in the denied share."""
+    return reports.denied_category_trend(_enriched(spark, tables_dir))
+
+
+def user_session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and day, sessions split on 30-minute gaps with request and byte totals."""
+    return reports.user_session_activity(_enriched(spark, tables_dir))
+
+
 def threat_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and distinct users per site and threat-risk level."""
     return reports.threat_risk_summary(_enriched(spark, tables_dir))
@@ -178,6 +188,32 @@ SELECT CAST(datetime AS DATE) AS day, site, lower(cs_categories) AS category, co
 FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1, 2, 3
 """
 
+DENIED_CATEGORY_TREND_SQL = r"""
+WITH weeks AS (
+  SELECT lower(cs_categories) AS category, CAST(date_trunc('week', datetime) AS DATE) AS week, count(*) AS requests,
+         count(*) FILTER (WHERE upper(sc_filter_result) = 'DENIED') AS denied
+  FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1, 2)
+SELECT w.category, w.week, w.requests, w.denied, w.denied::DOUBLE / w.requests AS share,
+       w.denied::DOUBLE / w.requests - b.denied::DOUBLE / b.requests AS change
+FROM weeks w LEFT JOIN weeks b ON w.category IS NOT DISTINCT FROM b.category AND b.week + 7 = w.week
+"""
+
+USER_SESSION_ACTIVITY_SQL = r"""
+WITH kept AS (
+  SELECT lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g')) AS u, datetime, coalesce(sc_bytes, 0) AS sc,
+         coalesce(cs_bytes, 0) AS cs FROM enriched_requests WHERE datetime IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(datetime - lag(datetime) OVER (PARTITION BY u ORDER BY datetime) >= INTERVAL 30 MINUTE, true) AS starts
+  FROM kept WHERE u <> ''),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY u ORDER BY datetime ROWS UNBOUNDED PRECEDING) AS session FROM marked),
+sessions AS (
+  SELECT u, CAST(min(datetime) AS DATE) AS day, count(*) AS requests, sum(sc) AS sc, sum(cs) AS cs
+  FROM numbered GROUP BY u, session)
+SELECT u AS "user", day, count(*) AS sessions, sum(requests) AS requests, sum(sc) AS sc_bytes, sum(cs) AS cs_bytes
+FROM sessions GROUP BY 1, 2
+"""
+
 THREAT_RISK_SUMMARY_SQL = r"""
 SELECT site, cs_threat_risk, count(*) AS requests,
        count(DISTINCT lower(regexp_replace(cs_username, '^\s+|\s+$', '', 'g'))) AS users

@@ -53,15 +53,16 @@ def scan_lookback(spark: SparkSession, tables_dir: str, run_date: str = "2024-03
     return rows.select("uuid", "site", "arrival_date", "event_date")
 
 
-def quarantine_bad_dates(spark: SparkSession, tables_dir: str,
-                         quarantine: str | None = None) -> DataFrame:
+def quarantine_bad_dates(spark: SparkSession, tables_dir: str, quarantine: str | None = None,
+                         passed: str | None = None) -> DataFrame:
     """Rows whose event-date folder value is not a real ``MM-dd-yyyy`` date, written apart.
 
-    Good rows continue unchanged (see :func:`split_bad_dates`); the returned
-    frame is the quarantine as written.
+    Good rows are written unchanged to ``passed`` for the next step; the
+    returned frame is the quarantine as written.
     """
     target = quarantine or work_dir(spark, "bad-dates")
-    bad, _good = split_bad_dates(_enriched(spark, tables_dir))
+    bad, good = split_bad_dates(_enriched(spark, tables_dir))
+    sinks.write_partitioned(good, passed or work_dir(spark, "good-dates"), ["arrival_date"])
     sinks.write_partitioned(bad, target, ["arrival_date"])
     return read_parquet(spark, target, bad.schema).select("uuid", "site", "arrival_date", "date")
 

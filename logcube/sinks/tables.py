@@ -137,7 +137,8 @@ def read_enriched_text(spark: SparkSession, path: str,
     """
     full = schemas.enriched_schema(with_partitions=True)
     body = T.StructType([f for f in full.fields if f.name not in partition_cols])
-    part_fields = [f for f in full.fields if f.name in partition_cols]
+    known = {f.name: f for f in full.fields}
+    part_fields = [known.get(c, T.StructField(c, T.StringType())) for c in partition_cols]
     read_schema = T.StructType([T.StructField("value", T.StringType())] + part_fields)
     lines = spark.read.schema(read_schema).text(path)
     if arrival_days is not None:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from logcube import schemas
 from logcube.operators import late, rollup
-from logcube.plans import daily, raw_logs
-from logcube.sinks import rollup_store
-from logcube.sinks import tables as sinks
-from logcube.sources.tables import ENRICHED, SITE_CONFIG, read_table
+from logcube.plans import daily, raw_logs, storage
+from logcube.sinks import day_loads, rollup_store
+from logcube.sources.tables import DAILY_ROLLUP, ENRICHED, PROXY_LINES, SITE_CONFIG, read_table
 from tests.helpers import bag
 
 
@@ -20,7 +20,7 @@ def test_daily_run_writes_every_good_line_and_refreshes_the_window(spark, sf001,
     enriched_out, store = f"{scratch}/enriched", f"{scratch}/rollup"
     report = daily.run_daily(spark, sf001, day.isoformat(), dt.datetime(2024, 3, 21, 8),
                              enriched_out, store)
-    written = sinks.read_enriched_text(spark, enriched_out)
+    written = day_loads.read_rows(spark, enriched_out)
 
     good = raw_logs.raw_line_validation(spark, sf001, quarantine=f"{scratch}/q") \
         .where(F.col("arrival_date") == F.lit(day)).agg(F.sum("good")).first()[0]
@@ -39,3 +39,41 @@ def test_daily_run_writes_every_good_line_and_refreshes_the_window(spark, sf001,
     got = rollup_store.read_store(spark, store).where(F.col("day").between(F.lit(lo), F.lit(hi)))
     assert bag(map(tuple, got.select(*schemas.ROLLUP_COLUMNS).collect())) == \
         bag(map(tuple, expected.select(*schemas.ROLLUP_COLUMNS).collect()))
+
+
+def test_rerun_replaces_the_arrival_day_and_keeps_late_merges(spark, sf0001, scratch):
+    first, second = dt.date(2024, 3, 20), dt.date(2024, 3, 21)
+    old = read_table(spark, sf0001, DAILY_ROLLUP).agg(F.min("day")).first()[0]
+    out, store, changed = f"{scratch}/enriched", f"{scratch}/rollup", f"{scratch}/tables"
+    run = lambda tables, day: daily.run_daily(spark, tables, day.isoformat(), dt.datetime(2024, 3, 22), out, store)
+    requests = lambda day: rollup_store.read_store(spark, store).where(F.col("day") == F.lit(day)).agg(F.sum("count")).first()[0]
+    run(sf0001, first)
+    rows = read_table(spark, sf0001, ENRICHED).limit(5).withColumn("datetime", F.lit(f"{old} 12:00:00Z").cast("timestamp"))
+    before = requests(old)
+    rollup_store.merge_batch(spark, store, rows, "late")
+    run(sf0001, second)
+    kept = day_loads.read_rows(spark, out, second, second).count()
+
+    # The same tables, but for half of the first day's lines.
+    os.mkdir(changed)
+    for name in os.listdir(sf0001):
+        if name != f"{PROXY_LINES}.parquet":
+            os.symlink(f"{sf0001}/{name}", f"{changed}/{name}")
+    lines = read_table(spark, sf0001, PROXY_LINES).where((F.col("arrival_date") != F.lit(first)) | (F.col("line_no") % 2 == 0))
+    lines.write.parquet(f"{changed}/{PROXY_LINES}.parquet")
+    run(changed, first)
+
+    counts = {r.arrival_date: r for r in raw_logs.raw_line_validation(spark, changed, f"{scratch}/q").groupBy("arrival_date").agg(
+        F.sum("good").alias("good"), F.sum("malformed").alias("malformed")).collect()}
+    assert day_loads.read_rows(spark, out, first, first).count() == counts[first].good
+    assert day_loads.read_rows(spark, out, second, second).count() == kept == counts[second].good
+    assert day_loads.read_malformed(spark, out).count() == counts[first].malformed + counts[second].malformed
+    assert requests(old) == before + 5
+
+
+def test_bad_and_good_folder_dates_add_up(spark, sf0001, scratch):
+    bad = storage.quarantine_bad_dates(spark, sf0001, f"{scratch}/bad", f"{scratch}/good")
+    good = spark.read.parquet(f"{scratch}/good")
+    every = read_table(spark, sf0001, ENRICHED)
+    assert bad.count() > 0
+    assert bag(map(tuple, bad.select("uuid").union(good.select("uuid")).collect())) == bag(map(tuple, every.select("uuid").collect()))

@@ -29,6 +29,8 @@ CASES = [
     (reports.org_snapshot_changes, reports.ORG_SNAPSHOT_CHANGES_SQL),
     (reports.enrich_users, reports.ENRICH_USERS_SQL),
     (reports.enrich_org, reports.ENRICH_ORG_SQL),
+    (reports.denied_category_trend, reports.DENIED_CATEGORY_TREND_SQL),
+    (reports.user_session_activity, reports.USER_SESSION_ACTIVITY_SQL),
     (reports.arrival_lag_profile, reports.ARRIVAL_LAG_PROFILE_SQL),
     (rollups.rollup_daily, rollups.ROLLUP_DAILY_SQL),
     (rollups.lookback_rollup_refresh, rollups.LOOKBACK_ROLLUP_REFRESH_SQL),
