@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from logcube import schemas
 from logcube.functions import timefmt
 from logcube.operators import enrich, late, normalize
+from logcube.operators.reports import ip_lookup
 from logcube.plans.raw_logs import missing_site_report
 from logcube.session import path_exists, work_dir
 from logcube.sinks import day_loads, rollup_store
+from logcube.sinks.tables import write_partitioned
 from logcube.sources import raw
 from logcube.sources.tables import (DAILY_ROLLUP, ENRICHED, ORG_SNAPSHOTS, PROXY_LINES,
                                     SITE_CONFIG, USER_DIRECTORY, read_table)
@@ -87,3 +89,48 @@ def daily_proxy_ingest(spark: SparkSession, tables_dir: str, arrival_date: str =
     run_daily(spark, tables_dir, arrival_date, loaded_at, f"{root}/enriched", f"{root}/rollup")
     written = day_loads.read_rows(spark, f"{root}/enriched")
     return enrich.enrich_org(written, read_table(spark, tables_dir, ORG_SNAPSHOTS), snapshot_date)
+
+
+def run_day_with_late_data(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-20",
+                           lookback: int = 5, out: str | None = None) -> DataFrame:
+    """The complete run of one arrival day, late rows included; what became of each event day.
+
+    After :func:`run_daily` the day's client addresses go to a side table and its late rows to a delta
+    table; late days that the rollup already has are merged into it, once.  Per event day: the branch it
+    took, the day's new rows, and the rollup's requests before and after.
+    """
+    root, day = out or work_dir(spark, "day-run"), dt.date.fromisoformat(run_date)
+    store, enriched_out = f"{root}/rollup", f"{root}/enriched"
+    if not path_exists(spark, store):
+        rollup_store.init_store(read_table(spark, tables_dir, DAILY_ROLLUP), store)
+
+    def requests(name: str) -> DataFrame:
+        """The rollup's requests per day as of now, saved before the store changes again."""
+        totals = rollup_store.read_store(spark, store).groupBy("day").agg(F.sum("count").alias(name))
+        path = work_dir(spark, f"requests-{name}")
+        totals.write.parquet(path)
+        return spark.read.schema(totals.schema).parquet(path)
+
+    before = requests("before")
+    loaded_at = dt.datetime.fromisoformat(run_date) + dt.timedelta(days=1, hours=8)
+    sites = run_daily(spark, tables_dir, run_date, loaded_at, enriched_out, store, lookback)
+    sites.withColumn("arrival_date", F.lit(day)).write.mode("append").parquet(f"{root}/sites")
+
+    rows = day_loads.read_rows(spark, enriched_out, day, day)
+    event_day = timefmt.utc_day("datetime")
+    late_rows = rows.where(late.is_late(event_day, F.col("arrival_date"), lookback))
+    addresses = ip_lookup(rows).withColumn("arrival_date", F.lit(day))
+    write_partitioned(addresses, f"{root}/addresses", ["site", "arrival_date"])
+    write_partitioned(late_rows, f"{root}/delta", ["arrival_date"])
+    rollup_store.merge_batch(spark, store, late_rows, f"late-{run_date}")
+    after = requests("after")
+
+    first, last = late.event_window(day, lookback)
+    window = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+    arrived = rows.groupBy(event_day.alias("day")).agg(F.count("*").alias("arrived"))
+    branch = (F.when(F.col("day").isNull(), "undated").when(F.col("day") > F.lit(last), "future")
+              .when(F.col("day") >= F.lit(first), "rebuilt").when(F.col("before").isNotNull(), "merged")
+              .otherwise("delta"))
+    days = arrived.join(window, "day", "full_outer").join(before, "day", "left").join(after, "day", "left")
+    return days.select("day", branch.alias("branch"), *[
+        F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("arrived", "before", "after")])

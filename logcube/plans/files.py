@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logcube.operators import files
 from logcube.session import path_exists, work_dir
+from logcube.sinks import intake
 from logcube.sinks import tables as sinks
 from logcube.sources.tables import FILE_LISTING, PROXY_LINES, read_table
 
@@ -44,6 +45,13 @@ def mark_processed(spark: SparkSession, tables_dir: str, folder: str = "rawdata/
     return staged
 
 
+def consume_landed_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Take in every landed file once; return what became of each file."""
+    target = out or work_dir(spark, "intake")
+    intake.take_in(read_table(spark, tables_dir, PROXY_LINES), target)
+    return intake.read_ledger(spark, target).select(*intake.FILE, "outcome", "lines")
+
+
 def stage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, bytes and lines per site and processing stage."""
     return files.stage_metrics(_listing(spark, tables_dir), read_table(spark, tables_dir, PROXY_LINES))
@@ -70,6 +78,15 @@ FROM file_listing WHERE zone = 'raw' AND contains(path, '/rawdata/2024/03/05/')
   AND NOT ends_with(regexp_extract(path, '([^/]*)$', 1), '.processed')
 """
 
+CONSUME_LANDED_FILES_SQL = r"""
+WITH f AS (SELECT site, arrival_date, file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name, count(*) AS n
+           FROM proxy_lines GROUP BY 1, 2, 3),
+o AS (SELECT *, CASE WHEN ends_with(name, '.processed') THEN 'marked'
+                     WHEN arrival_date > min(arrival_date) OVER (PARTITION BY site, regexp_replace(name, '\.processed$', ''))
+                     THEN 'repeat' ELSE 'consumed' END AS outcome FROM f)
+SELECT site, arrival_date, file_path, outcome, CASE WHEN outcome = 'consumed' THEN n ELSE 0 END AS lines FROM o
+"""
+
 STAGE_METRICS_SQL = r"""
 WITH p AS (SELECT site, zone, path, max(size_bytes) AS size_bytes FROM file_listing GROUP BY 1, 2, 3),
 z AS (SELECT site, zone, count(*) AS files, sum(size_bytes) AS bytes FROM p GROUP BY 1, 2),

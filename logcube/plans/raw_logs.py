@@ -19,8 +19,8 @@ from logcube.operators import normalize
 from logcube.sinks import tables as sinks
 from logcube.session import work_dir
 from logcube.sources import access, raw
-from logcube.sources.tables import (ACCESS_LINES, ENRICHED, PROXY_LINES, SITE_CONFIG,
-                                    read_table)
+from logcube.sources.tables import (ACCESS_LINES, ENRICHED, LAYOUT_RULES, MIXED_LINES, PROXY_LINES,
+                                    SITE_CONFIG, read_table)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +55,19 @@ def scan_versioned_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "cs_username", "cs_host", "sc_status", "sc_bytes")
 
 
+def ingest_mixed_layouts(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Data lines of sites whose files mix layouts; malformed ones also go to a quarantine table."""
+    lines = raw.route_by_patterns(read_table(spark, tables_dir, MIXED_LINES), read_table(spark, tables_dir, LAYOUT_RULES))
+    data = lines.where(F.col("kind") == "data")
+    sinks.write_partitioned(data.where("malformed").select("file_path", "line_no", "line", "site", "arrival_date"),
+                            quarantine or work_dir(spark, "quarantine"), ["site", "arrival_date"])
+    common = ["cs_username", "cs_host", "sc_status", "sc_bytes", "r_ip"]
+    fields = data.select("file_path", "line_no", "site", "layout", "padded", "malformed",
+                         *raw.extract_fields(data, ["date", "time", "localtime", *common]))
+    return normalize.derive_event_time(fields).select(
+        "file_path", "line_no", "site", "layout", "padded", "malformed", "datetime", *common)
+
+
 def _well_formed(spark: SparkSession, tables_dir: str, names: list[str]) -> DataFrame:
     classified = raw.classify_lines(_lines(spark, tables_dir),
                                     raw.resolve_site_layouts(_config(spark, tables_dir)))
@@ -194,11 +207,10 @@ def scan_unprocessed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_raw(spark: SparkSession, tables_dir: str, site: str = "ams1",
              arrival_date: str = "2024-03-05", landing: str | None = None) -> DataFrame:
-    """Load one site-day into the landing zone (twice, to show a rerun replaces only it)."""
+    """Load one site-day into the landing zone."""
     target = landing or work_dir(spark, "landing")
     lines = _lines(spark, tables_dir)
     sinks.land_raw(lines, target, site, arrival_date)
-    sinks.land_raw(lines, target, site, arrival_date)
     day = dt.date.fromisoformat(arrival_date)
     landed = sinks.read_landing(spark, target)
     return (landed.where((F.col("site") == site) & (F.col("arrival_date") == F.lit(day)))

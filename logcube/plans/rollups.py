@@ -23,13 +23,18 @@ def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DAILY_ROLLUP)
 
 
-def _store_from_table(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A fresh store seeded with the stored rollup table."""
+def _store_from_table(spark: SparkSession, tables_dir: str, name: str, days: list[dt.date] | None = None) -> str:
+    """A fresh store seeded with the stored rollup table, or with some days of it."""
     path = work_dir(spark, name)
-    rollup_store.init_store(_stored(spark, tables_dir), path)
+    stored = _stored(spark, tables_dir)
+    rollup_store.init_store(stored if days is None else stored.where(F.col("day").isin(days)), path)
     return path
 
 
+def _days_of(rows: DataFrame) -> list[dt.date]:
+    return rollup_store.event_days(rows.select(timefmt.utc_day("datetime").alias("day")))
+
+
 def rollup_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All enriched rows rolled up by UTC day and the 33 dimensions."""
     return rollup.rollup_daily(_enriched(spark, tables_dir))
@@ -48,8 +53,8 @@ def lookback_rollup_refresh(spark: SparkSession, tables_dir: str, run_date: str
 def late_rollup_merge(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-20",
                       lookback: int = 5) -> DataFrame:
     """Merge one run's too-late rows into the stored days they touch; return those days."""
-    path = _store_from_table(spark, tables_dir, "rollup-late")
     late_rows = late.late_rows(_enriched(spark, tables_dir), run_date, lookback)
+    path = _store_from_table(spark, tables_dir, "rollup-late", _days_of(late_rows))
     merged_days = rollup_store.merge_batch(spark, path, late_rows, f"late-{run_date}")
     stored = rollup_store.read_store(spark, path)
     return stored.join(merged_days, "day", "left_semi").select(*schemas.ROLLUP_COLUMNS)
@@ -89,8 +94,8 @@ def replay_late_merge(spark: SparkSession, tables_dir: str, run_date: str = "202
     Per affected day: requests stored before, after the first and after the
     second merge.  Each snapshot is written out before the next merge.
     """
-    path = _store_from_table(spark, tables_dir, "rollup-replay")
     late_rows = late.late_rows(_enriched(spark, tables_dir), run_date, lookback)
+    path = _store_from_table(spark, tables_dir, "rollup-replay", _days_of(late_rows))
 
     def totals(name: str) -> DataFrame:
         snap = work_dir(spark, name)

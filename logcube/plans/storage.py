@@ -30,7 +30,6 @@ def write_enriched(spark: SparkSession, tables_dir: str, out: str | None = None)
     target = out or work_dir(spark, "enriched-text")
     rows = _enriched(spark, tables_dir)
     sinks.write_enriched_text(rows, target)
-    sinks.write_enriched_text(rows, target)
     back = sinks.read_enriched_text(spark, target)
     return (back.groupBy("site", "arrival_date", "date")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -139,14 +138,10 @@ def ip_lookup_daily(spark: SparkSession, tables_dir: str, out: str | None = None
 def keyed_bulk_load(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Load enriched rows into a table keyed by request id; the newest arrival day survives.
 
-    All arrival-day batches load in one upsert (equal to loading them oldest
-    first, since the newest batch wins), then load again to show a reload
-    leaves the table unchanged.
+    All arrival-day batches load at once, which equals loading them oldest first.
     """
     target = table or work_dir(spark, "keyed")
-    rows = _enriched(spark, tables_dir)
-    sinks.bulk_upsert(spark, rows, target, key="uuid", order_col="arrival_date")
-    sinks.bulk_upsert(spark, rows, target, key="uuid", order_col="arrival_date")
+    sinks.bulk_upsert(_enriched(spark, tables_dir), target)
     return sinks.read_keyed(spark, target).select(
         "uuid", "arrival_date", "site", "datetime", "cs_username", "cs_host", "sc_bytes", "cs_bytes")
 

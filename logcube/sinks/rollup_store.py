@@ -70,7 +70,8 @@ def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: in
     per_day = staged.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
     shards = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows))).cast("int")
     key = F.xxhash64(*[F.coalesce(F.col(d).cast("string"), F.lit("\u0000")) for d in dims])
-    sharded = (staged.join(per_day.select("day", shards.alias("_shards")), "day")
+    # One row per calendar day, so it stays small however many rows a day has.
+    sharded = (staged.join(F.broadcast(per_day.select("day", shards.alias("_shards"))), "day")
                .withColumn("_shard", F.pmod(key, F.col("_shards")))
                .repartition("day", "_shard")
                .drop("_shards", "_shard"))
@@ -157,6 +158,11 @@ def write_interval(spark: SparkSession, new_rollup: DataFrame, path: str,
     _write_days(out, path, dims, target_rows)
 
 
+def event_days(rollup_rows: DataFrame) -> list[dt.date]:
+    """The calendar days that rollup rows touch."""
+    return [r.day for r in rollup_rows.select("day").distinct().collect()]
+
+
 def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id: str,
                 dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
                 only_stored_days: bool = True,
@@ -170,11 +176,11 @@ def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id
     """
     new_agg = rollup_daily(detail_rows, dims).persist(StorageLevel.MEMORY_AND_DISK)
     touched = new_agg.select("day").distinct()
-    # Only the touched days of the store are read: the semi join on the
-    # partition column lets Spark prune every other day's files.
-    stored = read_store(spark, path).join(touched, "day", "left_semi")
+    # At most one value per calendar day; as literals they prune the other days' files.
+    in_batch = F.col("day").isin(event_days(new_agg))
+    stored = read_store(spark, path).where(in_batch)
     has_rows = stored.select("day").distinct().withColumn("_has_rows", F.lit(True))
-    ledger = read_ledger(spark, path, dims).join(touched, "day", "left_semi")
+    ledger = read_ledger(spark, path, dims).where(in_batch)
     candidates = touched.join(has_rows, "day", "left").join(ledger, "day", "left")
     if only_stored_days:
         candidates = candidates.where(F.col("_has_rows"))

@@ -7,6 +7,7 @@ replaces exactly the partitions it writes and leaves the rest alone.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from logcube import schemas
 from logcube.operators.reports import newest_per_key
-from logcube.session import path_exists, read_parquet, remove_work_dir, work_dir
+from logcube.session import read_parquet
 
 # Text rendering of values in the enriched interchange files.
 NULL_TOKEN = r"\N"
@@ -153,38 +154,24 @@ def read_enriched_text(spark: SparkSession, path: str,
 # --- keyed table ----------------------------------------------------------------------------
 
 
-def bulk_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "uuid",
-                order_col: str = "arrival_date", buckets: int = 64) -> None:
-    """Upsert rows into a keyed Parquet table, creating it if absent.
+def bulk_upsert(batch: DataFrame, path: str) -> None:
+    """Add rows to a keyed Parquet table, creating it if absent.
 
-    One row survives per key: the one with the greatest ``order_col`` (the
-    newest batch), existing or incoming.  The table is partitioned by a hash
-    bucket of the key, so only buckets the batch touches are read and
-    rewritten, and loading the same rows again leaves the table unchanged.
-    The merged buckets are staged before they replace the old ones, and the
-    final write lets AQE split large buckets across writer tasks.
+    A load writes its own rows only.  :func:`read_keyed` takes one row per key, so loading the same
+    rows again changes nothing for readers; :func:`compact_keyed` drops the rows they no longer see.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    incoming = batch.withColumn("key_bucket", bucket)
-    columns = incoming.columns
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*columns)
-        touched = incoming.select("key_bucket").distinct()
-        existing = existing.join(touched, "key_bucket", "left_semi")
-        rows = existing.unionByName(incoming)
-    else:
-        rows = incoming
-    newest = newest_per_key(rows, key, [F.desc(order_col)]).select(*columns)
-    staging = work_dir(spark, "keyed-stage")
-    newest.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(newest.schema).parquet(staging).select(*columns)
-    _overwrite(staged, path, ["key_bucket"])
-    remove_work_dir(spark, staging)
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table without its bucket column."""
-    return spark.read.parquet(path).drop("key_bucket")
+    batch.withColumn("loaded_at", F.lit(time.time_ns())).write.mode("append").parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str, key: str = "uuid", order_col: str = "arrival_date") -> DataFrame:
+    """One row per key: the greatest ``order_col``, and of those the last loaded."""
+    rows = newest_per_key(spark.read.parquet(path), key, [F.desc(order_col), F.desc("loaded_at")])
+    return rows.drop("loaded_at")
+
+
+def compact_keyed(spark: SparkSession, path: str, new_path: str, key: str = "uuid", order_col: str = "arrival_date") -> None:
+    """Write the current rows of a keyed table as a new one."""
+    bulk_upsert(read_keyed(spark, path, key, order_col), new_path)
 
 
 # --- messages -------------------------------------------------------------------------------

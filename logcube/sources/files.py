@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcube.functions.text import base_name
+from logcube.sources.raw import file_lines, number_lines
 
 PROCESSED_SUFFIX = ".processed"
 
@@ -30,16 +31,17 @@ def list_files(spark: SparkSession, roots: Sequence[str] | str) -> DataFrame:
             .select("path", base_name("path").alias("file_name"), "size_bytes", "modified_at"))
 
 
-def read_unprocessed(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of every file below ``root`` not yet marked consumed, numbered from 1.
+def read_unprocessed(spark: SparkSession, root: str, consumed: DataFrame | None = None) -> DataFrame:
+    """Lines of every file below ``root`` not yet consumed, numbered from 1.
 
-    Files are read whole (gzip is unsplittable anyway) so every line gets its
-    position; the name filter on the file metadata prunes marked files before
-    they are read.
+    Left out are files marked by name, and those whose ``path`` is in ``consumed``, a ledger that
+    names files as :func:`list_files` does.
     """
-    files = (spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-             .where(~F.col("_metadata.file_name").endswith(PROCESSED_SUFFIX))
-             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
-    body = F.regexp_replace("value", r"\n$", "")
-    return (files.select("file_path", F.posexplode(F.split(body, "\r?\n")).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    lines = file_lines(spark.read.option("recursiveFileLookup", True), root)
+    lines = lines.where(~base_name("file_path").endswith(PROCESSED_SUFFIX))
+    numbered = number_lines(lines).select("file_path", "line_no", "line")
+    if consumed is None:
+        return numbered
+    # Listings write local paths as file:/x, the text reader as file:///x.
+    plain = lambda c: F.regexp_replace(c, "^file:/+", "/")
+    return numbered.join(consumed.select(plain("path").alias("_path")), plain("file_path") == F.col("_path"), "left_anti")

@@ -17,12 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from logcube import schemas
 from logcube.functions.fields import (field_at, field_values, is_comment, is_data_line, is_empty,
                                       split_fields)
+from logcube.functions.text import base_name, strip
 
 
 def layout_fields(layout: str, pad: bool = False) -> list[str]:
@@ -34,6 +37,14 @@ def layout_fields(layout: str, pad: bool = False) -> list[str]:
     return schemas.padded(fields) if pad else list(fields)
 
 
+def _field_count() -> Column:
+    """Number of fields of a row's ``layout``, with the blank pad field where ``padded``."""
+    count = F.lit(None).cast("int")
+    for name, fields in schemas.LAYOUTS.items():
+        count = F.when(F.col("layout") == name, F.lit(len(fields)) + F.col("padded").cast("int")).otherwise(count)
+    return count
+
+
 def resolve_site_layouts(site_config: DataFrame, active_only: bool = True) -> DataFrame:
     """Per site: resolved layout name, padding, and expected field count.
 
@@ -48,11 +59,7 @@ def resolve_site_layouts(site_config: DataFrame, active_only: bool = True) -> Da
     resolved = cfg.select(
         F.trim("site").alias("site"), "source", name.alias("layout"), pad.alias("padded"),
         "utc_offset_minutes", "active")
-    n_fields = F.lit(None).cast("int")
-    for lname, fields in schemas.LAYOUTS.items():
-        n_fields = F.when(resolved["layout"] == lname,
-                          F.lit(len(fields)) + F.col("padded").cast("int")).otherwise(n_fields)
-    return resolved.withColumn("n_fields", n_fields)
+    return resolved.withColumn("n_fields", _field_count())
 
 
 def route_by_file_name(classified: DataFrame,
@@ -72,11 +79,7 @@ def route_by_file_name(classified: DataFrame,
         layout = F.when(hit, F.lit(rule_layout)).otherwise(layout)
         padded = F.when(hit, F.lit(rule_pad)).otherwise(padded)
     routed = classified.withColumn("layout", layout).withColumn("padded", padded)
-    n_fields = F.lit(None).cast("int")
-    for lname, fields in schemas.LAYOUTS.items():
-        n_fields = F.when(F.col("layout") == lname,
-                          F.lit(len(fields)) + F.col("padded").cast("int")).otherwise(n_fields)
-    return (routed.withColumn("n_fields", n_fields)
+    return (routed.withColumn("n_fields", _field_count())
             .withColumn("malformed", F.when(F.col("kind") == "data",
                                             F.size("tokens") != F.col("n_fields"))))
 
@@ -95,6 +98,38 @@ def _position(name: str, layout_col: Column, padded_col: Column) -> Column:
     return pos
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Add kind, tokens, values and malformed to lines that know their layout."""
+    kind = (F.when(is_empty("line"), F.lit("empty"))
+            .when(is_comment("line"), F.lit("comment"))
+            .otherwise(F.lit("data")))
+    tokens = F.when(is_data_line("line"), split_fields("line"))
+    return (lines
+            .withColumn("kind", kind)
+            .withColumn("tokens", tokens)
+            .withColumn("values", field_values(F.col("tokens")))
+            .withColumn("malformed", F.when(F.col("kind") == "data",
+                                            F.size("tokens") != F.col("n_fields"))))
+
+
+def route_by_patterns(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Classify lines of sites whose files mix layouts, each file by its base name.
+
+    ``rules`` has one row per site: its layout, and lists of name parts of files that use the
+    newest layout (``new_schema``, which wins) or have the blank field (``magic_space``).
+    """
+    def named_in(patterns: str) -> Column:
+        found = F.exists(patterns, lambda p: (strip(p) != "") & F.contains(base_name("file_path"), strip(p)))
+        return F.coalesce(found, F.lit(False))
+
+    per_site = rules.select("site", F.trim("layout").alias("_base"), "new_schema", "magic_space")
+    newest = named_in("new_schema")
+    routed = lines.join(per_site, "site").select(
+        *lines.columns, F.when(newest, F.lit(schemas.NEW_SCHEMA_LAYOUT)).otherwise(F.col("_base")).alias("layout"),
+        (~newest & named_in("magic_space")).alias("padded"))
+    return _split_lines(routed.withColumn("n_fields", _field_count()))
+
+
 def classify_lines(lines: DataFrame, site_layouts: DataFrame) -> DataFrame:
     """Join lines to their site's layout and classify them.
 
@@ -106,16 +141,7 @@ def classify_lines(lines: DataFrame, site_layouts: DataFrame) -> DataFrame:
     layouts = site_layouts.select("site", F.col("source").alias("site_source"), "layout",
                                   "padded", "n_fields", "utc_offset_minutes")
     joined = lines.join(layouts, on="site", how="inner")
-    kind = (F.when(is_empty("line"), F.lit("empty"))
-            .when(is_comment("line"), F.lit("comment"))
-            .otherwise(F.lit("data")))
-    tokens = F.when(is_data_line("line"), split_fields("line"))
-    return (joined
-            .withColumn("kind", kind)
-            .withColumn("tokens", tokens)
-            .withColumn("values", field_values(F.col("tokens")))
-            .withColumn("malformed", F.when(F.col("kind") == "data",
-                                            F.size("tokens") != F.col("n_fields"))))
+    return _split_lines(joined)
 
 
 def extract_fields(classified: DataFrame, names: Iterable[str]) -> list[Column]:
@@ -160,17 +186,28 @@ def scan_versioned_logs(lines: DataFrame, site_config: DataFrame,
     return data.select(*keep, "layout", "malformed", *extract_fields(data, names))
 
 
-def read_raw_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read landed raw files (plain or gzip) into a line table.
+def file_lines(reader: DataFrameReader | DataStreamReader, paths: list[str] | str) -> DataFrame:
+    """Lines of text files with the file and the block of it that they were read from."""
+    return reader.format("text").option("lineSep", "\n").load(paths).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", "\r$", "").alias("line"))
+
 
-    Each file is read whole so its lines can be numbered from 1, which row ids
-    and quarantine records depend on; gzip files are unsplittable anyway.
-    Columns: file_path, line_no, line.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``block`` by ``line_no``, the line's number in its file from 1.
+
+    A task reads a block's lines in order, so a line's number is its place in the block plus the
+    lines of the blocks before.  No file has to fit into one task.
     """
-    files = (spark.read.text(paths, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
-    body = F.regexp_replace("value", r"\n$", "")
-    return files.select(
-        "file_path",
-        F.posexplode(F.split(body, "\r?\n")).alias("pos", "line"),
-    ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    placed = lines.withColumn("_at", F.monotonically_increasing_id())
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("file_path", "block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).select(
+        "file_path", "block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return placed.join(blocks, ["file_path", "block"]).withColumn("line_no", number.cast("int")).select(
+        *[c for c in lines.columns if c != "block"], "line_no")
+
+
+def read_raw_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Read landed raw files (plain or gzip) into a line table: file_path, line_no, line."""
+    return number_lines(file_lines(spark.read, paths)).select("file_path", "line_no", "line")

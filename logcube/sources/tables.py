@@ -14,6 +14,8 @@ USER_DIRECTORY = "user_directory"
 ORG_SNAPSHOTS = "org_snapshots"
 DAILY_ROLLUP = "daily_rollup"
 FILE_LISTING = "file_listing"
+MIXED_LINES = "mixed_lines"
+LAYOUT_RULES = "layout_rules"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

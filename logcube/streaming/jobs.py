@@ -33,7 +33,7 @@ from logcube.operators import late as late_ops
 from logcube.operators.reports import ip_lookup
 from logcube.session import is_file, read_parquet
 from logcube.sinks import rollup_store
-from logcube.sources.raw import classify_lines, resolve_site_layouts
+from logcube.sources.raw import classify_lines, file_lines, number_lines, resolve_site_layouts
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,24 +57,18 @@ _RAW_PATH = r"/([^/]+)/rawdata/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$"
 
 
 def raw_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of raw files as they land below ``root`` (plain or gzip), numbered per file.
+    """Lines of raw files as they land below ``root`` (plain or gzip).
 
-    Each new file is read whole, so its lines get their positions; the site
-    and arrival day come from the ``<site>/rawdata/YYYY/MM/DD`` folders of
-    its path.  Columns: file_path, site, arrival_date, line_no, line.
+    The site and arrival day come from the ``<site>/rawdata/YYYY/MM/DD`` folders of the path.
+    Columns: file_path, block, line, site, arrival_date; a job numbers the lines of each micro-batch.
     """
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(root).select(F.col("_metadata.file_path").alias("file_path"), "value")
-    body = F.regexp_replace("value", r"\n$", "")
     day = F.concat_ws("-", *[F.regexp_extract("file_path", _RAW_PATH, i) for i in (2, 3, 4)])
-    return (files.select("file_path", F.posexplode(F.split(body, "\r?\n")).alias("pos", "line"))
-            .select("file_path",
-                    F.regexp_extract("file_path", _RAW_PATH, 1).alias("site"),
-                    F.try_to_date(day, "yyyy-MM-dd").alias("arrival_date"),
-                    (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    return file_lines(reader, root).select(
+        "*", F.regexp_extract("file_path", _RAW_PATH, 1).alias("site"),
+        F.try_to_date(day, "yyyy-MM-dd").alias("arrival_date"))
 
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -111,7 +105,8 @@ def stream_ingest_raw(spark: SparkSession, lines: DataFrame, site_config: DataFr
     layouts = resolve_site_layouts(site_config)
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch, layouts).persist()
+        numbered = number_lines(batch) if "block" in batch.columns else batch
+        classified = classify_lines(numbered, layouts).persist()
         try:
             counts = (classified.groupBy("file_path", "site", "arrival_date")
                       .agg(F.count(F.when(F.col("kind") == "data", 1)).cast("bigint").alias("data_lines"),

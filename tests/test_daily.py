@@ -77,3 +77,27 @@ def test_bad_and_good_folder_dates_add_up(spark, sf0001, scratch):
     every = read_table(spark, sf0001, ENRICHED)
     assert bad.count() > 0
     assert bag(map(tuple, bad.select("uuid").union(good.select("uuid")).collect())) == bag(map(tuple, every.select("uuid").collect()))
+
+
+def test_day_with_late_data_accounts_for_every_new_row(spark, sf001, scratch):
+    day, lo = dt.date(2024, 3, 20), dt.date(2024, 3, 15)
+    report = {r.day: r for r in daily.run_day_with_late_data(spark, sf001, out=scratch).collect()}
+    new = day_loads.read_rows(spark, f"{scratch}/enriched")
+    assert sum(r.arrived for r in report.values()) == new.count()
+    stored = {r.day: r.n for r in read_table(spark, sf001, DAILY_ROLLUP).groupBy("day").agg(F.sum("count").alias("n")).collect()}
+    history = read_table(spark, sf001, ENRICHED).withColumn("day", rollup.timefmt.utc_day("datetime"))
+    earlier = {r.day: r["count"] for r in history.where(
+        F.col("arrival_date").between(F.lit(day - dt.timedelta(6)), F.lit(day - dt.timedelta(1)))).groupBy("day").count().collect()}
+    assert {"rebuilt", "merged"} <= {r.branch for r in report.values()}
+    for at, r in report.items():
+        assert r.before == stored.get(at, 0)
+        if r.branch == "rebuilt":
+            assert lo <= at <= day and r.after == r.arrived + earlier.get(at, 0)
+        elif r.branch == "merged":
+            assert at < lo and at in stored and r.after == r.before + r.arrived
+        else:
+            assert r.after == r.before and (r.branch == "undated") == (at is None)
+    late_days = [d for d, r in report.items() if r.branch in ("merged", "delta")]
+    assert spark.read.parquet(f"{scratch}/delta").count() == sum(report[d].arrived for d in late_days)
+    again = {r.day: r for r in daily.run_day_with_late_data(spark, sf001, out=scratch).collect()}
+    assert {d: r.after for d, r in again.items()} == {d: r.after for d, r in report.items()}

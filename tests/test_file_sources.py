@@ -43,4 +43,29 @@ def test_list_files_names_and_sizes(spark, scratch):
 def test_read_raw_files_numbers_lines(spark, scratch):
     _write(f"{scratch}/f.log", "a\n\nb")
     rows = read_raw_files(spark, f"{scratch}/f.log").collect()
-    assert [(r.line_no, r.line) for r in rows] == [(1, "a"), (2, ""), (3, "b")]
+    assert sorted((r.line_no, r.line) for r in rows) == [(1, "a"), (2, ""), (3, "b")]
+
+
+def test_lines_of_a_file_split_over_tasks_keep_their_numbers(spark, scratch):
+    # Made-up lines of uneven length, ending in blank ones.
+    lines = [f"line {i} " + "x" * (i % 97) for i in range(5000)] + ["", ""]
+    _write(f"{scratch}/big.log", "".join(f"{line}\r\n" for line in lines))
+    _write(f"{scratch}/small.log", "a\n\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_raw_files(spark, [f"{scratch}/big.log", f"{scratch}/small.log"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    of = lambda name: sorted((r.line_no, r.line) for r in rows if r.file_path.endswith(name))
+    assert of("big.log") == list(enumerate(lines, 1))
+    assert of("small.log") == [(1, "a"), (2, "")]
+
+
+def test_files_in_the_ledger_are_skipped(spark, scratch):
+    _write(f"{scratch}/land/a.log", "1\n2\n")
+    ledger = list_files(spark, f"{scratch}/land")
+    ledger.write.parquet(f"{scratch}/ledger")
+    _write(f"{scratch}/land/b.log", "3\n")
+    rows = read_unprocessed(spark, f"{scratch}/land", spark.read.parquet(f"{scratch}/ledger")).collect()
+    assert [(r.line_no, r.line) for r in rows] == [(1, "3")]

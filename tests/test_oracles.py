@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from logcube.plans import files, raw_logs, reports, rollups, storage, streams
+from logcube.plans import behaviour, files, raw_logs, reports, rollups, storage, streams
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -32,6 +32,9 @@ CASES = [
     (reports.denied_category_trend, reports.DENIED_CATEGORY_TREND_SQL),
     (reports.user_session_activity, reports.USER_SESSION_ACTIVITY_SQL),
     (reports.arrival_lag_profile, reports.ARRIVAL_LAG_PROFILE_SQL),
+    (behaviour.attribute_anonymous_requests, behaviour.ATTRIBUTE_ANONYMOUS_REQUESTS_SQL),
+    (behaviour.host_contact_regularity, behaviour.HOST_CONTACT_REGULARITY_SQL),
+    (behaviour.user_upload_baseline, behaviour.USER_UPLOAD_BASELINE_SQL),
     (rollups.rollup_daily, rollups.ROLLUP_DAILY_SQL),
     (rollups.lookback_rollup_refresh, rollups.LOOKBACK_ROLLUP_REFRESH_SQL),
     (rollups.lookback_slice_summary, rollups.LOOKBACK_SLICE_SUMMARY_SQL),
@@ -58,6 +61,7 @@ CASES = [
     (files.file_manifest, files.FILE_MANIFEST_SQL),
     (files.new_files, files.NEW_FILES_SQL),
     (files.mark_processed, files.MARK_PROCESSED_SQL),
+    (files.consume_landed_files, files.CONSUME_LANDED_FILES_SQL),
     (files.stage_metrics, files.STAGE_METRICS_SQL),
     (raw_logs.union_sites, raw_logs.UNION_SITES_SQL),
     (raw_logs.scan_unprocessed, raw_logs.SCAN_UNPROCESSED_SQL),

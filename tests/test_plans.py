@@ -64,3 +64,14 @@ def test_null_keys_spread_when_the_lookup_is_shuffled(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_store_merge_reads_only_the_days_it_touches(spark, sf001, scratch):
+    import datetime as dt
+
+    from logcube.sinks import rollup_store
+    from logcube.sources.tables import DAILY_ROLLUP, read_table
+    rollup_store.init_store(read_table(spark, sf001, DAILY_ROLLUP), f"{scratch}/store")
+    from pyspark.sql import functions as F
+    stored = rollup_store.read_store(spark, f"{scratch}/store").where(F.col("day").isin([dt.date(2024, 3, 1)]))
+    assert "(day#" in _formatted(stored).split("PartitionFilters:")[1].split("\n")[0]

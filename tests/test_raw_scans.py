@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from logcube import schemas
 from logcube.functions.fields import field_values, split_fields
 from logcube.plans import raw_logs
 from tests.plain_parse import parse_time, resolved_layout, split_line
@@ -217,3 +218,30 @@ def test_route_by_file_name_overrides_layout(spark):
         ("BASIC_B", False, "2024-01-01")
     assert (rows["new_v3.log"].layout, rows["new_v3.log"].malformed) == ("BASIC_B_V3", False)
     assert rows["new_v3.log"].localtime == "[01/Jan/2024:00:00:00 +0000]"
+
+
+def test_mixed_layouts_match_python(spark, tables, scratch):
+    rules = {r["site"]: r for r in _rows(tables, "layout_rules")}
+
+    def hit(name: str, patterns: list | None) -> bool:
+        return any(p.strip() in name for p in patterns or [] if p and p.strip())
+
+    expected = collections.Counter()
+    for r in _rows(tables, "mixed_lines"):
+        rule = rules.get(r["site"])
+        if not rule or r["line"] == "" or r["line"].startswith("#"):
+            continue
+        name = r["file_path"].rsplit("/", 1)[-1]
+        newest = hit(name, rule["new_schema"])
+        layout, padded = resolved_layout({"new_schema": newest, "layout": rule["layout"], "magic_space": hit(name, rule["magic_space"])})[0], \
+            not newest and hit(name, rule["magic_space"])
+        fields = schemas.padded(schemas.LAYOUTS[layout]) if padded else schemas.LAYOUTS[layout]
+        values = split_line(r["line"])
+        bad = len(values) != len(fields)
+        rec = {} if bad else dict(zip(fields, values))
+        expected[(r["file_path"], r["line_no"], r["site"], layout, padded, bad, parse_time(rec),
+                  *[rec.get(c) for c in ("cs_username", "cs_host", "sc_status", "sc_bytes", "r_ip")])] += 1
+    got = raw_logs.ingest_mixed_layouts(spark, tables, f"{scratch}/bad")
+    assert collections.Counter(map(tuple, got.collect())) == expected
+    assert {k[4] for k in expected} == {True, False} and any(k[6] for k in expected)
+    assert spark.read.parquet(f"{scratch}/bad").count() == sum(n for k, n in expected.items() if k[5])

@@ -55,12 +55,17 @@ def test_bulk_upsert_newest_wins_and_reload_is_idempotent(spark, scratch):
     path = f"{scratch}/keyed"
     old = spark.createDataFrame([("a", dt.date(2024, 1, 1), "old"), ("b", dt.date(2024, 1, 1), "b1")], schema)
     new = spark.createDataFrame([("a", dt.date(2024, 1, 2), "new"), ("a", dt.date(2024, 1, 2), "new")], schema)
-    sinks.bulk_upsert(spark, old, path, buckets=4)
-    sinks.bulk_upsert(spark, new, path, buckets=4)
+    sinks.bulk_upsert(old, path)
+    sinks.bulk_upsert(new, path)
     first = sorted(map(tuple, sinks.read_keyed(spark, path).collect()))
-    sinks.bulk_upsert(spark, new, path, buckets=4)
-    sinks.bulk_upsert(spark, old, path, buckets=4)
+    stored = spark.read.parquet(path).count()
+    sinks.bulk_upsert(new, path)
+    assert spark.read.parquet(path).count() == stored + new.count()
+    sinks.bulk_upsert(old, path)
     assert sorted(map(tuple, sinks.read_keyed(spark, path).collect())) == first
+    sinks.compact_keyed(spark, path, f"{scratch}/compact")
+    assert spark.read.parquet(f"{scratch}/compact").count() == 2
+    assert sorted(map(tuple, sinks.read_keyed(spark, f"{scratch}/compact").collect())) == first
     assert first == [("a", dt.date(2024, 1, 2), "new"), ("b", dt.date(2024, 1, 1), "b1")]
 
 
