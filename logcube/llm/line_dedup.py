@@ -1,10 +1,10 @@
 """Removal of runs of lines that repeat earlier ones, found by winnowing.
 
-Lines are hashed.  In every window of about ``run_words`` words the line with the smallest hash is a
-fingerprint, so two texts that share a run that long pick the same line of it.  A fingerprint,
-together with a neighbour, is joined to its first position in the corpus, never to all others.  The
-match then extends both ways over all lines in step, and runs that reach ``run_words`` words are
-deleted at their later position.
+Lines are hashed.  A span is the fewest lines from one line on, or back from it, that hold
+``run_words`` words; the spans inside a repeated run cover all of it.  The smallest line hash of a
+span is its fingerprint, which equal spans share, so only spans whose fingerprint stands in two
+places are compared.  They are compared as a whole: every span but the first of its equals is
+deleted, whatever surrounds it and however common its single lines are.
 """
 
 from __future__ import annotations
@@ -16,46 +16,50 @@ from logcube.llm.membership import split_by_membership
 from logcube.session import read_parquet, table_path, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+LINES = 1 << 31
 
 
 def repeated_lines(docs: DataFrame, run_words: int, row_id: str, text: str) -> DataFrame:
     """``doc, body, lines``: numbers of the lines to delete, from 0, by id and hash of the text."""
     spark = docs.sparkSession
-    path = work_dir(spark, "line-hashes")
+    path = work_dir(spark, "line-spans")
     hashed = F.transform(F.split(text, "\n"), lambda x: F.struct(
         F.xxhash64(F.trim(x)).alias("hash"), F.regexp_count(x, F.lit(WORD)).cast("long").alias("words")))
     # Rows that repeat both id and text are one document here.
-    docs.where(F.col(text).isNotNull() & F.col(row_id).isNotNull()).select(
+    lines = docs.where(F.col(text).isNotNull() & F.col(row_id).isNotNull()).select(
         F.col(row_id).alias("doc"), F.xxhash64(text).alias("body"), hashed.alias("lines")).groupBy("doc", "body").agg(
         F.first("lines").alias("lines")).select("doc", "body", F.posexplode("lines").alias("line", "of")).select(
-        "doc", "body", "line", "of.hash", "of.words").write.parquet(path)
-    lines = read_parquet(spark, path, spark.read.parquet(path).schema)
+        "doc", "body", "line", "of.hash", "of.words")
 
+    # Places count words, then lines, so that no two lines share one and a frame ends with a span's last line.
     inside = Window.partitionBy("doc", "body")
-    by_line = inside.orderBy("line")
-    ahead = inside.orderBy("start").rangeBetween(Window.currentRow, run_words - 1)
-    placed = lines.withColumn("start", F.sum("words").over(by_line) - F.col("words")).withColumn(
-        "before", F.lag("hash").over(by_line)).withColumn("after", F.lead("hash").over(by_line))
-    picked = placed.select(F.min(F.when(F.col("words") > 0, F.struct(
-        "hash", "line", "doc", "body", "words", "before", "after"))).over(ahead).alias("f")).where("f is not null").select("f.*").distinct()
-    keys = F.array(F.when(F.col("words") >= run_words, F.xxhash64("hash", F.lit("alone"))),
-                   F.when(F.col("before").isNotNull(), F.xxhash64("before", "hash", F.lit("before"))),
-                   F.when(F.col("after").isNotNull(), F.xxhash64("hash", "after", F.lit("after"))))
-    prints = picked.select("doc", "body", "line", F.explode(keys).alias("key")).where("key is not null")
-    first = prints.groupBy("key").agg(F.min(F.struct("doc", "body", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    steps = prints.join(first, "key").where(F.struct("doc", "body", "line") > F.col("first")).select(
-        F.col("doc").alias("d"), F.col("body").alias("b"), F.col("first.doc").alias("first_doc"),
-        F.col("first.body").alias("first_body"), (F.col("line") - F.col("first.line")).alias("shift")).distinct()
-
-    later = lines.join(steps, (F.col("doc") == F.col("d")) & (F.col("body") == F.col("b"))).select(
-        "doc", "body", "line", "hash", "words", "first_doc", "first_body", "shift", (F.col("line") - F.col("shift")).alias("at"))
-    earlier = lines.select(F.col("doc").alias("first_doc"), F.col("body").alias("first_body"), F.col("line").alias("at"), "hash")
-    same = later.join(earlier, ["first_doc", "first_body", "at", "hash"])
-    along = Window.partitionBy("doc", "body", "first_doc", "first_body", "shift")
-    runs = same.withColumn("run", F.col("line") - F.row_number().over(along.orderBy("line")))
-    whole = Window.partitionBy("doc", "body", "first_doc", "first_body", "shift", "run")
-    return runs.withColumn("run_words", F.sum("words").over(whole)).where(F.col("run_words") >= run_words).groupBy(
-        "doc", "body").agg(F.collect_set("line").alias("lines"))
+    placed = lines.withColumn("end", F.sum("words").over(inside.orderBy("line")) * LINES + F.col("line")).withColumn(
+        "start", F.col("end") - F.col("words") * LINES)
+    onward = inside.orderBy("start").rangeBetween(Window.currentRow, run_words * LINES - 1)
+    back = inside.orderBy("end").rangeBetween(1 - run_words * LINES, Window.currentRow)
+    for name, frame in (("onward", onward), ("back", back)):
+        placed = placed.withColumn(name, F.struct(
+            F.min("line").over(frame).alias("line"), F.max("line").over(frame).alias("last"), F.sum("words").over(frame).alias("held"),
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("key"),
+            F.min(F.when(F.col("words") > 0, F.struct("hash", "line"))).over(frame).alias("print")))
+    # A span back that is full only with its last line is also the span onward from its first.
+    whole = F.array(F.when(F.col("onward.held") >= run_words, F.col("onward")),
+                    F.when(F.col("back.held") - F.col("words") >= run_words, F.col("back")))
+    placed.select("doc", "body", F.explode(whole).alias("of")).where("of is not null").select(
+        "doc", "body", "of.line", "of.last", "of.key", F.col("of.print.hash").alias("print"), F.col("of.print.line").alias("print_line")
+    ).write.parquet(path)
+    spans = spark.read.parquet(path)
+
+    at = F.struct("doc", "body", "print_line")
+    shared = spans.groupBy("print").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first < last").select("print")
+    likely, _ = split_by_membership(spans, F.col("print"), shared)
+    place = F.struct("doc", "body", "line")
+    first = likely.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = likely.join(first, "key").where(place > F.col("first"))
+    # Spans overlap; each adds the lines that those before it leave.
+    before = inside.orderBy("line", "last").rowsBetween(Window.unboundedPreceding, -1)
+    return later.withColumn("from", F.greatest("line", F.max("last").over(before) + 1)).where("from <= last").groupBy(
+        "doc", "body").agg(F.flatten(F.collect_list(F.sequence("from", "last"))).alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, run_words: int = 50, row_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -106,6 +106,33 @@ def test_repeated_runs_go_and_short_ones_stay(spark):
     assert line_dedup.remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_repeated_runs_of_common_lines_go(spark):
+    common = [prose(70 + i, 20) for i in range(4)]
+    passage = "\n\n".join(common)
+    rows = [(i, f"\n{line}\n") for i, line in enumerate(common)]
+    rows += [(10, f"start\n\n{passage}\n\nend"), (11, f"other\n\n{passage}\n\nlast"), (12, passage + "\nown")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | {11: "other\nlast", 12: "own"}
+
+
+def test_repeated_runs_match_a_plain_search(spark):
+    draw = random.Random(5)
+    pool = ["", "", " ", *(prose(200 + i, draw.choice((1, 4, 9, 30))) for i in range(5))]
+    texts = {i: "\n".join(draw.choices(pool, k=draw.randint(1, 25))) for i in range(60)}
+    hits, seen = {i: set() for i in texts}, set()
+    for i, text in texts.items():
+        lines = [line.strip(" ") for line in text.split("\n")]
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if sum(len(line.split()) for line in run) >= 50:
+                    if run in seen:
+                        hits[i].update(range(start, end))
+                    seen.add(run)
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: set(r.removed_lines) for r in found} == hits and any(hits.values())
+
+
 def test_mix_meets_targets_within_limits(spark, docs):
     found = mixing.mix_sources(docs, [3, 1, 2]).collect()
     assert len(found) == docs.count() and all(0 <= r.copies <= 2 for r in found)
