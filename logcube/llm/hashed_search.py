@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by cosine, through multiprobe p-stable hashing.
 
-Vectors of unit length are hashed by Gaussian projections cut into slots.  For each table a query
-estimates how likely every bucket is to hold a neighbour at the distance seen in a sample, visits
-the buckets in that order and stops once the estimates add up to the success the table owes.  The
-rows that the tables find together are ranked by their exact cosine.  Every index row is hashed; how
-many are visited depends on the data: tight clusters need few buckets, unstructured vectors most.
+Vectors of unit length are hashed by Gaussian projections cut into slots.  Each query takes the
+distance of its own k-th neighbour in a sample, which is never nearer than its true one.  For each
+table it estimates how likely every bucket is to hold a neighbour at that distance, visits the
+buckets in that order and stops once the estimates add up to the success the table owes.  The rows
+that the tables find together are ranked by their exact cosine.  Every index row is hashed; how many
+are visited depends on the query: in a tight cluster few buckets do, among unstructured vectors most.
 """
 
 from __future__ import annotations
@@ -53,23 +54,35 @@ def normal_share(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(1.5976 * z + 0.070566 * z**3, -500, 500)))
 
 
-def neighbour_cosine(index: DataFrame, k: int, sample: int) -> float:
-    """Typical cosine of a k-th neighbour, from at most about ``sample`` rows drawn by a hash of the id."""
+def sampled_rows(index: DataFrame, sample: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and unit vectors of about ``sample`` rows drawn by a hash of the id, by length of the vector."""
     count = index.count()
     drawn = F.abs(F.xxhash64("id", F.lit(1)) % 1_000_003) / 1_000_003 < min(1.0, sample / max(count, 1))
-    rows = [r.vector for r in index.where(drawn).select("vector").toLocalIterator()]
-    rows = [r for r in rows if len(r) == len(rows[0])]
-    if len(rows) <= k:
-        return 0.1
-    near = unit(np.array(rows))
-    among = near[:200] @ near.T
-    kth = np.partition(among, among.shape[1] - k - 1, axis=1)[:, -k - 1]
-    return float(np.clip(np.median(kth), 0.1, 0.999))
+    by_length: dict[int, list] = {}
+    for row in index.where(drawn).select("id", "vector").toLocalIterator():
+        by_length.setdefault(len(row.vector), []).append((row.id, np.array(row.vector)))
+    return {size: (np.array([i for i, _ in rows]), unit(np.array([v for _, v in rows])).astype("f4")) for size, rows in by_length.items()}
 
 
-def buckets_to_visit(queries: np.ndarray, buckets: np.ndarray, shift: np.ndarray, cosine: float, width: float,
+def neighbour_cosines(own: np.ndarray, queries: np.ndarray, ids: np.ndarray, near: np.ndarray, k: int) -> np.ndarray:
+    """Cosine of each query's k-th neighbour among sampled rows, itself left out; 0 if there are fewer.
+
+    Rows nearer than a distance assumed too far are still met, unless its cosine is negative.
+    """
+    if len(ids) < k:
+        return np.zeros(len(queries))
+    among = queries.astype("f4") @ near.T
+    among[own[:, None] == ids] = -1
+    return np.clip(np.partition(among, len(ids) - k, axis=1)[:, -k].astype("f8"), 0, 0.999)
+
+
+def buckets_to_visit(queries: np.ndarray, buckets: np.ndarray, shift: np.ndarray, cosine: np.ndarray, width: float,
                      success: float) -> np.ndarray:
-    """For each projected query, which buckets it visits: the likeliest, until ``success`` is reached."""
+    """For each projected query, which buckets it visits: the likeliest, until ``success`` is reached.
+
+    ``cosine`` is the one at which each query looks for neighbours.
+    """
+    cosine = cosine[:, None]
     spread = np.sqrt(1 - cosine**2)
     chance = np.ones((len(queries), len(buckets)))
     for m in range(buckets.shape[1]):
@@ -91,13 +104,14 @@ def hashed_neighbours(index: DataFrame, is_query: Column, k: int, with_own: Hash
     """
     with_own = with_own or HashParameters()
     index = index.where(F.exists("vector", lambda x: x != 0))
-    cosine = neighbour_cosine(index, k, with_own.sample)
+    sample = index.sparkSession.sparkContext.broadcast(sampled_rows(index, with_own.sample))
     owed = 1 - (1 - with_own.success) ** (1 / with_own.tables)
 
     def search(query_ids, queries, ids, vectors):
         random = np.random.default_rng(with_own.seed)
         size = vectors.shape[1]
         near, asked = unit(vectors), unit(queries)
+        sampled = sample.value.get(size, (np.array([], "i8"), np.empty((0, size), "f4")))
         hashes = []
         for _ in range(with_own.tables):
             lines = random.normal(size=(size, with_own.projections))
@@ -108,6 +122,7 @@ def hashed_neighbours(index: DataFrame, is_query: Column, k: int, with_own: Hash
         found = []
         for start in range(0, len(queries), QUERIES_AT_ONCE):
             some = slice(start, start + QUERIES_AT_ONCE)
+            cosine = neighbour_cosines(query_ids[some], asked[some], *sampled, k)
             visits = [(buckets_to_visit(asked[some] @ lines, buckets, shift, cosine, with_own.width, owed), home)
                       for lines, shift, buckets, home in hashes]
             for i, own in enumerate(query_ids[some]):
