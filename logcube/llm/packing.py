@@ -52,20 +52,20 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, row_id: str = "doc_id",
-                 text: str = "text", keep_ids: bool = False) -> DataFrame:
-    """Token pieces of each document: ``row_id, piece, start, length, ids_crc32`` and, if kept, ``ids``.
+                 text: str = "text") -> DataFrame:
+    """Token pieces of each document: ``row_id, piece, start, length, ids_crc32, ids``.
 
     A document is its text's ids and the end id; a null text is empty.  One longer than ``capacity``
     is cut so that all pieces but the first are full.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = docs.schema[row_id].dataType.simpleString()
-    schema = f"`{row_id}` {kind}, piece int, start long, length int, ids_crc32 long" + ", ids array<int>" * keep_ids
+    schema = f"`{row_id}` {kind}, piece int, start long, length int, ids_crc32 long, ids array<int>"
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode_to_numpy
         for batch in batches:
-            names, rows = batch.column(0), {k: [] for k in ("at", "piece", "start", "length", "crc", "ids")}
+            names, rows, texts = batch.column(0), {k: [] for k in ("at", "piece", "start", "length", "crc")}, [np.array([], "<u4")]
             for at, value in enumerate(batch.column(1).to_pylist()):
                 ids = np.append(encode(value or "", disallowed_special=()), end_id).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
@@ -75,13 +75,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, r
                     rows["start"].append(start)
                     rows["length"].append(end - start)
                     rows["crc"].append(zlib.crc32(ids[start:end].tobytes()))
-                    if keep_ids:
-                        rows["ids"].append(ids[start:end].astype("i4"))
+                texts.append(ids)
             columns = [names.take(pa.array(rows["at"], pa.int64())), pa.array(rows["piece"], pa.int32()),
                        pa.array(rows["start"], pa.int64()), pa.array(rows["length"], pa.int32()), pa.array(rows["crc"], pa.int64())]
-            if keep_ids:
-                columns.append(pa.array(rows["ids"], pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(columns, [row_id, "piece", "start", "length", "ids_crc32", "ids"][:len(columns)])
+            # Pieces follow one another without gaps, so their lengths cut the ids of the whole batch.
+            cuts = pa.array(np.cumsum([0, *rows["length"]]), pa.int32())
+            columns.append(pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(texts).astype("i4"))))
+            yield pa.RecordBatch.from_arrays(columns, [row_id, "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(row_id, text).mapInArrow(tokenise, schema)
 
@@ -217,7 +217,7 @@ def pack(pieces: DataFrame, capacity: int, row_id: str = "doc_id") -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Every document's pieces with their ids' checksum and their place in the packed sequences."""
+    """Every document's pieces with their ids, the ids' checksum and their place in the packed sequences."""
     spark = docs.sparkSession
     prepare_workers(spark)
     path = work_dir(spark, "packing-pieces")
@@ -231,10 +231,10 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return pack_documents(spark.read.parquet(table_path(tables, "documents")), tokenizer_file())
+    """Where the pieces of all documents lie in sequences of 1024 tokens, with checksums for their ids."""
+    return pack_documents(spark.read.parquet(table_path(tables, "documents")), tokenizer_file()).drop("ids")
 
 
 def pack_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The pipeline's last stage: pieces of its documents and their sequences."""
+    """The pipeline's last stage: token ids of its documents and their places in sequences."""
     return pack_documents(docs, tokenizer_file())

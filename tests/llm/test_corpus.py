@@ -178,6 +178,18 @@ def test_packing_places_every_piece_once(spark, docs):
         assert length[r.doc_id] == copies * (len(plain.encode(r.text or "", add_special_tokens=False).ids) + 1)
 
 
+def test_packed_mix_holds_the_tokens_of_its_texts(spark):
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(packing.tokenizer_file())
+    texts = {1: prose(1, 2000), 2: "short", 3: None, 4: ""}
+    rows = packing.pack_mix(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "").collect()
+    ids = collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        assert len(r.ids) == r.length
+        ids[r.doc_id] += r.ids
+    assert ids == {i: [*plain.encode(text or "").ids, 2] for i, text in texts.items()}
+
+
 def test_toxicity_finds_inserted_characters(spark):
     # Made-up insults stand for real ones.
     rows = [(i, prose(i, 40) + (" zorgblat" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
