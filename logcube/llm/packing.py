@@ -34,21 +34,28 @@ NUMBERED_TOGETHER = 100_000
 
 
 def read_vocabulary(path: str) -> str:
-    """A byte-level BPE file's merges as lines of token and rank, for use in any worker."""
+    """A byte-level BPE file's tokens as lines of token, id and kind, for use in any worker.
+
+    Added tokens, such as an end-of-text mark, are found in a text before it is split.
+    """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    return "\n".join(f"{base64.b64encode(bytes(byte_of[c] for c in token)).decode()} {rank}"
-                     for token, rank in content["model"]["vocab"].items() if token not in special)
+    tokens = [(bytes(byte_of[c] for c in token), rank, "merged")
+              for token, rank in content["model"]["vocab"].items() if token not in added]
+    tokens += [(token.encode(), rank, "added") for token, rank in added.items()]
+    return "\n".join(f"{base64.b64encode(token).decode()} {rank} {kind}" for token, rank, kind in tokens)
 
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte-level-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokens = [(base64.b64decode(token), int(rank), kind) for token, rank, kind in map(str.split, vocabulary.splitlines())]
+    return tiktoken.Encoding("byte-level-bpe", pat_str=PATTERN,
+                             mergeable_ranks={token: rank for token, rank, kind in tokens if kind == "merged"},
+                             special_tokens={token.decode(): rank for token, rank, kind in tokens if kind == "added"})
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, row_id: str = "doc_id",
@@ -67,7 +74,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, r
         for batch in batches:
             names, rows, texts = batch.column(0), {k: [] for k in ("at", "piece", "start", "length", "crc")}, [np.array([], "<u4")]
             for at, value in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(encode(value or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(value or "", allowed_special="all"), end_id).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
                     rows["at"].append(at)

@@ -181,7 +181,8 @@ def test_packing_places_every_piece_once(spark, docs):
 def test_packed_mix_holds_the_tokens_of_its_texts(spark):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(packing.tokenizer_file())
-    texts = {1: prose(1, 2000), 2: "short", 3: None, 4: ""}
+    # Made-up texts, some with the end-of-text mark.
+    texts = {1: prose(1, 2000), 2: "short", 3: None, 4: "", 5: "one <|endoftext|> two<|endoftext|><|endoftext|>\n", 6: "<|endoftext|"}
     rows = packing.pack_mix(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "").collect()
     ids = collections.defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
