@@ -71,11 +71,11 @@ def test_searches_match_brute_force_with_ties_and_odd_vectors(spark):
 def test_cosine_search_finds_neighbours_outside_dense_groups(spark):
     draw = np.random.default_rng(3)
     groups = np.repeat(draw.normal(size=(20, 32)), 150, axis=0)
-    vectors = np.concatenate([draw.normal(size=(2000, 32)), groups + 0.001 * draw.normal(size=groups.shape)])
+    vectors = np.concatenate([groups + 0.001 * draw.normal(size=groups.shape), draw.normal(size=(2000, 32))])
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
     near = hashed_search.hashed_neighbours(table, F.col("id") % 20 == 0, 5).collect()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    for part in (range(0, 2000, 20), range(2000, 5000, 20)):
+    for part in (range(0, 3000, 20), range(3000, 5000, 20)):
         found = collections.Counter(r.query_id for r in near if r.score >= np.sort(units @ units[r.query_id])[-6] - 1e-9)
         assert sum(found[q] for q in part) >= 0.9 * 5 * len(part)
 
