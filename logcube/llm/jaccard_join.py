@@ -40,8 +40,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 POWERS = np.cumprod(np.full(1024, ODD, np.uint64))
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A to Z in lower case, and the number of words of each text.
+def word_hashes(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A to Z in lower case unless told otherwise, and the number of words of each text.
 
     Words are runs of characters other than ASCII white space.
     """
@@ -49,7 +49,8 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for rows, pieces in slabs(texts):
         data = np.frombuffer(("\n".join(pieces) + "\n").encode("utf-8", "surrogatepass"), np.uint8)
         space = (data == 32) | ((data >= 9) & (data <= 13))
-        data = np.where((data >= 65) & (data <= 90), data + 32, data)
+        if lower:
+            data = np.where((data >= 65) & (data <= 90), data + 32, data)
         begins = np.flatnonzero(~space & np.append(True, space[:-1]))
         ends = np.flatnonzero(space & np.append(False, ~space[:-1]))
         if len(begins):
