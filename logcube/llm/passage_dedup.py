@@ -83,9 +83,9 @@ def _all_runs(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _texts_of_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``anchor, key, n, crowded, words`` with the word hashes of each distinct run, read from its first text."""
+    """``anchor, key, n, words`` with the word hashes of each distinct run, read from its first text."""
     by_text = runs.groupBy("place.doc", "place.body").agg(
-        F.collect_list(F.struct("anchor", "key", "n", "crowded", "place.start", "place.length")).alias("runs"))
+        F.collect_list(F.struct("anchor", "key", "n", "place.start", "place.length")).alias("runs"))
     maybe, _ = split_by_membership(docs, F.col("body"), by_text.select("body"))
     found = maybe.dropDuplicates(["doc", "body"]).join(
         by_text.withColumnsRenamed({"doc": "_doc", "body": "_body"}), F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("body") == F.col("_body")))
@@ -98,10 +98,10 @@ def _texts_of_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
             text = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
             start = flat.field("start").to_numpy() + (np.cumsum(counts) - counts)[text]
             own = [words[a:b].tobytes() for a, b in zip(start, start + flat.field("length").to_numpy(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(flat.field(n) for n in ("anchor", "key", "n", "crowded")), pa.array(own, pa.binary())],
-                                             ["anchor", "key", "n", "crowded", "words"])
+            yield pa.RecordBatch.from_arrays([*(flat.field(n) for n in ("anchor", "key", "n")), pa.array(own, pa.binary())],
+                                             ["anchor", "key", "n", "words"])
 
-    return found.select("text", "runs").mapInArrow(read, "anchor long, key long, n long, crowded boolean, words binary")
+    return found.select("text", "runs").mapInArrow(read, "anchor long, key long, n long, words binary")
 
 
 def _searched(runs: DataFrame, window: int, shards: int) -> DataFrame:
@@ -148,13 +148,16 @@ def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
     distinct = likely.groupBy("anchor", "key").agg(F.count("*").alias("n"), F.min(place).alias("place"))
     among = distinct.groupBy("anchor").agg(F.sum("n").alias("all"), F.count("*").alias("texts")).where("all > 1").select(
         "anchor", (F.col("texts") > RUNS_PER_SHARD).alias("crowded"))
-    path = work_dir(spark, "distinct-runs")
-    _texts_of_runs(docs, distinct.join(among, "anchor")).write.parquet(path)
-    distinct = read_parquet(spark, path, "anchor long, key long, n long, crowded boolean, words binary")
-    shards = distinct.count() // RUNS_PER_SHARD + 1
+    distinct, path = distinct.join(among, "anchor"), work_dir(spark, "distinct-runs")
+    distinct.write.parquet(path)
+    distinct = read_parquet(spark, path, distinct.schema)
+    sizes = dict(distinct.groupBy("crowded").count().collect())
+    # Words are read on the way into their shards, not stored.
+    found = _searched(_texts_of_runs(docs, distinct.where("not crowded")), window, sizes.get(False, 0) // RUNS_PER_SHARD + 1)
+    if sizes.get(True):
+        found = found.union(_counted(_texts_of_runs(docs, distinct.where("crowded")), window))
     path = work_dir(spark, "repeated-windows")
-    _searched(distinct.where("not crowded"), window, shards).union(_counted(distinct.where("crowded"), window)).where(
-        "mask != 0").write.parquet(path)
+    found.where("mask != 0").write.parquet(path)
     masks = read_parquet(spark, path, "anchor long, key long, mask long")
     likely, _ = split_by_membership(runs, F.col("key"), masks.select("key"))
     return likely.join(masks, ["anchor", "key"]).groupBy("doc", "body").agg(F.collect_list(F.struct("start", "mask")).alias("hits"))
