@@ -79,7 +79,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of gzip-compressed archives, one row each, payloads as bytes.
 
     Spark streams a file and cuts it where a record may begin.  A payload that quotes such a place is
-    put together again from its declared length.  A record cut short has ``complete`` false.  HTTP
+    put together again from its declared length, whatever it quotes, up to the end of its file.  A record cut short has ``complete`` false.  HTTP
     heads are apart from payloads; a revisit's size is that of the payload it stands for.
     """
 
@@ -101,9 +101,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         kinds = [*[pa.string()] * len(FIELDS), pa.int64(), pa.string(), pa.binary(), pa.bool_()]
         between, out = BETWEEN.encode(), []
         held: tuple[dict, bytearray, int] | None = None
+        last = None
         for batch in batches:
-            for piece in batch.column(0).to_pylist():
-                if held and len(held[1]) < held[2] and not piece.startswith(b"WARC/"):
+            for piece, file in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                same, last = file == last, file
+                if held and same and len(held[1]) < held[2]:
                     held[1].extend(between + piece)
                 else:
                     if held:
@@ -123,7 +125,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     prepare_workers(spark)
     pieces = spark.read.option("lineSep", BETWEEN).schema("value string").text(path)
-    return pieces.select(F.col("value").cast("binary")).mapInArrow(frame, RECORD)
+    return pieces.select(F.col("value").cast("binary"), "_metadata.file_path").mapInArrow(frame, RECORD)
 
 
 def captures(records: DataFrame) -> DataFrame:
