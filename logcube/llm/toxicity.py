@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcube.llm.texts import code_points, fold, prepare_workers, slabs
-from logcube.session import table_path
+from logcube.session import read_parquet, table_path, work_dir
 
 SYMBOLS = 32
 TRIPLES = SYMBOLS**3
@@ -147,27 +147,40 @@ def worst_word(text: Column, triples: np.ndarray, bias: float) -> Column:
     return worst(text)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", row_id: str = "doc_id",
+def _sampled(docs: DataFrame, labels: DataFrame, text: str, toxic: str, row_id: str, sizes: dict[int, int]) -> tuple[DataFrame, dict[int, float]]:
+    """``text, toxic`` of about so many labelled texts of either kind, stored, and the share taken of each.
+
+    They are drawn by a hash of the id from the labels alone, so only their ids go to the texts.
+    """
+    spark = docs.sparkSession
+    known = labels.where(F.col(toxic).isin(0, 1) & F.col(row_id).isNotNull()).select(F.col(row_id).alias("_id"), F.col(toxic).alias("toxic"))
+    rate = {r[0]: min(1.0, sizes[r[0]] / r[1]) for r in known.groupBy("toxic").count().collect()}
+    drawn = F.abs(F.xxhash64(F.col("_id").cast("string"), F.lit(2)) % 1_000_003) / 1_000_003
+    chosen = known.where(drawn < F.when(F.col("toxic") == 1, rate.get(1, 0.0)).otherwise(rate.get(0, 0.0))).dropDuplicates(["_id"])
+    path = work_dir(spark, "labelled-texts")
+    found = docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), F.col(row_id) == F.col("_id"))
+    found = found.select(F.col(text).alias("text"), "toxic")
+    found.write.parquet(path)
+    return read_parquet(spark, path, found.schema), rate
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", row_id: str = "doc_id",
                  toxic_sample: int = 2000, clean_sample: int = 4000) -> ToxicityModel | None:
     """Fit on about so many toxic and clean texts, drawn by a hash of the row id.
 
     Rows without text or label teach nothing.  Without texts of both kinds there is no model.
     """
-    prepare_workers(labelled.sparkSession)
-    known = labelled.where(F.col(text).isNotNull() & F.col(toxic).isin(0, 1)).select(
-        F.col(row_id).cast("string").alias("id"), F.col(text).alias("text"), F.col(toxic).alias("toxic"))
-    sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
+    prepare_workers(docs.sparkSession)
+    sample, rate = _sampled(docs, labels, text, toxic, row_id, {1: toxic_sample, 0: clean_sample})
+    taken = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
+    if len(taken) < 2:
         return None
-    rate = {1: min(1.0, toxic_sample / sizes[1]), 0: min(1.0, clean_sample / sizes[0])}
-    drawn = F.abs(F.xxhash64("id", F.lit(2)) % 1_000_003) / 1_000_003
-    sample = known.where(drawn < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0]))
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\s]", "")
     words = sample.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word")).where(
         F.length("word").between(3, 40)).groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     seen = words.where((F.col("toxic") + F.col("clean") > 1) | (F.xxhash64("word") % 8 == 0)).toPandas().sort_values("word")
-    share = rate[1] * sizes[1] / (rate[1] * sizes[1] + rate[0] * sizes[0])
+    share = taken[1] / (taken[0] + taken[1])
     found, clean = seen.toxic.to_numpy(float), seen.clean.to_numpy(float)
     # Likelihood ratio of a word's split between toxic and clean texts against an even one.
     total = found + clean
@@ -220,6 +233,6 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of the four fifths not held out."""
     docs = spark.read.parquet(table_path(tables, "documents"))
     labels = spark.read.parquet(table_path(tables, "labels")).where(fold("doc_id", 5) != 0)
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit_toxicity(docs, labels)
     scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

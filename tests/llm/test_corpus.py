@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -145,6 +146,16 @@ def test_repeated_runs_match_a_plain_search(spark):
     assert {r.doc_id: set(r.removed_lines) for r in found} == hits and any(hits.values())
 
 
+def test_many_blank_lines_take_seconds(spark):
+    passage = "\n\n".join(prose(300 + i, 30) for i in range(3))
+    blank = "\n" * 1_000_000
+    rows = [(1, passage), (2, blank), (3, f"own{blank}{passage}\n\n"), (4, f"\n\n{passage}{blank}"), (5, f"\n\n\n{passage}\n")]
+    began = time.monotonic()
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert time.monotonic() - began < 60
+    assert found == {1: passage, 2: blank, 3: f"own{blank}\n", 4: "\n" * 999_997, 5: ""}
+
+
 def test_mix_meets_targets_within_limits(spark, docs):
     found = mixing.mix_sources(docs, [3, 1, 2]).collect()
     assert len(found) == docs.count() and all(0 <= r.copies <= 2 for r in found)
@@ -194,7 +205,8 @@ def test_packed_mix_holds_the_tokens_of_its_texts(spark):
 def test_toxicity_finds_inserted_characters(spark):
     # Made-up insults stand for real ones.
     rows = [(i, prose(i, 40) + (" zorgblat" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table)
     asked = [(1, "you zorgblat"), (2, "you zor-gblat"), (3, prose(900, 30)), (4, ""), (5, None)]
     score = {r[0]: r[1] for r in spark.createDataFrame(asked, "id long, text string").select(
         "id", toxicity.toxicity_of(F.col("text"), model)).collect()}
@@ -226,6 +238,20 @@ def test_archives_come_back(spark, scratch):
     assert by_page[1].payload_bytes == len(long.encode()) and by_page[1].digest == "sha1:" + hashlib.sha1(long.encode()).hexdigest()
 
 
+def test_archives_that_quote_archives_come_back_from_one_task(spark, scratch):
+    # Made-up pages that quote the start of a record where a file could begin.
+    rows = [(i, None, f"{i} \r\n\r\nWARC/WARC/1.1\r\n\r\nWARC/" + prose(i, i)) for i in range(40)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8), f"{scratch}/archive")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        records = warc.read_records(spark, f"{scratch}/archive")
+        assert records.rdd.getNumPartitions() < 8
+        found = warc.captures(records).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(r.payload.decode() for r in found) == sorted(html for _, _, html in rows) and all(r.complete for r in found)
+
+
 def test_archives_come_back_when_separators_cross_read_buffers(spark, scratch):
     rows = [(i, f"http://site/{i}", prose(i, 5)) for i in range(200)]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/archive")
