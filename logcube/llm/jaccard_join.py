@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logcube.llm.components import components
-from logcube.llm.membership import split_by_membership
+from logcube.llm.membership import keyed_rows, split_by_membership
 from logcube.llm.texts import prepare_workers, slabs
 from logcube.session import read_parquet, table_path, work_dir
 
@@ -287,8 +287,13 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of every group with a similarity of 0.8 in five-word shingles: that of the smallest id."""
-    found = similar_texts(docs, percent=80, width=5)
-    others = found.where("component_id != doc_id").select("doc_id").distinct()
-    maybe, sure = split_by_membership(docs, F.col("doc_id").cast("long"), others.select(F.col("doc_id").cast("long")))
-    return sure.union(maybe.join(others, "doc_id", "left_anti").select(docs.columns))
+    """One document of every group with a similarity of 0.8 in five-word shingles: that of the smallest id.
+
+    Rows that repeat id and text count once; others that share an id, or have none, are told apart by a
+    hash of their text, which then stands for the id.
+    """
+    keyed = keyed_rows(docs, "doc_id", "text", "_key")
+    found = similar_texts(keyed, percent=80, width=5, row_id="_key")
+    others = found.where("component_id != _key").select(F.col("_key").alias("_other"))
+    maybe, sure = split_by_membership(keyed, F.col("_key"), others)
+    return sure.union(maybe.join(others, F.col("_key") == F.col("_other"), "left_anti")).select(docs.columns)

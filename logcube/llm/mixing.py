@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logcube.llm.membership import keyed_rows
 from logcube.session import read_parquet, table_path, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -139,8 +140,13 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents as the mix takes them: a row for every copy."""
-    copies = mix_sources(docs, [3, 1, 2]).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("copies").cast("int").alias("_copies"))
-    taken = docs.join(copies, F.col("doc_id") == F.col("_id"))
+    """The documents as the mix takes them: a row for every copy.
+
+    Documents without an id, or that share one, have their own number of copies; rows that repeat id
+    and text count as one.
+    """
+    keyed = keyed_rows(docs, "doc_id", "text", "_key")
+    copies = mix_sources(keyed, [3, 1, 2], row_id="_key").where("copies > 0").select(
+        F.col("_key").alias("_taken"), F.col("copies").cast("int").alias("_copies"))
+    taken = keyed.join(copies, F.col("_key") == F.col("_taken"))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
