@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +84,15 @@ def remove_work_dir(spark: SparkSession, path: str) -> None:
     _MADE_HERE.discard(path)
 
 
+@contextmanager
+def passing_work(spark: SparkSession, keep: str) -> Iterator[None]:
+    """Remove, after the block, all work folders made in it but ``keep``."""
+    before = set(_MADE_HERE)
+    yield
+    for path in _MADE_HERE - before - {keep}:
+        remove_work_dir(spark, path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a stored table ``name`` below a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
