@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcube.functions import timefmt
-from logcube.functions.text import norm_user
+from logcube.functions.text import norm_user, strip
 
 
 def attribute_anonymous(df: DataFrame) -> DataFrame:
@@ -86,3 +86,21 @@ def upload_baseline(df: DataFrame, days: int = 28) -> DataFrame:
     average = F.coalesce(F.sum("cs_bytes").over(before), F.lit(0).cast("bigint")) / F.lit(days)
     return daily.withColumn("baseline", average).withColumn(
         "ratio", F.when(F.col("baseline") != 0, F.col("cs_bytes") / F.col("baseline")))
+
+
+def virus_exposure(df: DataFrame) -> DataFrame:
+    """Users who fetched an address without an alarm that was found infected at any time.
+
+    An address is host and path in lower case.  Per address and user: the distinct requests without
+    detection, the first and last of them, and the first detection there by anyone.  Each address's
+    detections are reduced to one row before they meet its requests.
+    """
+    rows = df.select("uuid", "datetime", F.lower("cs_host").alias("host"), F.lower("cs_uri_path").alias("path"), norm_user().alias("user"),
+                     F.coalesce(strip("x_virus_id") != "", F.lit(False)).alias("detected"))
+    infected = rows.where("detected and host is not null and path is not null").groupBy("host", "path").agg(F.min("datetime").alias("first_detected"))
+    fetched = rows.where("not detected and user is not null").join(infected, ["host", "path"])
+    # Repeated rows first become one request, so no task holds the ids of a hot address.
+    once = fetched.groupBy("host", "path", "user", "first_detected", "uuid").agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
+    return once.groupBy("host", "path", "user", "first_detected").agg(
+        F.count("uuid").alias("requests"), F.min("first").alias("first_request"), F.max("last").alias("last_request")).select(
+        "host", "path", "user", "requests", "first_request", "last_request", "first_detected")

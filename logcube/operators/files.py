@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcube.functions.text import base_name
@@ -64,3 +64,29 @@ def stage_metrics(listing: DataFrame, lines: DataFrame) -> DataFrame:
             .select("site", "zone", "files", "bytes",
                     F.when(F.col("zone") == "raw",
                            F.coalesce("_lines", F.lit(0).cast("bigint"))).alias("lines")))
+
+
+def changed_redeliveries(lines: DataFrame) -> DataFrame:
+    """Each redelivered file compared, line by line but in any order, with the delivery before it.
+
+    Files of one site with the same name, a final ``.processed`` aside, are deliveries of one file.
+    ``added`` and ``missing`` count lines by how often they occur.  Checksums that don't depend on the
+    order settle equal deliveries; only lines of the others are compared.
+    """
+    marks = [F.sum(F.xxhash64(*seed, "line").cast("decimal(38,0)")).alias(name) for seed, name in (([], "one"), ([F.lit(1)], "two"))]
+    files = lines.groupBy("file_path", "site", "arrival_date").agg(F.struct(F.count("*").alias("lines"), *marks).alias("content"))
+    name = F.regexp_replace(base_name("file_path"), r"\.processed$", "")
+    one_file = Window.partitionBy("site", "name").orderBy("arrival_date", "file_path")
+    pairs = files.withColumn("name", name).withColumn("earlier", F.lag(F.struct("file_path", "content")).over(one_file)).where(
+        "earlier is not null").select("file_path", "site", F.col("earlier.file_path").alias("earlier_path"),
+                                      F.col("content").eqNullSafe(F.col("earlier.content")).alias("same"))
+    unlike = pairs.where("not same")
+    # A delivery can stand on both sides: compared with the one before it, and with the one after.
+    sides = unlike.select("file_path", F.col("file_path").alias("pair"), F.lit(1).alias("sign")).union(
+        unlike.select("earlier_path", "file_path", F.lit(-1)))
+    by_line = lines.select("file_path", "line").join(sides, "file_path").groupBy("pair", "line").agg(F.sum("sign").alias("more"))
+    found = by_line.groupBy("pair").agg(F.sum(F.greatest("more", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("missing"))
+    counted = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("added", "missing")]
+    verdict = F.when((F.col("added") == 0) & (F.col("missing") == 0), "equal").when(F.col("missing") == 0, "longer").otherwise("changed")
+    return pairs.join(found, F.col("file_path") == F.col("pair"), "left").select("file_path", "site", "earlier_path", *counted).select(
+        "file_path", "site", "earlier_path", verdict.alias("verdict"), "added", "missing")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcube import schemas
@@ -83,6 +83,39 @@ def filter_days(rollup_rows: DataFrame, intervals: Sequence[tuple[str | dt.date,
     return rollup_rows.where(cond)
 
 
+def state_changes(old: DataFrame, new: DataFrame, dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> DataFrame:
+    """``op`` and a rollup row for each day and group in which two states of a rollup differ.
+
+    ``op`` is ``insert``, ``update`` or ``delete``.  Metrics are the new totals, null for a delete, so
+    applying a change twice does no harm.  A null dimension is a value like any other.
+    """
+    metrics = schemas.ROLLUP_METRICS
+    states = [reaggregate(rows, dims).select("day", *dims, F.struct(*metrics).alias(name)) for name, rows in (("old", old), ("new", new))]
+    both = states[0].unionByName(states[1], allowMissingColumns=True).groupBy("day", *dims).agg(
+        *[F.any_value(name, True).alias(name) for name in ("old", "new")])
+    op = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(op.alias("op"), "day", *dims, *[f"new.{m}" for m in metrics])
+
+
+def missing_periods(stored_days: DataFrame, rows: DataFrame) -> DataFrame:
+    """Runs of calendar days without stored rows: ``start``, ``end`` after the last day, ``days`` and what ``rows`` hold.
+
+    The calendar spans all days of the stored ``day`` column and of the detail rows.  Both are reduced
+    to a row per day before they meet.
+    """
+    detail = rows.where(F.col("datetime").isNotNull()).groupBy(timefmt.utc_day("datetime").alias("day")).agg(
+        F.count("*").alias("requests"), F.coalesce(F.sum("sc_bytes"), F.lit(0)).cast("long").alias("sc_bytes"))
+    stored = stored_days.where("day is not null").select("day").distinct()
+    calendar = stored.union(detail.select("day")).agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    missing = calendar.join(stored, "day", "left_anti").join(detail, "day", "left")
+    # Days in a row keep the same distance to their number in the calendar of missing days.
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    return missing.withColumn("run", run).groupBy("run").agg(
+        F.min("day").alias("start"), F.date_add(F.max("day"), 1).alias("end"), F.count("*").alias("days"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("requests", "sc_bytes")]).drop("run")
+
+
 def segment_catalog(rollup_rows: DataFrame,
                     dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> DataFrame:
     """Per stored day: rows, requests (sum of count) and distinct groups.

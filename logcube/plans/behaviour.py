@@ -23,6 +23,11 @@ def user_upload_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.upload_baseline(read_table(spark, tables_dir, ENRICHED))
 
 
+def virus_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who fetched an infected address without an alarm, and may be infected too."""
+    return behaviour.virus_exposure(read_table(spark, tables_dir, ENRICHED))
+
+
 # --- DuckDB statements of the same jobs, used by the tests as oracles --------------------------
 
 _NAMED = r"nullif(lower(regexp_replace({}, '^\s+|\s+$', '', 'g')), '')"
@@ -55,3 +60,11 @@ w AS (SELECT *, coalesce(sum(b) OVER (PARTITION BY u ORDER BY day
       FROM d WHERE u IS NOT NULL)
 SELECT u AS "user", day, b AS cs_bytes, baseline, b / nullif(baseline, 0) AS ratio FROM w
 """
+
+VIRUS_EXPOSURE_SQL = rf"""
+WITH r AS (SELECT uuid, datetime, lower(cs_host) AS host, lower(cs_uri_path) AS path, {_NAMED.format("cs_username")} AS u,
+                  coalesce(regexp_replace(x_virus_id, '\s+', '', 'g') != '', false) AS detected FROM enriched_requests),
+d AS (SELECT host, path, min(datetime) AS first_detected FROM r WHERE detected GROUP BY 1, 2)
+SELECT host, path, u AS "user", count(DISTINCT uuid) AS requests, min(datetime) AS first_request, max(datetime) AS last_request, first_detected
+FROM r JOIN d USING (host, path) WHERE NOT detected AND u IS NOT NULL GROUP BY host, path, u, first_detected
+"""

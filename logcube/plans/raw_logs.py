@@ -15,7 +15,8 @@ from logcube import schemas
 from logcube.functions.fields import is_data_line
 from logcube.functions.text import base_name
 from logcube.functions.url import split_url as url_parts
-from logcube.operators import normalize
+from logcube.operators import layouts, normalize
+from logcube.operators.files import changed_redeliveries as compared_deliveries
 from logcube.sinks import tables as sinks
 from logcube.session import work_dir
 from logcube.sources import access, raw
@@ -233,6 +234,19 @@ def add_reserved_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.add_reserved_columns(rows)
 
 
+def infer_site_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The layout that each raw file really has, and whether its site is configured for it."""
+    lines = _lines(spark, tables_dir).unionByName(read_table(spark, tables_dir, MIXED_LINES))
+    sites = layouts.configured_layouts(_config(spark, tables_dir), read_table(spark, tables_dir, LAYOUT_RULES))
+    return layouts.infer_layouts(lines).join(sites, "site", "left").select(
+        "file_path", "site", "layout", "padded", "lines", "fitting", layouts.as_configured().alias("as_configured"))
+
+
+def changed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered raw files that aren't equal to their earlier delivery, or are, by their lines."""
+    return compared_deliveries(_lines(spark, tables_dir))
+
+
 # --- DuckDB statements of the same jobs, used by the tests as oracles --------------------------
 
 UNION_SITES_SQL = r"""
@@ -295,3 +309,32 @@ SELECT server, CAST(ts AS DATE) AS day, status, count(*) AS requests,
        sum(CASE WHEN size = '-' THEN 0 ELSE CAST(size AS BIGINT) END) AS bytes
 FROM p WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
+
+_FIELDS = r"""regexp_extract_all(line, '("[^"]*"|\[[^\]]*\]|[^ ]*)( |$)', 1)"""
+INFER_SITE_LAYOUT_SQL = rf"""
+WITH every AS (SELECT file_path, site, line FROM proxy_lines UNION ALL SELECT file_path, site, line FROM mixed_lines),
+f AS (SELECT file_path, site, {_FIELDS} AS v, line FROM every WHERE line != '' AND line NOT LIKE '#%'),
+c AS (SELECT file_path, site, len(v) - (CASE WHEN line LIKE '% ' THEN 0 ELSE 1 END) AS n, trim(v[1], '"') AS x FROM f),
+known(kind, n, layout, padded) AS (VALUES ('t', 37, 'BASIC_B_V3', false), ('n', 19, 'BASIC_V', false),
+  ('d', 25, 'BASIC_B', false), ('d', 26, 'BASIC_B', true), ('d', 28, 'BASIC_B_V0', false), ('d', 29, 'BASIC_B_V0', true),
+  ('d', 30, 'BASIC_B_V1', false), ('d', 31, 'BASIC_B_V1', true), ('d', 35, 'BASIC_B_V2', false), ('d', 36, 'BASIC_B_V2', true)),
+fit AS (SELECT file_path, site, k.layout, k.padded, k.n, count(*) AS fitting FROM c JOIN known k ON k.n = c.n AND k.kind =
+          CASE WHEN x LIKE '[%]' THEN 't' WHEN regexp_full_match(x, '\d{{4}}-\d\d-\d\d') THEN 'd' WHEN regexp_full_match(x, '-?\d+([.]\d+)?') THEN 'n' END
+        GROUP BY file_path, site, k.layout, k.padded, k.n QUALIFY row_number() OVER (PARTITION BY file_path, site ORDER BY count(*) DESC, k.n DESC) = 1),
+sites AS (SELECT trim(site) AS site, CASE WHEN new_schema THEN 'BASIC_B_V3' ELSE trim(layout) END AS l, NOT new_schema AND magic_space AS p FROM site_config
+          UNION ALL SELECT site, layout, false FROM layout_rules)
+SELECT a.file_path, a.site, layout, padded, lines, coalesce(fitting, 0) AS fitting, coalesce(layout = l AND padded = p, false) AS as_configured
+FROM (SELECT file_path, site, count(*) AS lines FROM c GROUP BY ALL) a LEFT JOIN fit USING (file_path, site) LEFT JOIN sites USING (site)
+"""
+
+CHANGED_REDELIVERIES_SQL = r"""
+WITH files AS (SELECT DISTINCT file_path, site, arrival_date, regexp_replace(regexp_extract(file_path, '[^/]*$'), '[.]processed$', '') AS name FROM proxy_lines),
+pairs AS (SELECT *, lag(file_path) OVER (PARTITION BY site, name ORDER BY arrival_date, file_path) AS earlier_path FROM files QUALIFY earlier_path IS NOT NULL),
+n AS (SELECT file_path, line, count(*) AS n FROM proxy_lines GROUP BY 1, 2),
+d AS (SELECT pair, line, sum(n) AS d FROM (
+        SELECT p.file_path AS pair, line, n FROM pairs p JOIN n ON n.file_path = p.file_path UNION ALL
+        SELECT p.file_path, line, -n FROM pairs p JOIN n ON n.file_path = p.earlier_path) GROUP BY 1, 2),
+s AS (SELECT pair, sum(greatest(d, 0)) AS added, sum(greatest(-d, 0)) AS missing FROM d GROUP BY 1)
+SELECT file_path, site, earlier_path, CASE WHEN added = 0 AND missing = 0 THEN 'equal' WHEN missing = 0 THEN 'longer' ELSE 'changed' END AS verdict,
+       added, missing FROM pairs JOIN s ON pair = file_path
+"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from logcube import schemas
 from logcube.functions import timefmt
 from logcube.operators import late, rollup
-from logcube.session import work_dir
-from logcube.sinks import rollup_store
+from logcube.session import read_parquet, work_dir
+from logcube.sinks import rollup_store, user_sketches
+from logcube.sinks.tables import publish_records
 from logcube.sources.tables import DAILY_ROLLUP, ENRICHED, read_table
 
 
@@ -166,6 +167,34 @@ def delta_dates(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-2
     return late.delta_dates(late_rows, _stored(spark, tables_dir))
 
 
+def publish_rollup_changes(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-20", lookback: int = 5,
+                           sink: str | None = None) -> DataFrame:
+    """What one run's lookback refresh changes in the stored rollup, as published for a downstream copy.
+
+    Messages are keyed by their day and group.  The rows returned are read back from them.
+    """
+    target = sink or work_dir(spark, "rollup-changes")
+    days = F.col("day").between(*[F.lit(d) for d in late.event_window(run_date, lookback)])
+    new = rollup.rollup_daily(late.lookback_rows(_enriched(spark, tables_dir), run_date, lookback))
+    changes = rollup.state_changes(_stored(spark, tables_dir).where(days), new)
+    group = F.sha2(F.to_json(F.struct("day", *schemas.ROLLUP_DIMENSIONS), {"ignoreNullFields": "false"}), 256)
+    publish_records(changes.withColumn("group_key", group), target, key="group_key")
+    sent = read_parquet(spark, target, "key string, value string")
+    return sent.select(F.from_json("value", changes.schema).alias("of")).select("of.*")
+
+
+def rollup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods for which the stored rollup has no rows, with the requests that a backfill could put there."""
+    return rollup.missing_periods(_stored(spark, tables_dir), _enriched(spark, tables_dir))
+
+
+def rollup_distinct_users(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Active users per site over the last day, week and four weeks, from stored daily summaries."""
+    path = store or work_dir(spark, "daily-users")
+    user_sketches.add_users(_enriched(spark, tables_dir), path)
+    return user_sketches.distinct_users(spark, path, (1, 7, 28))
+
+
 # --- DuckDB statements of the same jobs, used by the tests as oracles --------------------------
 # They assume the session time zone is UTC and the tables are registered as views.
 
@@ -264,3 +293,23 @@ SELECT CAST(datetime AS DATE) AS day,
        count(*) AS late_rows
 FROM ({_LATE_ROWS}) WHERE CAST(datetime AS DATE) IN (SELECT day FROM daily_rollup) GROUP BY 1, 2
 """
+
+_GROUP_TOTALS = f"SELECT day, {_DIMS}, sum(count) AS count, sum(sc_bytes) AS sc_bytes, sum(cs_bytes) AS cs_bytes FROM ({{rows}}) GROUP BY ALL"
+_OLD_DAYS = _GROUP_TOTALS.format(rows="SELECT * FROM daily_rollup WHERE day BETWEEN DATE '2024-03-15' AND DATE '2024-03-20'")
+PUBLISH_ROLLUP_CHANGES_SQL = f"""
+SELECT CASE WHEN o.count IS NULL THEN 'insert' WHEN n.count IS NULL THEN 'delete' ELSE 'update' END AS op,
+       {", ".join(f"coalesce(o.{c}, n.{c}) AS {c}" for c in ["day", *schemas.ROLLUP_DIMENSIONS])}, n.count, n.sc_bytes, n.cs_bytes
+FROM ({_OLD_DAYS}) o FULL JOIN ({LOOKBACK_ROLLUP_REFRESH_SQL}) n
+  ON {" AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in ["day", *schemas.ROLLUP_DIMENSIONS])}
+WHERE (o.count, o.sc_bytes, o.cs_bytes) IS DISTINCT FROM (n.count, n.sc_bytes, n.cs_bytes)
+"""
+
+ROLLUP_GAPS_SQL = r"""
+WITH d AS (SELECT CAST(datetime AS DATE) AS day, count(*) AS n, sum(coalesce(sc_bytes, 0)) AS b
+           FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1),
+every AS (SELECT day FROM daily_rollup UNION SELECT day FROM d),
+calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM every),
+missing AS (SELECT c.day, coalesce(n, 0) AS n, coalesce(b, 0) AS b, c.day - (row_number() OVER (ORDER BY c.day))::INT AS run
+            FROM calendar c LEFT JOIN d ON c.day = d.day WHERE c.day NOT IN (SELECT day FROM daily_rollup))
+SELECT min(day) AS start, max(day) + 1 AS "end", count(*) AS days, sum(n) AS requests, sum(b) AS sc_bytes FROM missing GROUP BY run
+"""

@@ -24,8 +24,7 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_enriched(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write enriched rows as tab-separated text by site, arrival day and event folder; read back.
 
-    The write runs twice to show a rewrite replaces only the partitions it
-    writes.  Returns rows and byte sums per partition as read back.
+    Returns rows and byte sums per partition as read back.
     """
     target = out or work_dir(spark, "enriched-text")
     rows = _enriched(spark, tables_dir)
@@ -146,6 +145,20 @@ def keyed_bulk_load(spark: SparkSession, tables_dir: str, table: str | None = No
         "uuid", "arrival_date", "site", "datetime", "cs_username", "cs_host", "sc_bytes", "cs_bytes")
 
 
+def lookup_requests(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None, table: str | None = None) -> DataFrame:
+    """Records of a list of request ids (``uuid``), fetched from the keyed table with categories as a list.
+
+    Without ``ids`` the requests of the highest threat risk are looked up.
+    """
+    target, rows = table or work_dir(spark, "keyed-lists"), _enriched(spark, tables_dir)
+    if table is None:
+        sinks.bulk_upsert(sinks.split_lists(rows, ["cs_categories"]), target)
+    if ids is None:
+        ids = rows.where("cs_threat_risk = '10'").select("uuid").union(spark.range(1).select(F.lit("no-such-request")))
+    return sinks.read_keyed(spark, target, ids=ids).select(
+        "uuid", "datetime", "site", "cs_username", "cs_host", F.col("cs_categories").alias("categories"))
+
+
 def publish_records(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
     """Each enriched row as a keyed JSON message, written to a file sink and read back."""
     target = sink or work_dir(spark, "messages")
@@ -236,3 +249,8 @@ KEYED_BULK_LOAD_SQL = r"""
 SELECT DISTINCT ON (uuid) uuid, arrival_date, site, datetime, cs_username, cs_host, sc_bytes, cs_bytes
 FROM enriched_requests ORDER BY uuid, arrival_date DESC
 """
+
+LOOKUP_REQUESTS_SQL = r"""
+SELECT DISTINCT ON (uuid) uuid, datetime, site, cs_username, cs_host, string_split(cs_categories, ';') AS categories
+FROM enriched_requests WHERE uuid IN (SELECT uuid FROM enriched_requests WHERE cs_threat_risk = '10')
+"""

@@ -37,6 +37,13 @@ def stream_rollup(spark: SparkSession, tables_dir: str, run: str | None = None,
     return rollup_store.read_store(spark, f"{root}/store").select(*schemas.ROLLUP_COLUMNS)
 
 
+def stream_site_traffic(spark: SparkSession, tables_dir: str, run: str | None = None, lookback: int = 5) -> DataFrame:
+    """Live requests and bytes per site and day, kept as rows stream in; too-late rows counted apart."""
+    root = run or work_dir(spark, "stream-traffic")
+    jobs.stream_site_traffic(jobs.table_stream(spark, table_path(tables_dir, ENRICHED)), f"{root}/totals", f"{root}/checkpoint", lookback)
+    return jobs.read_site_traffic(spark, f"{root}/totals")
+
+
 def stream_route_late(spark: SparkSession, tables_dir: str, run: str | None = None,
                       lookback: int = 5) -> DataFrame:
     """The delta table of too-late rows, partitioned by arrival day, filled from a stream."""
@@ -76,3 +83,11 @@ SELECT site, CAST(datetime AS DATE) AS day, c_ip,
        min(datetime) AS first_seen, max(datetime) AS last_seen, count(*) AS hits
 FROM enriched_requests WHERE datetime IS NOT NULL GROUP BY 1, 2, 3, 4
 """
+
+STREAM_SITE_TRAFFIC_SQL = r"""
+SELECT site, CAST(datetime AS DATE) AS day, count(*) FILTER (NOT late) AS requests,
+       coalesce(sum(sc_bytes) FILTER (NOT late), 0) AS sc_bytes, coalesce(sum(cs_bytes) FILTER (NOT late), 0) AS cs_bytes,
+       count(*) FILTER (late) AS late
+FROM (SELECT *, CAST(datetime AS DATE) < arrival_date - 5 AS late FROM enriched_requests WHERE datetime IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -154,24 +154,47 @@ def read_enriched_text(spark: SparkSession, path: str,
 # --- keyed table ----------------------------------------------------------------------------
 
 
-def bulk_upsert(batch: DataFrame, path: str) -> None:
+BUCKETS = 32
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def split_lists(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Columns of ``;``-separated text as arrays: order, case, spaces and empty entries stay, null stays null."""
+    return df.withColumns({c: F.split(c, ";", -1) for c in columns})
+
+
+def bulk_upsert(batch: DataFrame, path: str, key: str = "uuid") -> None:
     """Add rows to a keyed Parquet table, creating it if absent.
 
-    A load writes its own rows only.  :func:`read_keyed` takes one row per key, so loading the same
-    rows again changes nothing for readers; :func:`compact_keyed` drops the rows they no longer see.
+    The table lies in hash buckets of the key.  A load writes its own rows only.  :func:`read_keyed`
+    takes one row per key, so loading the same rows again changes nothing for readers;
+    :func:`compact_keyed` drops the rows they no longer see.
     """
-    batch.withColumn("loaded_at", F.lit(time.time_ns())).write.mode("append").parquet(path)
+    rows = batch.withColumn("loaded_at", F.lit(time.time_ns())).withColumn("bucket", _bucket(key))
+    rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
-def read_keyed(spark: SparkSession, path: str, key: str = "uuid", order_col: str = "arrival_date") -> DataFrame:
-    """One row per key: the greatest ``order_col``, and of those the last loaded."""
-    rows = newest_per_key(spark.read.parquet(path), key, [F.desc(order_col), F.desc("loaded_at")])
-    return rows.drop("loaded_at")
+def read_keyed(spark: SparkSession, path: str, key: str = "uuid", order_col: str = "arrival_date",
+               ids: DataFrame | None = None) -> DataFrame:
+    """One row per key: the greatest ``order_col``, and of those the last loaded.
+
+    With ``ids``, a frame that has the key column, only records of these keys: other buckets are never
+    read.  Unknown and repeated ids add nothing.
+    """
+    rows = spark.read.parquet(path)
+    if ids is not None:
+        # At most one entry per bucket, which prunes the folders of the others.
+        wanted = [r.bucket for r in ids.select(_bucket(key).alias("bucket")).distinct().collect()]
+        rows = rows.where(F.col("bucket").isin(wanted)).join(ids.select(key), key, "left_semi")
+    return newest_per_key(rows, key, [F.desc(order_col), F.desc("loaded_at")]).drop("loaded_at", "bucket")
 
 
 def compact_keyed(spark: SparkSession, path: str, new_path: str, key: str = "uuid", order_col: str = "arrival_date") -> None:
     """Write the current rows of a keyed table as a new one."""
-    bulk_upsert(read_keyed(spark, path, key, order_col), new_path)
+    bulk_upsert(read_keyed(spark, path, key, order_col), new_path, key)
 
 
 # --- messages -------------------------------------------------------------------------------

@@ -16,6 +16,7 @@ DAILY_ROLLUP = "daily_rollup"
 FILE_LISTING = "file_listing"
 MIXED_LINES = "mixed_lines"
 LAYOUT_RULES = "layout_rules"
+ENRICHED_TEXT = "enriched_text"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

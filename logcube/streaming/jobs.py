@@ -195,6 +195,34 @@ def stream_rollup(spark: SparkSession, enriched: DataFrame, store_path: str, che
     return _run(rows.writeStream.foreachBatch(body), checkpoint, available_now)
 
 
+# --- site traffic ----------------------------------------------------------------------------
+
+TRAFFIC = ("requests", "sc_bytes", "cs_bytes", "late")
+TRAFFIC_SCHEMA = "site string, day date, " + ", ".join(f"{c} long" for c in TRAFFIC) + ", batch_id long"
+
+
+def stream_site_traffic(enriched: DataFrame, out_path: str, checkpoint: str, lookback: int = late_ops.DEFAULT_LOOKBACK,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep requests and bytes per site and event day current; rows too late for the lookback count apart.
+
+    The running totals are streaming state: one entry per site and day, few enough to keep for good,
+    so no row is ever too old for it.  Each micro-batch writes the totals that it changed.
+    """
+    day = timefmt.utc_day("datetime")
+    late = late_ops.is_late(day, F.col("arrival_date"), lookback)
+    on_time = lambda value: F.coalesce(F.sum(F.when(~late, value)), F.lit(0)).cast("long")
+    totals = enriched.where(F.col("datetime").isNotNull()).groupBy("site", day.alias("day")).agg(
+        on_time(F.lit(1)).alias("requests"), on_time(F.col("sc_bytes")).alias("sc_bytes"), on_time(F.col("cs_bytes")).alias("cs_bytes"),
+        F.count_if(late).alias("late"))
+    return _run(totals.writeStream.outputMode("update").foreachBatch(_per_batch_writer(out_path, lambda b, i: b)), checkpoint, available_now)
+
+
+def read_site_traffic(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest totals of every site and day."""
+    newest = F.max_by(F.struct(*TRAFFIC), "batch_id").alias("of")
+    return read_parquet(spark, out_path, TRAFFIC_SCHEMA).groupBy("site", "day").agg(newest).select("site", "day", "of.*")
+
+
 # --- IP side table ---------------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ import decimal
 import duckdb
 
 TABLES = ["site_config", "proxy_lines", "access_lines", "enriched_requests", "user_directory",
-          "org_snapshots", "daily_rollup", "file_listing"]
+          "org_snapshots", "daily_rollup", "file_listing", "enriched_text", "mixed_lines", "layout_rules"]
 
 
 def norm(v):
@@ -21,6 +21,8 @@ def norm(v):
         return int(v) if v == int(v) else float(v)
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

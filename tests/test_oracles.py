@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from logcube.plans import behaviour, files, raw_logs, reports, rollups, storage, streams
+from logcube.plans import behaviour, corrections, files, raw_logs, reports, rollups, storage, streams
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -71,6 +71,15 @@ CASES = [
     (raw_logs.add_lineage, raw_logs.ADD_LINEAGE_SQL),
     (raw_logs.add_reserved_columns, raw_logs.ADD_RESERVED_COLUMNS_SQL),
     (raw_logs.access_status_summary, raw_logs.ACCESS_STATUS_SUMMARY_SQL),
+    (corrections.import_enriched_text, corrections.IMPORT_ENRICHED_TEXT_SQL),
+    (corrections.correct_daily_totals, corrections.CORRECT_DAILY_TOTALS_SQL),
+    (storage.lookup_requests, storage.LOOKUP_REQUESTS_SQL),
+    (streams.stream_site_traffic, streams.STREAM_SITE_TRAFFIC_SQL),
+    (raw_logs.infer_site_layout, raw_logs.INFER_SITE_LAYOUT_SQL),
+    (raw_logs.changed_redeliveries, raw_logs.CHANGED_REDELIVERIES_SQL),
+    (rollups.rollup_gaps, rollups.ROLLUP_GAPS_SQL),
+    (rollups.publish_rollup_changes, rollups.PUBLISH_ROLLUP_CHANGES_SQL),
+    (behaviour.virus_exposure, behaviour.VIRUS_EXPOSURE_SQL),
     (streams.stream_rollup, streams.STREAM_ROLLUP_SQL),
     (streams.stream_route_late, streams.STREAM_ROUTE_LATE_SQL),
     (streams.stream_ip_lookup, streams.STREAM_IP_LOOKUP_SQL),
