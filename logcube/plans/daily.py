@@ -71,7 +71,7 @@ def run_daily(spark: SparkSession, tables_dir: str, arrival_date: str, loaded_at
     loaded = list(day_loads.current_loads(spark, enriched_out))
     history = read_table(spark, tables_dir, ENRICHED).where(~F.col("arrival_date").isin(loaded))
     detail = history.select(*written.columns).unionByName(written)
-    if not path_exists(spark, rollup_path):
+    if not rollup_store.store_exists(spark, rollup_path):
         rollup_store.init_store(read_table(spark, tables_dir, DAILY_ROLLUP), rollup_path)
     rollup_store.refresh_lookback(spark, rollup_path, detail, day, lookback)
     return missing_site_report(spark, tables_dir, arrival_date)
@@ -101,17 +101,15 @@ def run_day_with_late_data(spark: SparkSession, tables_dir: str, run_date: str =
     """
     root, day = out or work_dir(spark, "day-run"), dt.date.fromisoformat(run_date)
     store, enriched_out = f"{root}/rollup", f"{root}/enriched"
-    if not path_exists(spark, store):
+    if not rollup_store.store_exists(spark, store):
         rollup_store.init_store(read_table(spark, tables_dir, DAILY_ROLLUP), store)
 
-    def requests(name: str) -> DataFrame:
-        """The rollup's requests per day as of now, saved before the store changes again."""
-        totals = rollup_store.read_store(spark, store).groupBy("day").agg(F.sum("count").alias(name))
-        path = work_dir(spark, f"requests-{name}")
-        totals.write.parquet(path)
-        return spark.read.schema(totals.schema).parquet(path)
-
-    before = requests("before")
+    # Kept with the run, so that a rerun compares with the state before the first one.
+    known = f"{root}/before/{run_date}"
+    totals = rollup_store.read_store(spark, store).groupBy("day").agg(F.sum("count").alias("before"))
+    if not path_exists(spark, f"{known}/_SUCCESS"):
+        totals.coalesce(1).write.mode("append").parquet(known)
+    before = spark.read.schema(totals.schema).parquet(known)
     loaded_at = dt.datetime.fromisoformat(run_date) + dt.timedelta(days=1, hours=8)
     sites = run_daily(spark, tables_dir, run_date, loaded_at, enriched_out, store, lookback)
     sites.withColumn("arrival_date", F.lit(day)).write.mode("append").parquet(f"{root}/sites")
@@ -123,7 +121,7 @@ def run_day_with_late_data(spark: SparkSession, tables_dir: str, run_date: str =
     write_partitioned(addresses, f"{root}/addresses", ["site", "arrival_date"])
     write_partitioned(late_rows, f"{root}/delta", ["arrival_date"])
     rollup_store.merge_batch(spark, store, late_rows, f"late-{run_date}")
-    after = requests("after")
+    after = rollup_store.read_store(spark, store).groupBy("day").agg(F.sum("count").alias("after"))
 
     first, last = late.event_window(day, lookback)
     window = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))

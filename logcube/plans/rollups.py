@@ -58,7 +58,7 @@ def late_rollup_merge(spark: SparkSession, tables_dir: str, run_date: str = "202
     path = _store_from_table(spark, tables_dir, "rollup-late", _days_of(late_rows))
     merged_days = rollup_store.merge_batch(spark, path, late_rows, f"late-{run_date}")
     stored = rollup_store.read_store(spark, path)
-    return stored.join(merged_days, "day", "left_semi").select(*schemas.ROLLUP_COLUMNS)
+    return stored.where(F.col("day").isin(merged_days)).select(*schemas.ROLLUP_COLUMNS)
 
 
 def merge_rollup(spark: SparkSession, tables_dir: str, arrival_date: str = "2024-03-20") -> DataFrame:
@@ -109,7 +109,7 @@ def replay_late_merge(spark: SparkSession, tables_dir: str, run_date: str = "202
     first = totals("after_first")
     rollup_store.merge_batch(spark, path, late_rows, f"late-{run_date}")
     second = totals("after_second")
-    return (merged_days.join(before, "day").join(first, "day").join(second, "day")
+    return (before.where(F.col("day").isin(merged_days)).join(first, "day").join(second, "day")
             .select("day", "stored_requests", "after_first", "after_second"))
 
 

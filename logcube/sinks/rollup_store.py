@@ -1,142 +1,106 @@
-"""The stored daily rollup: a Parquet table partitioned by ``day``.
-
-Each day is one partition (one *segment*), rewritten as a whole with dynamic
-partition overwrite, so writing an interval never touches other days.  Inside
-a day, rows are hash-sharded on their dimensions into files of about
-``target_rows`` rows.
-
-Every written day also holds one *marker* row (``empty`` true, dimensions
-null, metrics zero) that readers drop.  It carries ``batches``, the batches
-already merged into the day: a merge skips days that list its batch id, so
-replaying a batch adds nothing, and a full rebuild of a day starts the list
-afresh.  Because the marker is written in the same partition overwrite as
-the day's rows, rows and ledger always change together.  A day a rewrite
-leaves without rows keeps only its marker: dynamic overwrite cannot remove a
-partition, so the marker replaces its old content.
-
-Rows are staged to a fresh folder before they overwrite their partitions,
-so a write never reads the files it replaces and a lost executor only
-re-runs the staging job.
+"""The stored daily rollup, as versions of its days.
+
+A write adds files under a new version and then one ledger line per day, in a single file, which makes
+the version count.  A line either replaces its day or adds to it, and names the batches merged.  So a
+write that stops anywhere leaves every day as it was, a merge costs no more than its own rows, and a
+batch that comes again is recognised.  Stored files are never changed.
+
+Readers take each day's newest replacing version and what was added since, summed up by group.  The
+refresh of a lookback replaces recent days, which clears what streams added to them;
+:func:`compact_days` does the same for any others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logcube import schemas
 from logcube.functions import timefmt
 from logcube.operators.late import event_window, lookback_rows
 from logcube.operators.rollup import reaggregate, rollup_daily
-from logcube.session import path_exists, remove_work_dir, work_dir
+from logcube.session import path_exists, read_parquet
 
 TARGET_ROWS_PER_FILE = 5_000_000
-_BOOKKEEPING = ["batches", "empty"]
+LEDGER = "day date, version string, added boolean, batches array<string>"
+
+
+class StoredDay(NamedTuple):
+    """The versions that make up a day, oldest first, and the batches merged into it."""
+
+    versions: list[str]
+    batches: list[str]
 
 
 def _as_date(v: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(v) if isinstance(v, str) else v
 
 
-def _with_bookkeeping(rows: DataFrame) -> DataFrame:
-    """Data rows: no ledger of their own, not markers."""
-    return (rows.withColumn("batches", F.lit(None).cast("array<string>"))
-            .withColumn("empty", F.lit(False)))
+def _add_version(rows: DataFrame, path: str, dims: Sequence[str], target_rows: int) -> str:
+    """Write rows under a new version, which nobody reads before its ledger lines are there."""
+    version = str(time.time_ns())
+    out = rows.select(*dims, *schemas.ROLLUP_METRICS, F.lit(version).alias("version"), "day")
+    (out.hint("rebalance", "day").write.mode("append").option("maxRecordsPerFile", target_rows)
+     .partitionBy("version", "day").parquet(f"{path}/rows"))
+    return version
 
 
-def _write_days(rows: DataFrame, path: str, dims: Sequence[str], target_rows: int,
-                mode: str = "overwrite", stage: bool = True) -> None:
-    """Write rows partitioned by day, each day hash-sharded to about ``target_rows`` per file.
+def _publish(spark: SparkSession, path: str, version: str, days: Sequence[dt.date], added: bool, batches: dict[dt.date, list[str]]) -> None:
+    lines = [(day, version, added, batches.get(day, [])) for day in days]
+    if lines:
+        spark.createDataFrame(lines, LEDGER).coalesce(1).write.mode("append").parquet(f"{path}/ledger")
+
+
+def _read_rows(spark: SparkSession, path: str, dims: Sequence[str]) -> DataFrame:
+    columns = [*(f"`{d}` string" for d in dims), *(f"`{m}` long" for m in schemas.ROLLUP_METRICS), "version string", "day date"]
+    return read_parquet(spark, f"{path}/rows", ", ".join(columns))
+
+
+def _days_of_version(spark: SparkSession, path: str, version: str, dims: Sequence[str]) -> list[dt.date]:
+    """Days that a version has rows for, from its folders."""
+    return event_days(_read_rows(spark, path, dims).where(F.col("version") == version))
 
-    Rows are first staged once below the checkpoint root: that cuts the
-    lineage, lets the per-day counts that size the shards come from a cheap
-    scan of the staged ``day`` column, and means the final write never
-    re-runs the upstream aggregation.  The staging folder is removed once the
-    final write has committed.  Rows that are a plain scan of stored data
-    (``stage=False``) are read twice instead of being copied.
-    """
-    spark = rows.sparkSession
-    staging = work_dir(spark, "rollup-stage") if stage else None
-    if staging:
-        rows.write.mode("overwrite").parquet(staging)
-        staged = spark.read.schema(rows.schema).parquet(staging)
-    else:
-        staged = rows
-    per_day = staged.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
-    shards = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows))).cast("int")
-    key = F.xxhash64(*[F.coalesce(F.col(d).cast("string"), F.lit("\u0000")) for d in dims])
-    # One row per calendar day, so it stays small however many rows a day has.
-    sharded = (staged.join(F.broadcast(per_day.select("day", shards.alias("_shards"))), "day")
-               .withColumn("_shard", F.pmod(key, F.col("_shards")))
-               .repartition("day", "_shard")
-               .drop("_shards", "_shard"))
-    (sharded.write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", target_rows)
-     .partitionBy("day").parquet(path))
-    if staging:
-        remove_work_dir(spark, staging)
-
-
-def init_store(rollup_rows: DataFrame, path: str,
-               dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
-               target_rows: int = TARGET_ROWS_PER_FILE) -> None:
-    """Create a store from a stored rollup table (rows are kept as they are).
 
-    ``rollup_rows`` should be a scan of stored data: it is read twice (per-day
-    counts, then rows) rather than staged.
+def store_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a store was ever completely written there."""
+    return path_exists(spark, f"{path}/ledger")
+
+
+def stored_days(spark: SparkSession, path: str) -> dict[dt.date, StoredDay]:
+    """What each day of the store consists of: an entry per calendar day."""
+    ledger = read_parquet(spark, f"{path}/ledger", LEDGER)
+    newest = ledger.where("not added").groupBy("day").agg(F.max("version").alias("since"))
+    live = ledger.join(newest, "day", "left").where("since is null or version >= since").groupBy("day").agg(
+        F.array_sort(F.collect_list(F.struct("version", "batches"))).alias("parts"))
+    return {r.day: StoredDay([p.version for p in r.parts], [b for p in r.parts for b in p.batches]) for r in live.collect()}
+
+
+def read_store(spark: SparkSession, path: str, dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> DataFrame:
+    """The current rollup rows; empty when the store does not exist yet.
+
+    Only days that something was added to are summed up; folders of other versions are not read.
     """
-    rows = rollup_rows.select("day", *dims, "count", "sc_bytes", "cs_bytes")
-    days = rows.select("day").distinct().withColumn("batches", F.array().cast("array<string>"))
-    out = _with_bookkeeping(rows).unionByName(_markers(days, dims))
-    _write_days(out, path, dims, target_rows, mode="overwrite", stage=False)
-
-
-def store_schema(dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> T.StructType:
-    """Schema of a stored rollup, bookkeeping columns included."""
-    return T.StructType(
-        [T.StructField(d, T.StringType()) for d in dims]
-        + [T.StructField(m, T.LongType()) for m in schemas.ROLLUP_METRICS]
-        + [T.StructField("batches", T.ArrayType(T.StringType())),
-           T.StructField("empty", T.BooleanType()),
-           T.StructField("day", T.DateType())])
-
-
-def read_store(spark: SparkSession, path: str, with_bookkeeping: bool = False,
-               dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> DataFrame:
-    """The current rollup rows, marker rows dropped; empty when the store does not exist yet."""
-    if path_exists(spark, path):
-        df = spark.read.schema(store_schema(dims)).parquet(path)
-    else:
-        df = spark.createDataFrame([], store_schema(dims))
-    live = df.where(~F.col("empty"))
-    if with_bookkeeping:
-        return live
-    return live.drop(*_BOOKKEEPING)
-
-
-def _markers(days: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """One marker row per day of ``days`` (columns day, batches)."""
-    zero = F.lit(0).cast("bigint")
-    return days.select(
-        "day", *[F.lit(None).cast("string").alias(d) for d in dims],
-        zero.alias("count"), zero.alias("sc_bytes"), zero.alias("cs_bytes"),
-        F.col("batches").cast("array<string>").alias("batches"), F.lit(True).alias("empty"))
-
-
-def read_ledger(spark: SparkSession, path: str,
-                dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS) -> DataFrame:
-    """Per stored day, the batches merged into it (the marker rows)."""
-    if path_exists(spark, path):
-        df = spark.read.schema(store_schema(dims)).parquet(path)
-    else:
-        df = spark.createDataFrame([], store_schema(dims))
-    return df.where(F.col("empty")).select("day", "batches")
+    days = stored_days(spark, path)
+    part = F.concat_ws("/", F.col("day").cast("string"), "version")
+    rows = _read_rows(spark, path, dims)
+    within = lambda many: rows.where(part.isin([f"{day}/{v}" for day, own in days.items() if (len(own.versions) > 1) == many for v in own.versions]))
+    whole = within(False).select("day", *dims, *schemas.ROLLUP_METRICS)
+    if all(len(own.versions) == 1 for own in days.values()):
+        return whole
+    return whole.unionByName(reaggregate(within(True), dims).select(whole.columns))
+
+
+def init_store(rollup_rows: DataFrame, path: str, dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
+               target_rows: int = TARGET_ROWS_PER_FILE) -> None:
+    """Create a store from a stored rollup table; rows are kept as they are."""
+    spark = rollup_rows.sparkSession
+    version = _add_version(rollup_rows, path, dims, target_rows)
+    _publish(spark, path, version, _days_of_version(spark, path, version, dims), False, {})
 
 
 def write_interval(spark: SparkSession, new_rollup: DataFrame, path: str,
@@ -149,13 +113,9 @@ def write_interval(spark: SparkSession, new_rollup: DataFrame, path: str,
     with the same rows gives the same table.
     """
     lo, hi = _as_date(start), _as_date(end)
-    rows = (new_rollup.where((F.col("day") >= F.lit(lo)) & (F.col("day") < F.lit(hi)))
-            .select("day", *dims, "count", "sc_bytes", "cs_bytes"))
-    days = spark.range((hi - lo).days).select(
-        F.date_add(F.lit(lo), F.col("id").cast("int")).alias("day"),
-        F.array().cast("array<string>").alias("batches"))
-    out = _with_bookkeeping(rows).unionByName(_markers(days, dims))
-    _write_days(out, path, dims, target_rows)
+    rows = new_rollup.where((F.col("day") >= F.lit(lo)) & (F.col("day") < F.lit(hi)))
+    version = _add_version(rows, path, dims, target_rows)
+    _publish(spark, path, version, [lo + dt.timedelta(days=i) for i in range((hi - lo).days)], False, {})
 
 
 def event_days(rollup_rows: DataFrame) -> list[dt.date]:
@@ -166,39 +126,29 @@ def event_days(rollup_rows: DataFrame) -> list[dt.date]:
 def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id: str,
                 dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
                 only_stored_days: bool = True,
-                target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
-    """Merge a batch of detail rows into the stored days they touch, once.
+                target_rows: int = TARGET_ROWS_PER_FILE) -> list[dt.date]:
+    """Add a batch of detail rows to the days they touch, once; returns the days that took them.
 
     Days that already list ``batch_id`` are skipped, so a replay adds nothing.
     With ``only_stored_days`` a day without stored rows is left out (its rows
-    wait for a rebuild); otherwise it is created.  Returns the days merged
-    (a small saved list, valid after the store has changed).
+    wait for a rebuild); otherwise it is created.
     """
-    new_agg = rollup_daily(detail_rows, dims).persist(StorageLevel.MEMORY_AND_DISK)
-    touched = new_agg.select("day").distinct()
-    # At most one value per calendar day; as literals they prune the other days' files.
-    in_batch = F.col("day").isin(event_days(new_agg))
-    stored = read_store(spark, path).where(in_batch)
-    has_rows = stored.select("day").distinct().withColumn("_has_rows", F.lit(True))
-    ledger = read_ledger(spark, path, dims).where(in_batch)
-    candidates = touched.join(has_rows, "day", "left").join(ledger, "day", "left")
+    version = _add_version(rollup_daily(detail_rows, dims), path, dims, target_rows)
+    touched, stored = _days_of_version(spark, path, version, dims), stored_days(spark, path)
     if only_stored_days:
-        candidates = candidates.where(F.col("_has_rows"))
-    seen = F.coalesce(F.array_contains("batches", F.lit(batch_id)), F.lit(False))
-    pending = candidates.where(~seen).select(
-        "day", F.coalesce("batches", F.array().cast("array<string>")).alias("_batches"))
-    # Snapshot the days to merge (one row per day) before the store changes.
-    days_path = work_dir(spark, "merge-days")
-    pending.write.parquet(days_path)
-    todo = spark.read.schema(pending.schema).parquet(days_path)
-    old = stored.join(todo.select("day"), "day", "left_semi")
-    add = new_agg.join(todo.select("day"), "day", "left_semi")
-    merged = _with_bookkeeping(reaggregate(old.unionByName(add), dims))
-    ledger_rows = _markers(todo.select(
-        "day", F.array_union("_batches", F.array(F.lit(batch_id))).alias("batches")), dims)
-    _write_days(merged.unionByName(ledger_rows), path, dims, target_rows)
-    new_agg.unpersist()
-    return todo.select("day")
+        touched = sorted(set(touched) & set(event_days(read_store(spark, path, dims).where(F.col("day").isin(touched)))))
+    taken = [day for day in touched if batch_id not in stored.get(day, StoredDay([], [])).batches]
+    _publish(spark, path, version, taken, True, dict.fromkeys(taken, [batch_id]))
+    return taken
+
+
+def compact_days(spark: SparkSession, path: str, dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
+                 target_rows: int = TARGET_ROWS_PER_FILE) -> None:
+    """Sum up, in a version of their own, the days that something was added to; they keep their batches."""
+    stored = {day: own for day, own in stored_days(spark, path).items() if len(own.versions) > 1}
+    if stored:
+        version = _add_version(read_store(spark, path, dims).where(F.col("day").isin(list(stored))), path, dims, target_rows)
+        _publish(spark, path, version, list(stored), False, {day: own.batches for day, own in stored.items()})
 
 
 def rebuild_days(spark: SparkSession, path: str, detail_rows: DataFrame,

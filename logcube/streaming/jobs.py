@@ -177,9 +177,10 @@ def stream_rollup(spark: SparkSession, enriched: DataFrame, store_path: str, che
     """Keep the stored daily rollup current as enriched rows stream in.
 
     Rows dated more than the lookback before their arrival day are left out
-    (future-dated rows are kept).  Each micro-batch is merged into the days
-    it touches under its batch id, so a retried batch is never counted twice,
-    and the 33-dimension groups never enter streaming state.
+    (future-dated rows are kept).  Each micro-batch writes its own partial sums
+    under its batch id, so a retried batch is never counted twice, and the
+    33-dimension groups never enter streaming state.  Readers add them up;
+    :func:`logcube.sinks.rollup_store.compact_days` does so for good.
     """
     day = timefmt.utc_day("datetime")
     keep = F.col("datetime").isNotNull() & ~late_ops.is_late(day, F.col("arrival_date"), lookback)

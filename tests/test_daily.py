@@ -100,4 +100,4 @@ def test_day_with_late_data_accounts_for_every_new_row(spark, sf001, scratch):
     late_days = [d for d, r in report.items() if r.branch in ("merged", "delta")]
     assert spark.read.parquet(f"{scratch}/delta").count() == sum(report[d].arrived for d in late_days)
     again = {r.day: r for r in daily.run_day_with_late_data(spark, sf001, out=scratch).collect()}
-    assert {d: r.after for d, r in again.items()} == {d: r.after for d, r in report.items()}
+    assert again == report

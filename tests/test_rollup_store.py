@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from logcube import schemas
@@ -51,10 +52,9 @@ def test_late_merge_is_recorded_and_not_replayed(spark, sf001, scratch):
     stored = read_table(spark, sf001, DAILY_ROLLUP)
     rollup_store.init_store(stored, path)
     late_rows = late.late_rows(read_table(spark, sf001, ENRICHED), "2024-03-20")
-    first_days = {r.day for r in rollup_store.merge_batch(spark, path, late_rows, "b1").collect()}
+    first_days = set(rollup_store.merge_batch(spark, path, late_rows, "b1"))
     after_first = _rows(rollup_store.read_store(spark, path))
-    again = rollup_store.merge_batch(spark, path, late_rows, "b1").count()
-    assert again == 0
+    assert rollup_store.merge_batch(spark, path, late_rows, "b1") == []
     assert _rows(rollup_store.read_store(spark, path)) == after_first
     total_late = late_rows.where(rollup.timefmt.utc_day("datetime").isin(list(first_days))).count()
     before = stored.where(F.col("day").isin(list(first_days))).agg(F.sum("count")).first()[0]
@@ -86,22 +86,54 @@ def test_rollup_counts_add_up(spark, sf001):
 def test_shards_follow_target_rows(spark, sf001, scratch):
     path = f"{scratch}/store"
     rollup_store.init_store(read_table(spark, sf001, DAILY_ROLLUP), path, target_rows=3)
-    per_file = (spark.read.parquet(path).groupBy(F.input_file_name()).count()
+    per_file = (spark.read.parquet(f"{path}/rows").groupBy(F.input_file_name()).count()
                 .agg(F.max("count")).first()[0])
     assert per_file <= 3
 
 
-def test_one_ledger_marker_per_day(spark, sf001, scratch):
+def test_days_list_their_batches_and_keep_them_when_summed_up(spark, sf001, scratch):
     path = f"{scratch}/store"
     rollup_store.init_store(read_table(spark, sf001, DAILY_ROLLUP), path)
     late_rows = late.late_rows(read_table(spark, sf001, ENRICHED), "2024-03-20")
-    rollup_store.merge_batch(spark, path, late_rows, "b1")
-    rollup_store.merge_batch(spark, path, late_rows, "b2")
-    raw = spark.read.schema(rollup_store.store_schema()).parquet(path)
-    markers = raw.where("empty").groupBy("day").count()
-    assert markers.where("count != 1").count() == 0
-    assert markers.count() == raw.select("day").distinct().count()
-    assert raw.where("not empty and batches is not null").count() == 0
-    merged = {r.day for r in rollup_store.read_ledger(spark, path).collect()
-              if r.batches == ["b1", "b2"]}
-    assert merged and all(isinstance(d, dt.date) for d in merged)
+    merged = rollup_store.merge_batch(spark, path, late_rows, "b1")
+    assert merged == rollup_store.merge_batch(spark, path, late_rows, "b2")
+    before, rows = rollup_store.stored_days(spark, path), _rows(rollup_store.read_store(spark, path))
+    assert {day for day, own in before.items() if own.batches == ["b1", "b2"]} == set(merged) != set()
+    rollup_store.compact_days(spark, path)
+    after = rollup_store.stored_days(spark, path)
+    assert all(len(own.versions) == 1 for own in after.values())
+    assert {day: own.batches for day, own in after.items()} == {day: own.batches for day, own in before.items()}
+    assert _rows(rollup_store.read_store(spark, path)) == rows
+    assert rollup_store.merge_batch(spark, path, late_rows, "b2") == []
+
+
+def test_a_write_that_stops_before_its_ledger_line_changes_nothing(spark, sf001, scratch, monkeypatch):
+    path, detail = f"{scratch}/store", read_table(spark, sf001, ENRICHED)
+    rollup_store.init_store(read_table(spark, sf001, DAILY_ROLLUP), path)
+    before = _rows(rollup_store.read_store(spark, path))
+    late_rows = late.late_rows(detail, "2024-03-20")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(rollup_store, "_publish", stop)
+        for write in (lambda: rollup_store.merge_batch(spark, path, late_rows, "b1"), lambda: rollup_store.refresh_lookback(spark, path, detail, "2024-03-20")):
+            with pytest.raises(InterruptedError):
+                write()
+            assert _rows(rollup_store.read_store(spark, path)) == before
+    assert rollup_store.merge_batch(spark, path, late_rows, "b1")
+
+
+def test_only_folders_of_current_versions_are_read(spark, sf001, scratch):
+    path, detail = f"{scratch}/store", read_table(spark, sf001, ENRICHED)
+    rollup_store.init_store(read_table(spark, sf001, DAILY_ROLLUP), path)
+    for _ in range(2):
+        rollup_store.refresh_lookback(spark, path, detail, "2024-03-20")
+    current = rollup_store.stored_days(spark, path)
+    versions = {own.versions[0] for own in current.values()}
+    files = {name.rsplit("version=", 1)[1].split("/", 1)[0] for name in rollup_store.read_store(spark, path).inputFiles()}
+    assert len(versions) == 2 and files >= versions
+    day = dt.date(2024, 3, 20)
+    read = rollup_store.read_store(spark, path).where(F.col("day") == F.lit(day)).select(F.input_file_name().alias("f")).distinct().collect()
+    assert {r.f.rsplit("version=", 1)[1].split("/", 1)[0] for r in read} == {current[day].versions[0]}
