@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logcube import schemas
 from logcube.functions import timefmt
 from logcube.functions.text import base_name, to_long
+from logcube.session import work_dir
 
 _CASE_FUNCS = {"lower": F.lower, "upper": F.upper}
 
@@ -66,7 +67,22 @@ def conform_schema(df: DataFrame, schema=None, keep: Iterable[str] = ()) -> Data
 def occurrence_numbers(lines: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``occurrence``: the position of each line among identical lines of its file.
 
-    Counted in line order from 1.  Copies of one line can be a large share
+    Counted in line order from 1.  Hashes find the lines that occur more than once, and are stored, so
+    Spark knows how few they are before it plans: other lines are number 1 and never shuffled.
+    """
+    spark, mark = lines.sparkSession, F.xxhash64("file_path", "line")
+    path = work_dir(spark, "repeated-lines")
+    lines.groupBy(mark.alias("_mark")).count().where("count > 1").select("_mark").write.parquet(path)
+    repeated = spark.read.schema("_mark long").parquet(path)
+    marked = lines.withColumn("_mark", mark)
+    once = marked.join(repeated, "_mark", "left_anti").withColumn("occurrence", F.lit(1))
+    return once.unionByName(_numbered_copies(marked.join(repeated, "_mark", "left_semi"), rows_per_bucket)).drop("_mark")
+
+
+def _numbered_copies(lines: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """Number lines that occur more than once.
+
+    Copies of one line can be a large share
     of all rows, so no task sees a whole group of copies: lines are first
     numbered within fixed line-number buckets of at most ``rows_per_bucket``
     rows, and each bucket's offset is the running count of the group's
