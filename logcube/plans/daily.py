@@ -11,6 +11,7 @@ the new rows.  Sites with no input for the day are reported as skipped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from logcube import schemas
 from logcube.functions import timefmt
 from logcube.operators import enrich, late, normalize
+from logcube.operators.outcomes import line_outcomes
 from logcube.operators.reports import ip_lookup
 from logcube.plans.raw_logs import missing_site_report
 from logcube.session import path_exists, work_dir
@@ -52,6 +54,17 @@ def enrich_lines(lines: DataFrame, site_config: DataFrame, users: DataFrame,
         keep=["arrival_date", "date"])
 
 
+def store_lines(lines: DataFrame, site_config: DataFrame, users: DataFrame, loaded_at: dt.datetime, path: str,
+                days: Sequence[dt.date] = (), site: str | None = None) -> None:
+    """Store lines as one load of enriched rows, malformed lines and figures, for whole days or one site.
+
+    See :mod:`logcube.sinks.day_loads` for what the load replaces.
+    """
+    classified = raw.classify_lines(lines, raw.resolve_site_layouts(site_config))
+    day_loads.add_load(enrich_lines(lines, site_config, users, loaded_at), classified.where("malformed"),
+                       line_outcomes(classified, users), path, days, site)
+
+
 def run_daily(spark: SparkSession, tables_dir: str, arrival_date: str, loaded_at: dt.datetime,
               enriched_out: str, rollup_path: str, lookback: int = 5) -> DataFrame:
     """Run one arrival day end to end and return the site report.
@@ -63,13 +76,10 @@ def run_daily(spark: SparkSession, tables_dir: str, arrival_date: str, loaded_at
     day = dt.date.fromisoformat(arrival_date)
     config = read_table(spark, tables_dir, SITE_CONFIG)
     lines = read_table(spark, tables_dir, PROXY_LINES).where(F.col("arrival_date") == F.lit(day))
-    rows = enrich_lines(lines, config, read_table(spark, tables_dir, USER_DIRECTORY), loaded_at)
-    malformed = raw.classify_lines(lines, raw.resolve_site_layouts(config)).where("malformed")
-    day_loads.add_load(rows, malformed, enriched_out, day)
+    store_lines(lines, config, read_table(spark, tables_dir, USER_DIRECTORY), loaded_at, enriched_out, [day])
 
     written = day_loads.read_rows(spark, enriched_out, *late.arrival_window(day, lookback))
-    loaded = list(day_loads.current_loads(spark, enriched_out))
-    history = read_table(spark, tables_dir, ENRICHED).where(~F.col("arrival_date").isin(loaded))
+    history = read_table(spark, tables_dir, ENRICHED).where(day_loads.covering_load(spark, enriched_out).isNull())
     detail = history.select(*written.columns).unionByName(written)
     if not rollup_store.store_exists(spark, rollup_path):
         rollup_store.init_store(read_table(spark, tables_dir, DAILY_ROLLUP), rollup_path)
@@ -91,6 +101,14 @@ def daily_proxy_ingest(spark: SparkSession, tables_dir: str, arrival_date: str =
     return enrich.enrich_org(written, read_table(spark, tables_dir, ORG_SNAPSHOTS), snapshot_date)
 
 
+def kept_from_first_run(totals: DataFrame, path: str) -> DataFrame:
+    """A few totals as they were at the first run, so that a rerun compares with the same state."""
+    spark = totals.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        totals.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(totals.schema).parquet(path)
+
+
 def run_day_with_late_data(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-20",
                            lookback: int = 5, out: str | None = None) -> DataFrame:
     """The complete run of one arrival day, late rows included; what became of each event day.
@@ -104,12 +122,8 @@ def run_day_with_late_data(spark: SparkSession, tables_dir: str, run_date: str =
     if not rollup_store.store_exists(spark, store):
         rollup_store.init_store(read_table(spark, tables_dir, DAILY_ROLLUP), store)
 
-    # Kept with the run, so that a rerun compares with the state before the first one.
-    known = f"{root}/before/{run_date}"
     totals = rollup_store.read_store(spark, store).groupBy("day").agg(F.sum("count").alias("before"))
-    if not path_exists(spark, f"{known}/_SUCCESS"):
-        totals.coalesce(1).write.mode("append").parquet(known)
-    before = spark.read.schema(totals.schema).parquet(known)
+    before = kept_from_first_run(totals, f"{root}/before/{run_date}")
     loaded_at = dt.datetime.fromisoformat(run_date) + dt.timedelta(days=1, hours=8)
     sites = run_daily(spark, tables_dir, run_date, loaded_at, enriched_out, store, lookback)
     sites.withColumn("arrival_date", F.lit(day)).write.mode("append").parquet(f"{root}/sites")

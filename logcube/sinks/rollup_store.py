@@ -17,7 +17,7 @@ import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcube import schemas
@@ -92,7 +92,8 @@ def read_store(spark: SparkSession, path: str, dims: Sequence[str] = schemas.ROL
     whole = within(False).select("day", *dims, *schemas.ROLLUP_METRICS)
     if all(len(own.versions) == 1 for own in days.values()):
         return whole
-    return whole.unionByName(reaggregate(within(True), dims).select(whole.columns))
+    summed = reaggregate(within(True), dims).where(F.col("count") != 0)
+    return whole.unionByName(summed.select(whole.columns))
 
 
 def init_store(rollup_rows: DataFrame, path: str, dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
@@ -142,6 +143,22 @@ def merge_batch(spark: SparkSession, path: str, detail_rows: DataFrame, batch_id
     return taken
 
 
+def replace_part(spark: SparkSession, path: str, part: Column, new_rollup: DataFrame,
+                 dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
+                 target_rows: int = TARGET_ROWS_PER_FILE) -> None:
+    """Make ``new_rollup`` the content of one part of the store on all days, such as one site's rows.
+
+    ``part`` is a condition on the dimensions that old and new rows of the part meet.  Only differences
+    are written, and added to their days: other parts are neither read nor rewritten, groups that sum up
+    to no requests are gone, and doing it again changes nothing.
+    """
+    columns = ["day", *dims, *schemas.ROLLUP_METRICS]
+    old = read_store(spark, path, dims).where(part).select("day", *dims, *[(-F.col(m)).alias(m) for m in schemas.ROLLUP_METRICS])
+    changes = reaggregate(old.unionByName(new_rollup.where(part).select(columns)), dims)
+    version = _add_version(changes.where(" or ".join(f"{m} != 0" for m in schemas.ROLLUP_METRICS)), path, dims, target_rows)
+    _publish(spark, path, version, _days_of_version(spark, path, version, dims), True, {})
+
+
 def compact_days(spark: SparkSession, path: str, dims: Sequence[str] = schemas.ROLLUP_DIMENSIONS,
                  target_rows: int = TARGET_ROWS_PER_FILE) -> None:
     """Sum up, in a version of their own, the days that something was added to; they keep their batches."""

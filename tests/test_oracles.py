@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from logcube.plans import behaviour, corrections, files, raw_logs, reports, rollups, storage, streams
+from logcube.plans import behaviour, corrections, files, ingest_runs, raw_logs, reports, rollups, storage, streams
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -73,6 +73,8 @@ CASES = [
     (raw_logs.access_status_summary, raw_logs.ACCESS_STATUS_SUMMARY_SQL),
     (corrections.import_enriched_text, corrections.IMPORT_ENRICHED_TEXT_SQL),
     (corrections.correct_daily_totals, corrections.CORRECT_DAILY_TOTALS_SQL),
+    (ingest_runs.observed_run_metrics, ingest_runs.OBSERVED_RUN_METRICS_SQL),
+    (ingest_runs.reingest_site, ingest_runs.REINGEST_SITE_SQL),
     (storage.lookup_requests, storage.LOOKUP_REQUESTS_SQL),
     (streams.stream_site_traffic, streams.STREAM_SITE_TRAFFIC_SQL),
     (raw_logs.infer_site_layout, raw_logs.INFER_SITE_LAYOUT_SQL),
