@@ -213,6 +213,30 @@ def test_toxicity_finds_inserted_characters(spark):
     assert min(score[1], score[2]) > 0.5 > max(score[3], score[4], score[5])
 
 
+def test_toxicity_finds_phrases_of_ordinary_words(spark):
+    # Made-up phrases; each of their words is common in clean texts too.
+    plain = ["{} get {} home {}", "{} lost {} keys {}", "{} here {} now {}"]
+    rows = [(i, (" ".join(plain) if i % 4 else "{} get lost now {}. {} {} {} here {} {} {} {}").format(
+        *(prose(9 * i + j, 4) for j in range(9))), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table)
+    asked = [(1, "please get lost now"), (2, "they get home"), (3, "lost keys"), (4, "now we get it. Lost. now"), (5, "get")]
+    score = {r[0]: r[1] for r in spark.createDataFrame(asked, "id long, text string").select(
+        "id", toxicity.toxicity_of(F.col("text"), model)).collect()}
+    assert score[1] > 0.5 > max(score[i] for i in (2, 3, 4, 5))
+
+
+def test_phrase_values_equal_the_kernel_features():
+    # Made-up text with an empty word, lone letters, other scripts and a very long word.
+    text = "one two  three i d i o t \u4f60\u597d " + "x" * 90 + " end"
+    weights = np.random.default_rng(4).normal(size=toxicity.TRIPLES).astype("f4")
+    starts, values = toxicity.phrase_values(text, weights)
+    assert np.isneginf(values[1][1]) and np.isneginf(values[0][2])
+    for k, start in np.argwhere(np.isfinite(values)):
+        phrase = text[starts[start]:starts[start + k + 1] - 1]
+        assert values[k, start] == pytest.approx(float(toxicity.phrase_features([phrase])[0] @ weights), abs=1e-3)
+
+
 def test_chat_windows_read_back_whole(spark):
     # Made-up turns, some with control strings.
     rows = [(1, t, "assistant" if t % 2 else "user", prose(t, 90)) for t in range(1, 30)] + [(1, 0, "system", "be brief")]
