@@ -3,8 +3,8 @@
 Two phrases are alike when they share letter triples in order, gaps allowed at a discount, so insults
 with inserted or dropped characters stay close to their plain form.  A phrase is one to three
 consecutive words of a sentence.  The machine learns from labelled texts by their sentences: a toxic
-text holds at least one toxic phrase, the sentences of a clean text none.  The phrase that best tells
-a toxic text from clean ones stands for it; the machine is fitted anew, several times, with the worst
+text holds at least one toxic phrase, the sentences of a clean text none.  The phrases that tell
+toxic texts from clean ones stand for them; the machine is fitted anew, several times, with the worst
 phrases that it finds in clean sentences.  Some phrases serve as Nystroem landmarks.  As the kernel is
 an inner product of triple weights, landmarks and machine fold into one weight per triple, and a whole
 text is scored in one pass.  A text is as toxic as its worst phrase.
@@ -246,6 +246,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic:
     telling = telling_phrases(sample, taken[1] / (taken[0] + taken[1])).toPandas().sort_values(["texts", "phrase"], ascending=[False, True])
     if telling.empty:
         return None
+    # Copies of a toxic text lend their ordinary phrases some weight, far less than insults have.
+    telling = telling[telling.ratio > 0.04 * telling.ratio.max()]
     # Insults also come with a character put in or with signs after them.
     broken = [(changed, n / 2) for p, n in zip(telling.phrase, telling.texts, strict=True)
               for changed in (*(f"{p[:k]}-{p[k:]}" for k in sorted({len(p) // 2, len(p) // 3 + 1})), f"{p}***")]
@@ -280,9 +282,10 @@ def phrases_of(text: Column) -> Column:
 
 
 def telling_phrases(sample: DataFrame, share: float) -> DataFrame:
-    """For each toxic text the phrase that best tells toxic texts from clean ones: ``phrase, texts``.
+    """Phrases that tell toxic texts from clean ones: ``phrase, texts, ratio``.
 
-    ``share`` is that of toxic texts.  Texts without a phrase that sets them apart have none.
+    ``share`` is that of toxic texts.  All telling words count; longer phrases do if they are what best
+    tells some text, as most only surround a telling word.
     """
     found = sample.select("row", "toxic", F.explode(phrases_of(F.col("text"))).alias("phrase"))
     counts = found.groupBy("phrase").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).where("bad > 0.9 * all and bad > 4")
@@ -290,13 +293,11 @@ def telling_phrases(sample: DataFrame, share: float) -> DataFrame:
     # Likelihood ratio of a phrase's split between toxic and clean texts against an even one.
     ratio = 2 * (F.col("bad") * F.log(F.col("bad") / (F.col("all") * share)) + F.when(
         good > 0, good * F.log(good / (F.col("all") * (1 - share)))).otherwise(0))
-    counts = counts.select("phrase", ratio.alias("ratio")).where("ratio > 10")
+    counts = counts.select("phrase", F.col("bad").alias("texts"), ratio.alias("ratio")).where("ratio > 10")
     best = found.where("toxic = 1").join(counts, "phrase").groupBy("row").agg(
         F.max_by("phrase", F.struct("ratio", -F.length("phrase"), "phrase")).alias("phrase"), F.max("ratio").alias("ratio"))
-    best = best.groupBy("phrase").agg(F.count("*").alias("texts"), F.max("ratio").alias("ratio"))
-    # Copies of a toxic text lend their ordinary phrases some weight, far less than insults have.
-    most = best.agg(F.max("ratio").alias("most"))
-    return best.join(F.broadcast(most), F.col("ratio") > 0.04 * F.col("most")).select("phrase", "texts")
+    longer = best.where(F.col("phrase").contains(" ")).groupBy("phrase").agg(F.count("*").alias("texts"), F.max("ratio").alias("ratio"))
+    return counts.where(~F.col("phrase").contains(" ")).unionByName(longer)
 
 
 def some_phrases(texts: DataFrame) -> DataFrame:
