@@ -101,24 +101,27 @@ def stream_ingest_raw(spark: SparkSession, lines: DataFrame, site_config: DataFr
     Per micro-batch, per-file counts land in ``out_path`` and malformed lines
     in ``quarantine_path`` (with file path and line number).  Read the
     final counts with :func:`read_ingest_counts`.
+
+    Split lines take many times the room of stored ones, so none are held:
+    lines are split once, to find the malformed ones, which are then counted
+    where they were put aside.
     """
     layouts = resolve_site_layouts(site_config)
+    file = ("file_path", "site", "arrival_date")
 
     def body(batch: DataFrame, batch_id: int) -> None:
         numbered = number_lines(batch) if "block" in batch.columns else batch
-        classified = classify_lines(numbered, layouts).persist()
-        try:
-            counts = (classified.groupBy("file_path", "site", "arrival_date")
-                      .agg(F.count(F.when(F.col("kind") == "data", 1)).cast("bigint").alias("data_lines"),
-                           F.count(F.when(F.col("malformed"), 1)).cast("bigint").alias("malformed"),
-                           F.count(F.when(F.col("kind") == "comment", 1)).cast("bigint")
-                           .alias("comment_lines")))
-            _per_batch_writer(out_path, lambda b, i: b)(counts, batch_id)
-            bad = classified.where(F.col("malformed")).select(
-                "file_path", "line_no", "site", "arrival_date", "line")
-            _per_batch_writer(quarantine_path, lambda b, i: b)(bad, batch_id)
-        finally:
-            classified.unpersist()
+        bad = classify_lines(numbered, layouts).where(F.col("malformed")).select(
+            "file_path", "line_no", "site", "arrival_date", "line")
+        # Written as a whole, so that a retry without malformed lines replaces an attempt that had some.
+        aside = f"{quarantine_path}/batch_id={batch_id}"
+        bad.write.mode("overwrite").parquet(aside)
+        malformed = spark.read.schema(bad.schema).parquet(aside).select(*file, F.lit("malformed").alias("kind"))
+        kinds = classify_lines(batch, layouts).select(*file, "kind").unionByName(malformed)
+        counts = kinds.groupBy(*file).agg(*[
+            F.count_if(F.col("kind") == kind).alias(name)
+            for kind, name in (("data", "data_lines"), ("malformed", "malformed"), ("comment", "comment_lines"))])
+        _per_batch_writer(out_path, lambda b, i: b)(counts, batch_id)
 
     return _run(lines.writeStream.foreachBatch(body), checkpoint, available_now)
 

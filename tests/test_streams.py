@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
+import shutil
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -142,6 +147,61 @@ def test_raw_files_stream_once_each_across_restarts(spark, scratch):
     assert [(r.line_no, r.line) for r in bad] == [(4, "short line")]
 
 
+def _site_config(spark, layout: str):
+    return spark.createDataFrame(
+        [("tor1", "proxy", layout, False, False, True, -300)],
+        "site string, source string, layout string, new_schema boolean, magic_space boolean, "
+        "active boolean, utc_offset_minutes int")
+
+
+# Made-up lines: a row of numbers has 22 fields, which fit no layout.
+_NUMBERED = "concat_ws(' ', " + ", ".join(f"id * {k}" for k in range(1, 23)) + ")"
+
+_INGEST_ALONE = """
+import sys
+from logcube.plans import streams
+from logcube.session import build_session
+tables, events = sys.argv[1:]
+spark = build_session("local[2]", "ingest", {"spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{events}",
+    "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false", "spark.checkpoint.dir": f"{tables}/shared"})
+assert [r.data_lines for r in streams.stream_ingest_raw(spark, tables).collect()] == [20000]
+spark.stop()
+"""
+
+
+def test_no_task_of_the_ingest_reads_more_than_the_stored_lines(spark, scratch):
+    lines = spark.range(20000).selectExpr("'/land/tor1/a.log' file_path", "int(id + 1) line_no", f"{_NUMBERED} line", "'tor1' site",
+                                          "date'2024-03-05' arrival_date")
+    lines.coalesce(1).write.parquet(f"{scratch}/proxy_lines.parquet")
+    _site_config(spark, "BASIC_B").write.parquet(f"{scratch}/site_config.parquet")
+    os.makedirs(f"{scratch}/events")
+    subprocess.run([sys.executable, "-c", _INGEST_ALONE, scratch, f"{scratch}/events"], check=True, timeout=300,
+                   env=os.environ | {"PYTHONPATH": os.pathsep.join(p for p in sys.path if p)})
+    [log] = os.listdir(f"{scratch}/events")
+    with open(f"{scratch}/events/{log}") as file:
+        tasks = [e["Task Metrics"] for e in map(json.loads, file) if e["Event"] == "SparkListenerTaskEnd"]
+    stored = sum(os.path.getsize(f"{scratch}/proxy_lines.parquet/{f}") for f in os.listdir(f"{scratch}/proxy_lines.parquet"))
+    assert max(m["Input Metrics"]["Records Read"] for m in tasks) > 0
+    assert max(m["Input Metrics"]["Bytes Read"] for m in tasks) <= 1.1 * stored
+
+
+def test_retried_ingest_replaces_malformed_lines_of_the_first_attempt(spark, scratch):
+    lines = spark.range(3).selectExpr("'/land/tor1/a.log' file_path", "int(id + 1) line_no", f"{_NUMBERED} || ' a b c' line", "'tor1' site",
+                                      "date'2024-03-05' arrival_date")
+    lines.coalesce(1).write.parquet(f"{scratch}/in")
+    out, q = f"{scratch}/counts", f"{scratch}/quarantine"
+
+    def ingest(layout: str, ckpt: str) -> list[tuple]:
+        jobs.stream_ingest_raw(spark, _stream(spark, scratch), _site_config(spark, layout), out, q, f"{scratch}/{ckpt}")
+        return [(r.data_lines, r.malformed) for r in jobs.read_ingest_counts(spark, out).collect()]
+
+    assert ingest("BASIC_V", "first") == [(3, 3)]
+    # As if the job had stopped before its batch was committed; the layout is corrected before the restart.
+    shutil.copytree(f"{scratch}/first", f"{scratch}/again", ignore=shutil.ignore_patterns("commits"))
+    assert ingest("BASIC_B", "again") == [(3, 0)]
+    assert spark.read.schema("line string").parquet(q).count() == 0
+
+
 def test_two_streams_into_one_store_do_not_share_batch_ids(spark, sf001, scratch):
     enriched = read_table(spark, sf001, ENRICHED)
     _split_into_files(enriched, scratch, "arrival_date", [dt.date(2024, 3, 1)])
