@@ -44,6 +44,8 @@ def test_copies_belong_to_their_own_rows(spark):
 
 def test_whole_pipeline_packs_what_its_stages_keep(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
+    # Work folders of its own, as other tests leave some in the shared place.
+    spark.sparkContext.setCheckpointDir(f"{scratch}/shared")
     packed = corpus_pipeline.run(spark, scratch).collect()
     pieces = collections.Counter(r.doc_id for r in packed if r.piece == 0)
     # All but the near copy and texts without a language are there, with at most two copies of each row.
